@@ -21,6 +21,7 @@ from .sources import events as event_sources
 from .sources import keyring as keyring_sources
 from .sources import manifests as manifest_sources
 from .sources import store
+from .streaming import continuous_load as continuous
 from .streaming import events as event_streams
 
 ROTATION_MANIFEST = "manifests/rotate/current.jsonl"
@@ -358,3 +359,17 @@ def event_lateness(spark: SparkSession, warehouse: str) -> DataFrame:
 def events_listing_reconciliation(spark: SparkSession, warehouse: str) -> DataFrame:
     state = event_sources.current_state(event_sources.first_deliveries(_events(spark, warehouse)))
     return event_sources.listing_reconciliation(state, objects(spark, warehouse))
+
+
+def continuous_load(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Seal objects as their creation notifications stream in; report the final state."""
+    kr = keyring(spark, warehouse)
+    rules = load_rules(spark, warehouse, strict=True)
+    listing = store.latest_objects(raw_store(spark, warehouse), with_content=True)
+    dest = scratch(spark, "continuous_load")
+    events = _events(spark, warehouse)
+    stream = spark.readStream.schema(events.schema).parquet(_event_stream_source(warehouse))
+    continuous.run_continuous_load(spark, stream, listing, rules, kr, dest, f"{dest}_checkpoint", f"{dest}_unlisted")
+    created = continuous.created_keys_stream(events)
+    plan = load_plans.plan_load(listing.drop("content").join(created, ["bucket", "key"], "left_semi"), rules, kr)
+    return continuous.continuous_load_report(spark, dest, plan, kr)

@@ -184,3 +184,36 @@ def verify_rotation(committed: DataFrame, source_md5: DataFrame, keyring: DataFr
         F.col("opens_old"),
         F.coalesce(F.col("_new_md5") == F.col("_src_md5"), F.lit(False)).alias("same_plaintext"),
         F.coalesce(matdesc == canonical_matdesc(F.col("label"), F.col("version")), F.lit(False)).alias("matdesc_ok"))
+
+
+def merge_outputs(listing: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Upsert rotation outputs into a listing by (bucket, key): an output replaces the object at its
+    target key, new targets are added, every other listed object stays (sources included)."""
+    cols = ["bucket", "key", "size", "user_metadata"]
+    out = outputs.select(*cols).withColumn("origin", F.lit("rotated"))
+    kept = listing.select(*cols).join(outputs.select("bucket", "key"), ["bucket", "key"], "left_anti")
+    merged = kept.withColumn("origin", F.lit("existing")).unionByName(out)
+    refs = extract_key_refs(merged)
+    ok = F.col("ref_status") == "ok"
+    return refs.select("bucket", "key", "size", F.when(ok, F.col("label")).alias("label"),
+                       F.when(ok, F.col("version")).alias("version"), "origin")
+
+
+def run_rotation_by_rule(spark: SparkSession, sealed: DataFrame, rules: DataFrame, keyring: DataFrame, dest: str,
+                         max_concurrent_tasks: int, dest_prefix: str = ROTATION_OUTPUT_PREFIX,
+                         on_error: str = "report") -> list[sinks.Run]:
+    """Rotate one rule at a time, in manifest order, with at most ``max_concurrent_tasks`` tasks
+    reading and writing the store at once, to stay within the store's request rate.
+
+    Each object is still processed once, under its winning rule: the pass for rule r takes the
+    objects that r wins. The rule list is a manifest's (bounded), so the loop runs on the driver.
+    """
+    runs = []
+    won = match_rules(sealed.select("bucket", "key"), rules, skip_prefix=dest_prefix)
+    for (rule_id,) in won.select("rule_id").distinct().orderBy("rule_id").collect():
+        winners = won.where(F.col("rule_id") == rule_id).select("bucket", "key")
+        part = sealed.join(winners, ["bucket", "key"], "left_semi").coalesce(max_concurrent_tasks)
+        sel = sinks.skip_committed(spark, part.withColumn("target_key", F.concat(F.lit(dest_prefix), F.col("key"))), dest)
+        rows = rotate_objects(sel.drop("target_key"), rules, keyring, dest_prefix)
+        runs.append(sinks.commit_run(spark, rows, dest, on_error))
+    return runs

@@ -1,7 +1,7 @@
 """Committing sealed objects to a destination table partitioned by bucket.
 
 A run computes every selected row once - sealing draws fresh keys, so it must never be computed
-twice - and writes it in one job to ``<dest>/_runs/<run_id>``, partitioned by outcome and bucket.
+twice - and writes it in one job to ``<dest>/_runs/run=<run_id>``, partitioned by outcome and bucket.
 Rejected rows carry a status and no body. Unless fail mode refuses the run, the sealed files are
 then moved into ``<dest>/bucket=<b>/``: a rename per file, no data copied. Files only appear in the
 destination after Spark's commit protocol finished them, so a stopped run leaves whole files or
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ class Run:
 
     @property
     def folder(self) -> str:
-        return f"{self.dest}/_runs/{self.run_id}"
+        return f"{self.dest}/_runs/run={self.run_id}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -124,4 +125,7 @@ def read_run(spark: SparkSession, run: Run, outcome: str) -> DataFrame | None:
     path = f"{run.folder}/outcome={outcome}"
     if not path_exists(spark, path):
         return None
-    return spark.read.option("basePath", run.folder).parquet(path)
+    try:
+        return spark.read.option("basePath", run.folder).parquet(path)
+    except AnalysisException:  # the folder holds no data files
+        return None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,17 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), which must be set."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster it must be set. A local session without one gets a fresh temporary folder, since
+    there every task shares the machine's disk.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that stage data need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that stage data need a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
