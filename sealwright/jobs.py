@@ -373,3 +373,112 @@ def continuous_load(spark: SparkSession, warehouse: str) -> DataFrame:
     created = continuous.created_keys_stream(events)
     plan = load_plans.plan_load(listing.drop("content").join(created, ["bucket", "key"], "left_semi"), rules, kr)
     return continuous.continuous_load_report(spark, dest, plan, kr)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what some jobs compute. ---------
+
+_LATEST = """latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY bucket, key ORDER BY last_modified DESC) AS rn
+    FROM store_objects) WHERE rn = 1)"""
+
+LATEST_OBJECTS_SQL = f"""WITH {_LATEST}
+SELECT bucket, key, version_id, last_modified, size, content_type, content_md5, sse_key_id, user_metadata
+FROM latest"""
+
+SCAN_OBJECTS_SQL = f"""WITH {_LATEST}
+SELECT bucket, key, size, last_modified FROM latest
+WHERE bucket = 'dl-ingest-raw' AND starts_with(key, 'data/feed-1')"""
+
+FILTER_OBJECTS_SQL = f"""WITH {_LATEST}
+SELECT bucket, key, size FROM latest
+WHERE NOT starts_with(key, 'tmp/') AND NOT starts_with(key, 're-encrypted/')"""
+
+READ_OBJECTS_SQL = f"""WITH {_LATEST}
+SELECT bucket, key, size, content FROM latest"""
+
+LISTING_QUALITY_SQL = """SELECT bucket, count(*) AS rows,
+  count(DISTINCT (key, last_modified)) AS distinct_rows,
+  count(DISTINCT key) AS objects,
+  count(*) - count(DISTINCT (key, last_modified)) AS repeated_rows,
+  count(DISTINCT (key, last_modified)) - count(DISTINCT key) AS superseded,
+  count(DISTINCT CASE WHEN user_metadata IS NULL THEN (key, last_modified) END) AS null_metadata
+FROM store_objects GROUP BY bucket"""
+
+CHECKSUM_AUDIT_SQL = f"""WITH {_LATEST}, m AS (
+  SELECT *, content_md5 IS NOT NULL AS declared,
+         content_md5 IS NOT NULL AND content_md5 = base64(unhex(md5(content))) AS matches FROM latest)
+SELECT bucket, count(*) AS objects,
+  count(*) FILTER (WHERE NOT declared) AS without_md5,
+  count(*) FILTER (WHERE matches) AS matching,
+  count(*) FILTER (WHERE declared AND NOT matches) AS mismatching,
+  CAST(coalesce(sum(size) FILTER (WHERE declared AND NOT matches), 0) AS BIGINT) AS mismatching_bytes
+FROM m GROUP BY bucket"""
+
+LARGEST_OBJECTS_SQL = f"""WITH {_LATEST}, r AS (
+  SELECT bucket, key, size, content_type,
+         row_number() OVER (PARTITION BY bucket ORDER BY size DESC, encode(key)) AS rank FROM latest)
+SELECT bucket, CAST(rank AS INTEGER) AS rank, key, size, content_type FROM r WHERE rank <= 5"""
+
+ORPHANED_ROTATION_OUTPUTS_SQL = f"""WITH {_LATEST}
+SELECT o.bucket, o.key, substr(o.key, 14) AS source_key, o.size, o.last_modified
+FROM latest o
+WHERE starts_with(o.key, 're-encrypted/')
+  AND NOT EXISTS (SELECT 1 FROM latest s WHERE s.bucket = o.bucket AND s.key = substr(o.key, 14))"""
+
+_EVENTS = """ev AS (
+  SELECT * REPLACE (url_decode(replace(key, '+', ' ')) AS key) FROM object_events),
+firsts AS (
+  SELECT bucket, key, sequencer,
+         arg_min(delivery_id, (received_at, delivery_id)) AS delivery_id,
+         min(received_at) AS received_at,
+         arg_min(event_time, (received_at, delivery_id)) AS event_time,
+         arg_min(event_name, (received_at, delivery_id)) AS event_name,
+         arg_min(version_id, (received_at, delivery_id)) AS version_id,
+         arg_min(size, (received_at, delivery_id)) AS size,
+         arg_min(etag, (received_at, delivery_id)) AS etag,
+         count(*) AS deliveries
+  FROM ev GROUP BY bucket, key, sequencer)"""
+
+DEDUPE_EVENTS_SQL = f"""WITH {_EVENTS} SELECT * FROM firsts"""
+
+EVENT_LATENESS_SQL = f"""WITH {_EVENTS}, l AS (
+  SELECT *, epoch_us(received_at) - epoch_us(event_time) AS late_us FROM firsts)
+SELECT bucket, CAST(sum(deliveries) AS BIGINT) AS deliveries, count(*) AS events,
+  CAST(sum(deliveries) - count(*) AS BIGINT) AS redeliveries,
+  count(*) FILTER (WHERE late_us >= 3600000000) AS late_1h,
+  count(*) FILTER (WHERE late_us >= 86400000000) AS late_1d,
+  CAST(floor(max(late_us) / 1000000) AS BIGINT) AS max_lateness_s
+FROM l GROUP BY bucket"""
+
+EVENTS_CURRENT_STATE_SQL = f"""WITH {_EVENTS}, w AS (SELECT CAST(max(length(sequencer)) AS INTEGER) AS n FROM firsts),
+last AS (
+  SELECT bucket, key, arg_max(event_name, lpad(sequencer, w.n, '0')) AS last_event_name,
+         arg_max(event_time, lpad(sequencer, w.n, '0')) AS last_event_time,
+         arg_max(size, lpad(sequencer, w.n, '0')) AS last_size, count(*) AS events
+  FROM firsts, w GROUP BY bucket, key)
+SELECT bucket, key, starts_with(last_event_name, 'ObjectCreated:') AS exists, last_event_name, last_event_time,
+  CASE WHEN starts_with(last_event_name, 'ObjectCreated:') THEN last_size END AS size, events
+FROM last"""
+
+HOURLY_LANDING_VOLUME_SQL = f"""WITH {_EVENTS}
+SELECT bucket, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+  count(*) FILTER (WHERE starts_with(event_name, 'ObjectCreated:')) AS created,
+  CAST(coalesce(sum(coalesce(size, 0)) FILTER (WHERE starts_with(event_name, 'ObjectCreated:')), 0) AS BIGINT) AS bytes,
+  count(*) FILTER (WHERE starts_with(event_name, 'ObjectRemoved:')) AS removed
+FROM firsts GROUP BY ALL"""
+
+REFERENCE_SQL = {
+    "latest_objects": LATEST_OBJECTS_SQL,
+    "scan_objects": SCAN_OBJECTS_SQL,
+    "filter_objects": FILTER_OBJECTS_SQL,
+    "read_objects": READ_OBJECTS_SQL,
+    "listing_quality": LISTING_QUALITY_SQL,
+    "checksum_audit": CHECKSUM_AUDIT_SQL,
+    "largest_objects": LARGEST_OBJECTS_SQL,
+    "orphaned_rotation_outputs": ORPHANED_ROTATION_OUTPUTS_SQL,
+    "dedupe_events": DEDUPE_EVENTS_SQL,
+    "event_lateness": EVENT_LATENESS_SQL,
+    "events_current_state": EVENTS_CURRENT_STATE_SQL,
+    "hourly_landing_volume": HOURLY_LANDING_VOLUME_SQL,
+}
