@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.crypto import key_check
-from ..session import broadcast_if_small
+from ..session import broadcast_projection
 
 
 def resolve_keys(df: DataFrame, keyring: DataFrame, label: str, version: str, out: str) -> DataFrame:
@@ -15,8 +15,8 @@ def resolve_keys(df: DataFrame, keyring: DataFrame, label: str, version: str, ou
     The keyring is bounded by its document and broadcast after a size check; key bytes never
     appear in the plan text, unlike literals.
     """
-    keys = keyring.select(F.col("label").alias("_kl"), F.col("version").alias("_kv"), F.col("kek").alias(out))
-    keys = broadcast_if_small(keys)
+    keys = broadcast_projection(keyring, keyring.select(F.col("label").alias("_kl"), F.col("version").alias("_kv"),
+                                                        F.col("kek").alias(out)))
     cond = (F.col(label) == F.col("_kl")) & (F.col(version) == F.col("_kv"))
     return df.join(keys, cond, "left").drop("_kl", "_kv")
 

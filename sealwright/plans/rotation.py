@@ -17,7 +17,7 @@ from ..operators.envelope import (CHECKSUM_MISMATCH, DECRYPT_FAILED, UNKNOWN_SOU
 from ..operators.keys import resolve_keys
 from ..operators.metadata import extract_key_refs, stamp_metadata
 from ..operators.selection import ROTATION_OUTPUT_PREFIX, derive_targets, match_rules
-from ..session import broadcast_if_small
+from ..session import broadcast_projection
 from . import sinks
 
 PLAN_COLUMNS = ["bucket", "source_key", "rule_id", "source_label", "source_version", "label", "version",
@@ -29,8 +29,8 @@ def _pairs(keyring: DataFrame) -> DataFrame:
 
 
 def _has_pair(df: DataFrame, pairs: DataFrame, label: str, version: str, out: str) -> DataFrame:
-    p = broadcast_if_small(pairs.select(F.col("label").alias("_pl"), F.col("version").alias("_pv"),
-                                        F.lit(True).alias(out)))
+    p = broadcast_projection(pairs, pairs.select(F.col("label").alias("_pl"), F.col("version").alias("_pv"),
+                                                 F.lit(True).alias(out)))
     cond = (F.col(label) == F.col("_pl")) & (F.col(version) == F.col("_pv"))
     return df.join(p, cond, "left").drop("_pl", "_pv").fillna({out: False})
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,31 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROW_LIMIT_CONF, str(DEFAULT_BROADCAST_ROW_LIMIT)))
 
 
-def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Hint a broadcast only when the row count is proven to be under ``limit``.
+_PROVEN: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
 
-    The count is one extra action over a small, narrow table; larger tables fall back to a
-    shuffled join chosen by Catalyst and AQE.
+def is_small(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether ``df`` has at most ``limit`` rows, counted once per DataFrame object.
+
+    The count is one extra action over a small, narrow table (a keyring, rules, duplicate keys).
     """
-    spark = df.sparkSession
-    limit = broadcast_row_limit(spark) if limit is None else limit
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    if df in _PROVEN:
+        return _PROVEN[df]
+    limit = broadcast_row_limit(df.sparkSession) if limit is None else limit
+    small = df.limit(limit + 1).count() <= limit
+    _PROVEN[df] = small
+    return small
+
+
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Hint a broadcast only when the row count is proven to be under ``limit``; larger tables fall
+    back to a shuffled join chosen by Catalyst and AQE."""
+    return F.broadcast(df) if is_small(df, limit) else df
+
+
+def broadcast_projection(source: DataFrame, projected: DataFrame) -> DataFrame:
+    """Broadcast a projection of ``source`` when ``source`` itself is proven small."""
+    return F.broadcast(projected) if is_small(source) else projected
 
 
 def shared_dir(spark: SparkSession) -> str:

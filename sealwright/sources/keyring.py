@@ -121,10 +121,13 @@ def read_keyring(documents: DataFrame, path: str, fail_on_bad_document: bool = T
 
 
 def assert_document_parses(documents: DataFrame, path: str) -> None:
+    """Raise unless exactly the document at ``path`` exists and parses (one action)."""
     report = validate_keyring(documents.where(F.col("path") == F.lit(path)))
-    if report.where(F.col("status") == "bad_document").limit(1).count() > 0:
+    row = report.agg(F.count(F.lit(1)).alias("entries"),
+                     F.count_if(F.col("status") == "bad_document").alias("bad")).first()
+    if row.bad:
         raise ValueError(f"keyring document {path!r} does not parse")
-    if documents.where(F.col("path") == F.lit(path)).limit(1).count() == 0:
+    if not row.entries and documents.where(F.col("path") == F.lit(path)).limit(1).count() == 0:
         raise ValueError(f"keyring document {path!r} not found")
 
 
