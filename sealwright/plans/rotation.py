@@ -209,7 +209,10 @@ def run_rotation_by_rule(spark: SparkSession, sealed: DataFrame, rules: DataFram
     objects that r wins. The rule list is a manifest's (bounded), so the loop runs on the driver.
     """
     runs = []
-    won = match_rules(sealed.select("bucket", "key"), rules, skip_prefix=dest_prefix)
+    # The (bucket, key, rule) table is narrow; a reliable checkpoint in the shared folder keeps each
+    # pass from re-matching the whole listing.
+    won = match_rules(sealed.select("bucket", "key"), rules, skip_prefix=dest_prefix).select(
+        "bucket", "key", "rule_id").checkpoint(eager=True)
     for (rule_id,) in won.select("rule_id").distinct().orderBy("rule_id").collect():
         winners = won.where(F.col("rule_id") == rule_id).select("bucket", "key")
         part = sealed.join(winners, ["bucket", "key"], "left_semi").coalesce(max_concurrent_tasks)

@@ -105,3 +105,42 @@ def test_fail_mode_writes_nothing(spark, scratch):
 def test_destination_must_not_overlap_input():
     with pytest.raises(ValueError):
         sinks.check_destination("/data/store/out", ["/data/store"])
+
+
+def _plan_text(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dry_run_reads_no_bodies(spark, scratch):
+    latest, rules = build(spark, scratch)
+    raw = spark.read.parquet(f"{scratch}/sealed")
+    plan = rotation.plan_rotation(store.latest_objects(raw), rules, keyring(spark))
+    text = _plan_text(plan)
+    assert "ReadSchema" in text
+    for line in text.splitlines():
+        if "ReadSchema" in line:
+            assert "content:binary" not in line
+
+
+def test_no_key_bytes_in_plans(spark, scratch):
+    latest, rules = build(spark, scratch)
+    rows = rotation.rotate_objects(latest, rules, keyring(spark))
+    text = _plan_text(rows).lower()
+    assert "11" * 32 not in text and "22" * 32 not in text
+    assert "kek" not in [c.lower() for c in rows.columns]
+
+
+def test_rotation_shuffles_no_bodies(spark, scratch):
+    latest, rules = build(spark, scratch)
+    text = _plan_text(rotation.rotate_objects(latest, rules, keyring(spark)))
+    body_scans = [i for i, line in enumerate(text.splitlines()) if "FileScan" in line and "content" in line]
+    assert body_scans
+    lines = text.splitlines()
+    for i in body_scans:
+        depth = len(lines[i]) - len(lines[i].lstrip(" :+-"))
+        # Walk up the tree from the body scan: no Exchange may sit between it and the root.
+        for line in reversed(lines[:i]):
+            d = len(line) - len(line.lstrip(" :+-"))
+            if d < depth:
+                assert "Exchange" not in line, line
+                depth = d
