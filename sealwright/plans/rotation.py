@@ -65,15 +65,18 @@ def plan_rotation(objects: DataFrame, rules: DataFrame, keyring: DataFrame,
 
 
 def rotate_objects(sealed: DataFrame, rules: DataFrame, keyring: DataFrame,
-                   dest_prefix: str = ROTATION_OUTPUT_PREFIX) -> DataFrame:
+                   dest_prefix: str = ROTATION_OUTPUT_PREFIX, only_rule: int | None = None) -> DataFrame:
     """Re-seal every selected object under its target key. Lazy; each evaluation draws new keys.
 
     ``sealed`` holds the latest sealed objects (metadata, ``content``, ``wrapped_key``). Returns
     one row per selected object: status, provenance and, for ok rows, the new sealed ``content``,
     ``wrapped_key`` and stamped metadata at the target key. Write it once with
-    :func:`run_rotation` or a sink; never evaluate it twice.
+    :func:`run_rotation` or a sink; never evaluate it twice. ``only_rule`` keeps the objects one
+    rule wins, filtered before any key is touched.
     """
     sel = selected_objects(sealed, rules, dest_prefix)
+    if only_rule is not None:
+        sel = sel.where(F.col("rule_id") == F.lit(only_rule))
     sel = resolve_keys(sel, keyring, "source_label", "source_version", "_src_kek")
     sel = resolve_keys(sel, keyring, "label", "version", "_tgt_kek")
     plain = crypto.open_envelope(F.col("content"), F.col("wrapped_key"), F.col("_src_kek"),
@@ -209,14 +212,11 @@ def run_rotation_by_rule(spark: SparkSession, sealed: DataFrame, rules: DataFram
     objects that r wins. The rule list is a manifest's (bounded), so the loop runs on the driver.
     """
     runs = []
-    # The (bucket, key, rule) table is narrow; a reliable checkpoint in the shared folder keeps each
-    # pass from re-matching the whole listing.
-    won = match_rules(sealed.select("bucket", "key"), rules, skip_prefix=dest_prefix).select(
-        "bucket", "key", "rule_id").checkpoint(eager=True)
-    for (rule_id,) in won.select("rule_id").distinct().orderBy("rule_id").collect():
-        winners = won.where(F.col("rule_id") == rule_id).select("bucket", "key")
-        part = sealed.join(winners, ["bucket", "key"], "left_semi").coalesce(max_concurrent_tasks)
-        sel = sinks.skip_committed(spark, part.withColumn("target_key", F.concat(F.lit(dest_prefix), F.col("key"))), dest)
-        rows = rotate_objects(sel.drop("target_key"), rules, keyring, dest_prefix)
+    won = match_rules(sealed.select("bucket", "key"), rules, skip_prefix=dest_prefix)
+    rule_ids = [r.rule_id for r in won.select("rule_id").distinct().orderBy("rule_id").collect()]
+    throttled = sealed.coalesce(max_concurrent_tasks)
+    for rule_id in rule_ids:
+        sel = sinks.skip_committed(spark, throttled.withColumn("target_key", F.concat(F.lit(dest_prefix), F.col("key"))), dest)
+        rows = rotate_objects(sel.drop("target_key"), rules, keyring, dest_prefix, only_rule=rule_id)
         runs.append(sinks.commit_run(spark, rows, dest, on_error))
     return runs
