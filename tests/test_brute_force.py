@@ -249,3 +249,89 @@ def test_key_ref_anomalies(spark, folder):
         if found:
             exp.append((o["bucket"], o["key"], tuple(found), st))
     assert rows(jobs.key_ref_anomalies(spark, folder)) == sorted(exp, key=repr)
+
+
+def test_backlog_retirable_stamp(spark, folder):
+    objs = {(o["bucket"], o["key"]): o for o in brute.latest(folder)}
+    plan = _plan(folder)
+    ring = brute.keyring(folder)
+    rr = brute.rules(folder, "rotate", brute.ROT)
+    backlog = {r[0]: [0, 0, 0, 0, 0] for r in rr}
+    for b, k, rid, sl, sv, tl, tv, key, st, size in plan:
+        if st != "ok":
+            continue
+        copy = objs.get((b, key))
+        x = backlog[rid]
+        x[0] += 1
+        if copy is not None and brute.key_ref(copy["user_metadata"])[:2] == (tl, tv) and \
+                copy["last_modified"] >= objs[(b, k)]["last_modified"]:
+            x[1] += 1
+        elif copy is not None:
+            x[2] += 1
+            x[4] += size
+        else:
+            x[3] += 1
+            x[4] += size
+    assert rows(jobs.rotation_backlog(spark, folder)) == sorted(((r,) + tuple(x) for r, x in backlog.items()), key=repr)
+
+    moved = {(b, k) for b, k, rid, sl, sv, tl, tv, key, st, size in plan if st == "ok" and (tl, tv) != (sl, sv)}
+    dep = {}
+    for (b, k), o in objs.items():
+        l, v, _, st = brute.key_ref(o["user_metadata"])
+        if st == "ok":
+            x = dep.setdefault((l, v), [0, 0])
+            x[0] += 1
+            x[1] += (b, k) in moved
+    exp = [(l, v, dep.get((l, v), [0, 0])[0], dep.get((l, v), [0, 0])[1],
+            dep.get((l, v), [0, 0])[0] == dep.get((l, v), [0, 0])[1]) for (l, v) in ring]
+    assert rows(jobs.retirable_key_versions(spark, folder)) == sorted(exp, key=repr)
+
+    exp = []
+    for b, k, rid, sl, sv, tl, tv, key, st, size in plan:
+        if st != "ok":
+            continue
+        o = objs[(b, k)]
+        md = {n: x for n, x in dict(o["user_metadata"] or []).items()
+              if n not in ("dpKekLabel", "dpKekVersion") and not n.startswith("x-amz-")}
+        md["x-amz-matdesc"] = brute.canonical(tl, tv)
+        exp.append((b, key, size, "application/octet-stream", o["content_md5"], o["sse_key_id"], tuple(sorted(md.items()))))
+    got = [(r.bucket, r.key, r.size, r.content_type, r.content_md5, r.sse_key_id, tuple(sorted(r.user_metadata.items())))
+           for r in jobs.stamp_metadata(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(exp, key=repr)
+
+
+def test_keyring_from_arns(spark, folder):
+    import hashlib
+    derived = {}
+    for rid, b, p, e, arn, l, v in brute.rules(folder, "load", brute.LOAD):
+        key = arn.split("/")[-1].replace("-", "").encode()
+        derived.setdefault((l, v, key), []).append(rid)
+    per_pair = {}
+    for l, v, key in derived:
+        per_pair[(l, v)] = per_pair.get((l, v), 0) + 1
+    exp = [(l, v, len(key), hashlib.sha256(key).hexdigest(), tuple(sorted(r)), per_pair[(l, v)] > 1)
+           for (l, v, key), r in derived.items()]
+    assert rows(jobs.keyring_from_arns(spark, folder)) == sorted(exp, key=repr)
+
+
+def test_approximations_within_bounds(spark, folder):
+    raw = brute.table(folder, "store_objects", ["bucket", "key"])
+    keys = {}
+    for r in raw:
+        keys.setdefault(r["bucket"], [0, set()])
+        keys[r["bucket"]][0] += 1
+        keys[r["bucket"]][1].add(r["key"])
+    for r in jobs.approx_distinct_keys(spark, folder).collect():
+        n, exact = keys[r.bucket][0], len(keys[r.bucket][1])
+        assert r.rows == n
+        assert abs(r.keys_estimate - exact) <= (5 if exact <= 100 else 0.05 * exact)
+    sizes = {}
+    for o in brute.latest(folder):
+        sizes.setdefault(o["bucket"], []).append(o["size"])
+    for r in jobs.approx_size_quantiles(spark, folder).collect():
+        s = sorted(sizes[r.bucket])
+        n = len(s)
+        assert r.objects == n and r.max_size == s[-1]
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo, hi = 1 + sum(x < v for x in s), sum(x <= v for x in s)
+            assert v in s and any(abs(i - q * n) <= max(1, 0.01 * n) for i in range(lo, hi + 1))
