@@ -250,3 +250,7 @@ def unsafe(key):
 
 def canonical(label, version):
     return json.dumps({"dpKeKLabel": label, "dpKeKVersion": version}, separators=(",", ":"), ensure_ascii=False)
+
+
+def md5_b64(data):
+    return base64.b64encode(hashlib.md5(data).digest()).decode()
