@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions import crypto
 from .operators import envelope, keys, metadata, selection
 from .plans import load as load_plans
 from .plans import reports, rotation
-from .session import new_run_id, shared_dir
+from .session import mark_size, new_run_id, shared_dir
 from .sources import events as event_sources
 from .sources import keyring as keyring_sources
 from .sources import manifests as manifest_sources
@@ -55,8 +54,10 @@ def manifests(spark: SparkSession, warehouse: str) -> DataFrame:
 def keyring(spark: SparkSession, warehouse: str, path: str = KEYRING) -> DataFrame:
     """(label, version, kek) of the keyring in use; fails if its document does not parse."""
     docs = keyring_documents(spark, warehouse)
-    keyring_sources.assert_document_parses(docs, path)
-    return keyring_sources.keyring_keys(docs, path)
+    keys = keyring_sources.keyring_keys(docs, path)
+    # The entry count bounds the number of keys, so the keyring needs no separate size check.
+    mark_size(keys, keyring_sources.assert_document_parses(docs, path))
+    return keys
 
 
 def rotation_rules(spark: SparkSession, warehouse: str, path: str = ROTATION_MANIFEST, strict: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small
+from ..session import broadcast_projection, mark_size
 
 ROTATION_OUTPUT_PREFIX = "re-encrypted/"
 LOAD_OUTPUT_PREFIX = "encrypted/"
@@ -37,14 +37,16 @@ def rule_pushdown(rules: DataFrame, max_rules: int = 1000) -> Column | None:
     Catalyst cannot push prefixes held in a table into the Parquet scan; spelling them as literals
     lets the reader skip row groups and partitions. Returns None for large rule sets.
     """
-    rows = rules.select("bucket", "prefix").distinct().limit(max_rules + 1).collect()
+    rows = rules.select("bucket", "prefix").limit(max_rules + 1).collect()
     if len(rows) > max_rules:
         return None
+    mark_size(rules, len(rows))
+    rows = sorted({(r.bucket, r.prefix) for r in rows}, key=repr)
     if not rows:
         return F.lit(False)
     cond = None
-    for r in rows:
-        term = (F.col("bucket") == F.lit(r.bucket)) & F.startswith(F.col("key"), F.lit(r.prefix))
+    for bucket, prefix in rows:
+        term = (F.col("bucket") == F.lit(bucket)) & F.startswith(F.col("key"), F.lit(prefix))
         cond = term if cond is None else (cond | term)
     return cond
 
@@ -58,7 +60,7 @@ def match_rules(objects: DataFrame, rules: DataFrame, skip_prefix: str | None =
     fields = [c for c in rules.columns if c not in ("bucket",)]
     by_bucket = (rules.groupBy("bucket")
                  .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_rules")))
-    by_bucket = broadcast_if_small(by_bucket)
+    by_bucket = broadcast_projection(rules, by_bucket)
     skip = F.lit(skip_prefix) if skip_prefix is not None else None
     matched = F.filter(F.col("_rules"), lambda r: selects(F.col("key"), r["prefix"], r["exclude"], skip))
     out = (objects.join(by_bucket, "bucket", "inner")

@@ -16,7 +16,7 @@ from ..functions.json import is_object, member_string, member_type, strict_json
 from ..functions.keyrefs import (CANONICAL_LABEL, LEGACY_LABEL, LEGACY_VERSION, MATDESC, key_ref)
 from ..functions.paths import unsafe_reasons
 from ..operators.metadata import extract_key_refs
-from ..operators.selection import ROTATION_OUTPUT_PREFIX, match_rules, selects
+from ..operators.selection import ROTATION_OUTPUT_PREFIX, match_rules
 from ..session import broadcast_if_small
 
 SALT_BUCKETS = 64

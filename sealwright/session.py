@@ -35,6 +35,11 @@ def is_small(df: DataFrame, limit: int | None = None) -> bool:
     return small
 
 
+def mark_size(df: DataFrame, rows: int) -> None:
+    """Record a row-count bound for ``df`` learned from an action that already ran."""
+    _PROVEN[df] = rows <= broadcast_row_limit(df.sparkSession)
+
+
 def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Hint a broadcast only when the row count is proven to be under ``limit``; larger tables fall
     back to a shuffled join chosen by Catalyst and AQE."""

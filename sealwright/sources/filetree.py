@@ -13,9 +13,6 @@ and the sealed body.
 
 from __future__ import annotations
 
-import base64
-import json
-import struct
 import uuid
 from collections.abc import Iterator
 

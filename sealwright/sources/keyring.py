@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.crypto import VALID_KEY_LENGTHS, key_check
+from ..session import mark_size
 
 ENTRY_SCHEMA = "path string, position int, label string, version string, kind string, text string"
 # Standard base64: A-Z a-z 0-9 + /, '=' padding to a multiple of four, no white space.
@@ -113,15 +114,15 @@ def keyring_keys(documents: DataFrame, path: str) -> DataFrame:
 def read_keyring(documents: DataFrame, path: str, fail_on_bad_document: bool = True) -> DataFrame:
     """One row per valid (label, version) of the document at ``path``, with a fingerprint
     (``key_check``, hex SHA-256) in place of key bytes. Fails if the document does not parse."""
-    if fail_on_bad_document:
-        assert_document_parses(documents, path)
     keys = keyring_keys(documents, path)
+    if fail_on_bad_document:
+        mark_size(keys, assert_document_parses(documents, path))
     return keys.select("label", "version", F.length("kek").cast("int").alias("key_bytes"),
                        key_check(F.col("kek")).alias("key_check"))
 
 
-def assert_document_parses(documents: DataFrame, path: str) -> None:
-    """Raise unless exactly the document at ``path`` exists and parses (one action)."""
+def assert_document_parses(documents: DataFrame, path: str) -> int:
+    """Raise unless the document at ``path`` exists and parses; return its entry count (one action)."""
     report = validate_keyring(documents.where(F.col("path") == F.lit(path)))
     row = report.agg(F.count(F.lit(1)).alias("entries"),
                      F.count_if(F.col("status") == "bad_document").alias("bad")).first()
@@ -129,6 +130,7 @@ def assert_document_parses(documents: DataFrame, path: str) -> None:
         raise ValueError(f"keyring document {path!r} does not parse")
     if not row.entries and documents.where(F.col("path") == F.lit(path)).limit(1).count() == 0:
         raise ValueError(f"keyring document {path!r} not found")
+    return int(row.entries)
 
 
 def rejected_entries(documents: DataFrame, path: str) -> DataFrame:

@@ -220,7 +220,6 @@ def test_keyring_and_manifest_diffs(spark, folder):
 
 
 def test_key_ref_anomalies(spark, folder):
-    import json
     exp = []
     for o in brute.latest(folder):
         md = o["user_metadata"]
