@@ -42,32 +42,53 @@ def list_buckets(root: str) -> list[str]:
     return sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory and i.base_name != INCOMPLETE)
 
 
-def _list_task(root: str):
+_LISTING_ARROW = pa.schema([("bucket", pa.string()), ("key", pa.string()), ("file_size", pa.int64()),
+                            ("folder", pa.string())])
+
+
+def _list_task(root: str, recursive: bool):
+    """List ``<root>/<bucket>/<folder>``: files as rows; when not recursive, sub-folders as rows with
+    ``folder`` set so that a later stage lists each of them in its own task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(root)
         for batch in batches:
-            out_bucket, out_key, out_size = [], [], []
-            for bucket in batch.column("bucket").to_pylist():
+            out = {"bucket": [], "key": [], "file_size": [], "folder": []}
+            for bucket, folder in zip(batch.column("bucket").to_pylist(), batch.column("folder").to_pylist()):
                 top = f"{base}/{bucket}"
-                for info in filesystem.get_file_info(pafs.FileSelector(top, recursive=True, allow_not_found=True)):
-                    if info.type != pafs.FileType.File:
-                        continue
-                    out_bucket.append(bucket)
-                    out_key.append(info.path[len(top) + 1:])
-                    out_size.append(info.size)
-            yield pa.RecordBatch.from_pydict({"bucket": out_bucket, "key": out_key, "file_size": out_size},
-                                             schema=pa.schema([("bucket", pa.string()), ("key", pa.string()),
-                                                               ("file_size", pa.int64())]))
+                start = f"{top}/{folder}" if folder else top
+                selector = pafs.FileSelector(start, recursive=recursive, allow_not_found=True)
+                for info in filesystem.get_file_info(selector):
+                    rel = info.path[len(top) + 1:]
+                    if info.type == pafs.FileType.File:
+                        out["bucket"].append(bucket)
+                        out["key"].append(rel)
+                        out["file_size"].append(info.size)
+                        out["folder"].append(None)
+                    elif info.type == pafs.FileType.Directory and not recursive:
+                        out["bucket"].append(bucket)
+                        out["key"].append(None)
+                        out["file_size"].append(None)
+                        out["folder"].append(rel)
+            yield pa.RecordBatch.from_pydict(out, schema=_LISTING_ARROW)
     return run
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file of the tree, empty and hidden ones included: (bucket, key, file_size)."""
+    """Every file of the tree, empty and hidden ones included: (bucket, key, file_size).
+
+    Two stages, so a bucket holding a large share of the files is not listed by one task: each
+    bucket's top level is listed first, then every sub-folder is listed recursively in parallel.
+    """
     buckets = list_buckets(root)
     if not buckets:
         return spark.createDataFrame([], LISTING_SCHEMA)
-    frame = spark.createDataFrame([(b,) for b in buckets], "bucket string").repartition(len(buckets))
-    return frame.mapInArrow(_list_task(root), LISTING_SCHEMA)
+    schema = "bucket string, key string, file_size long, folder string"
+    seeds = spark.createDataFrame([(b, None) for b in buckets], "bucket string, folder string").repartition(len(buckets))
+    first = seeds.mapInArrow(_list_task(root, recursive=False), schema)
+    folders = first.where(F.col("folder").isNotNull()).select("bucket", "folder")
+    deeper = folders.repartition(F.col("bucket"), F.col("folder")).mapInArrow(_list_task(root, recursive=True), schema)
+    files = first.where(F.col("folder").isNull()).unionByName(deeper.where(F.col("folder").isNull()))
+    return files.select("bucket", "key", "file_size")
 
 
 def _read_task(root: str):
@@ -85,9 +106,16 @@ def _read_task(root: str):
     return run
 
 
+TARGET_TASK_BYTES = 128 * 1024 * 1024
+
+
 def read_files(listing: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
-    """Whole bytes of each listed file as ``raw``; the listing is spread over tasks first."""
-    spread = listing.select("bucket", "key").repartition(partitions or listing.sparkSession.sparkContext.defaultParallelism)
+    """Whole bytes of each listed file as ``raw``. The (narrow) listing is spread over enough tasks
+    for about 128 MB of bodies each before any body is read; bodies are never shuffled."""
+    if partitions is None:
+        total = listing.agg(F.coalesce(F.sum("file_size"), F.lit(0)).alias("b")).first().b
+        partitions = max(listing.sparkSession.sparkContext.defaultParallelism, -(-int(total) // TARGET_TASK_BYTES))
+    spread = listing.select("bucket", "key").repartition(partitions, "bucket", "key")
     return spread.mapInArrow(_read_task(root), "bucket string, key string, raw binary")
 
 
