@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..sources import events as ev
 
@@ -35,8 +34,10 @@ def run_to_completion(stream: DataFrame, output: str, checkpoint: str, mode: str
 def latest_per_key(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
     """The final result of an update-mode job: per key, the row of the greatest batch id."""
     rows = spark.read.parquet(output)
-    last = F.max(BATCH_COL).over(Window.partitionBy(*keys))
-    return rows.withColumn("_last", last).where(F.col(BATCH_COL) == F.col("_last")).dropDuplicates(keys).drop("_last", BATCH_COL)
+    others = [c for c in rows.columns if c not in keys and c != BATCH_COL]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(BATCH_COL)).alias("_row"))
+    cols = {c: F.col(c) if c in keys else F.col(f"_row.{c}") for c in rows.columns if c != BATCH_COL}
+    return last.select(*[v.alias(k) for k, v in cols.items()])
 
 
 def dedupe_stream(notifications: DataFrame) -> DataFrame:
