@@ -162,6 +162,31 @@ def write_files(df: DataFrame, root: str, data: str = "data") -> DataFrame:
     return safe.mapInArrow(_write_task(root), WRITE_RESULT_SCHEMA).unionByName(unsafe)
 
 
+def _header_task(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = _filesystem(root)
+        for batch in batches:
+            buckets, keys = batch.column("bucket").to_pylist(), batch.column("key").to_pylist()
+            headers = []
+            for bucket, key in zip(buckets, keys):
+                with filesystem.open_input_file(f"{base}/{bucket}/{key}") as f:
+                    n = int.from_bytes(f.read_at(4, 0), "big") if f.size() >= 4 else 0
+                    headers.append(f.read_at(n, 4) if n else b"")
+            yield pa.RecordBatch.from_pydict({"bucket": buckets, "key": keys, "raw": headers},
+                                             schema=pa.schema([("bucket", pa.string()), ("key", pa.string()),
+                                                               ("raw", pa.binary())]))
+    return run
+
+
+def read_file_metadata(listing: DataFrame, root: str) -> DataFrame:
+    """Metadata of sealed files from their headers only (two small reads per file, no body)."""
+    spread = listing.select("bucket", "key").repartition(listing.sparkSession.sparkContext.defaultParallelism,
+                                                         "bucket", "key")
+    headers = spread.mapInArrow(_header_task(root), "bucket string, key string, raw binary")
+    prefixed = headers.withColumn("raw", F.concat(F.unhex(F.lpad(F.hex(F.length("raw")), 8, "0")), F.col("raw")))
+    return parse_sealed_files(prefixed).drop("content")
+
+
 def sealed_file_bytes(df: DataFrame) -> DataFrame:
     """Add ``data`` = 4-byte header length + JSON header + sealed body, built with Spark SQL."""
     header = F.to_json(F.struct(*[F.hex(F.col(c)).alias(c) if c == "wrapped_key" else F.col(c)

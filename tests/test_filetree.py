@@ -36,3 +36,15 @@ def test_sealed_file_layout_round_trip(spark, scratch):
     back = filetree.parse_sealed_files(filetree.read_files(filetree.list_files(spark, root), root)).first()
     assert (back.size, back.sse_key_id, back.user_metadata) == (3, "sse", {"a": "b"})
     assert bytes(back.wrapped_key) == bytes(60) and bytes(back.content) == b"xyz" * 10
+
+
+def test_metadata_from_headers_only(spark, scratch):
+    root = f"{scratch}/meta"
+    df = spark.createDataFrame(
+        [("bkt", "k/.h", 0, "t", "md5", "sse", {"x": "1"}, bytes(60), b"")],
+        "bucket string, key string, size long, content_type string, content_md5 string, sse_key_id string, "
+        "user_metadata map<string,string>, wrapped_key binary, content binary")
+    filetree.write_files(filetree.sealed_file_bytes(df), root).collect()
+    meta = filetree.read_file_metadata(filetree.list_files(spark, root), root).first()
+    assert (meta.key, meta.size, meta.content_md5, meta.user_metadata) == ("k/.h", 0, "md5", {"x": "1"})
+    assert "content" not in filetree.read_file_metadata(filetree.list_files(spark, root), root).columns
