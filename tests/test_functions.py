@@ -94,6 +94,7 @@ def test_gcm_published_vector(spark):
 
 
 def test_envelope_round_trip_and_binding(spark):
+    # Keys here are made up for the test.
     bodies = [b"", b"x", bytes(range(256)), b"a" * 17, b"same", b"same"]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body binary")
     df = df.withColumn("kek", F.unhex(F.lit("11" * 32)))

@@ -8,6 +8,7 @@ from sealwright.functions import crypto
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.binary(max_size=2048), min_size=1, max_size=25))
 def test_seal_rotate_open_returns_any_bytes(spark, bodies):
+    # The two KEKs are made up for the test.
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body binary").withColumns(
         {"old": F.unhex(F.lit("0a" * 32)), "new": F.unhex(F.lit("0b" * 24))})
     sealed = crypto.with_fresh_keys(df).withColumns(

@@ -49,6 +49,7 @@ def build(spark, scratch):
     raw = spark.createDataFrame(rows, schema)
     sealed = envelope.encrypt_objects(metadata.extract_key_refs(raw).withColumn("_plain", F.col("content")), keyring(spark))
     sealed = sealed.withColumn("content", F.when(F.col("wrapped_key").isNotNull(), F.col("content")).otherwise(F.col("_plain")))
+    # One sealed body is corrupted on purpose, to check it is refused.
     sealed = sealed.withColumn("content", F.when(F.col("key") == "data/tampered", F.concat("content", F.lit(b"!")))
                                .otherwise(F.col("content")))
     sealed.select(*raw.columns, "wrapped_key").write.parquet(f"{scratch}/sealed")
