@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.json import is_object, member_string, member_type, strict_json
+from ..session import mark_size
 
 ROTATION_FIELDS = ("bucket", "dpKekLabel", "dpKekVersion", "prefix")
 LOAD_FIELDS = ("loadBucket", "prefix", "keyArn", "dpKekLabel", "dpKekVersion")
@@ -61,35 +62,49 @@ def validate_load_manifest(manifests: DataFrame) -> DataFrame:
     return validate_manifests(manifests, LOAD_PREFIX, LOAD_FIELDS)
 
 
-def _rules(manifests: DataFrame, path: str, required: tuple[str, ...], strict: bool) -> DataFrame:
+def _rules(manifests: DataFrame, path: str, required: tuple[str, ...], strict: bool) -> tuple[DataFrame, int | None]:
     lines = manifest_lines(manifests.where(F.col("path") == F.lit(path)))
     checked = lines.withColumn("error", _line_error(F.col("doc"), required))
-    if strict:
-        bad = checked.where(F.col("error").isNotNull()).select("line_no", "error").limit(5).collect()
-        if bad:
-            raise InvalidManifest(f"manifest {path!r} refused: " + ", ".join(f"line {r.line_no}: {r.error}" for r in bad))
     valid = F.bool_and(F.col("error").isNull()).over(Window.partitionBy("path"))
-    return checked.withColumn("_valid", valid).where("_valid")
+    rules = checked.withColumn("_valid", valid).where("_valid")
+    if strict:
+        # One action over a single manifest's lines: refuses a bad manifest and bounds the rule count.
+        counts = checked.agg(F.count(F.lit(1)).alias("lines"),
+                             F.sort_array(F.collect_list(F.when(F.col("error").isNotNull(),
+                                                                F.struct("line_no", "error")))).alias("bad")).first()
+        if counts.bad:
+            raise InvalidManifest(f"manifest {path!r} refused: "
+                                  + ", ".join(f"line {b.line_no}: {b.error}" for b in counts.bad[:5]))
+        return rules, counts.lines
+    return rules, None
+
+
+def _bounded(rules: DataFrame, lines: int | None) -> DataFrame:
+    if lines is not None:
+        mark_size(rules, lines)
+    return rules
 
 
 def read_rotation_rules(manifests: DataFrame, path: str, strict: bool = False) -> DataFrame:
     """Ordered rotation rules of one manifest. Any invalid line gives no rules (or raises when
     ``strict``). ``exclude`` is null when absent or JSON null; values are kept untrimmed."""
     doc = F.col("doc")
-    return _rules(manifests, path, ROTATION_FIELDS, strict).select(
+    rules, lines = _rules(manifests, path, ROTATION_FIELDS, strict)
+    return _bounded(rules.select(
         F.col("line_no").alias("rule_id"), member_string(doc, "bucket").alias("bucket"),
         member_string(doc, "prefix").alias("prefix"), member_string(doc, "exclude").alias("exclude"),
-        member_string(doc, "dpKekLabel").alias("new_label"), member_string(doc, "dpKekVersion").alias("new_version"))
+        member_string(doc, "dpKekLabel").alias("new_label"), member_string(doc, "dpKekVersion").alias("new_version")), lines)
 
 
 def read_load_rules(manifests: DataFrame, path: str, strict: bool = False) -> DataFrame:
     """Ordered load rules of one manifest; refused as a whole like rotation rules."""
     doc = F.col("doc")
-    return _rules(manifests, path, LOAD_FIELDS, strict).select(
+    rules, lines = _rules(manifests, path, LOAD_FIELDS, strict)
+    return _bounded(rules.select(
         F.col("line_no").alias("rule_id"), member_string(doc, "loadBucket").alias("bucket"),
         member_string(doc, "prefix").alias("prefix"), member_string(doc, "exclude").alias("exclude"),
         member_string(doc, "keyArn").alias("key_arn"), member_string(doc, "dpKekLabel").alias("label"),
-        member_string(doc, "dpKekVersion").alias("version"))
+        member_string(doc, "dpKekVersion").alias("version")), lines)
 
 
 def manifest_diff(old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
