@@ -12,19 +12,16 @@ from ..sources import filetree
 
 def export_objects(sealed: DataFrame, keyring: DataFrame, root: str, prefix: str = "") -> DataFrame:
     """Open every sealed object whose key starts with ``prefix`` and write its plaintext to
-    ``<root>/<bucket>/<key>``. Unsafe keys are refused before anything is opened; rows that are
-    not ok get no file. Returns bucket, key, size, status and path (null unless written).
-    Runs the export when the result is computed; compute it once (for example by writing it)."""
+    ``<root>/<bucket>/<key>``, in one pass over the bodies. Unsafe keys are refused before anything
+    is opened; rows that are not ok get no file. Returns bucket, key, size, status and path (null
+    unless written). Runs the export when the result is computed; compute it once."""
     selected = sealed.where(F.startswith(F.col("key"), F.lit(prefix)))
     safe = selected.withColumn("_unsafe", F.size(unsafe_reasons(F.col("key"))) > 0)
     opened = decrypt_objects(safe.where(~F.col("_unsafe")), keyring, on_error="report")
-    ok = opened.where(F.col("status") == "ok")
-    written = filetree.write_files(ok.select("bucket", "key", F.col("plaintext").alias("data")), root)
-    report = opened.select("bucket", "key", "size", "status").join(
-        written.select("bucket", "key", "path", "written"), ["bucket", "key"], "left")
-    report = report.select("bucket", "key", "size",
-                           F.when((F.col("status") == "ok") & ~F.coalesce("written", F.lit(False)), "write_failed")
-                           .otherwise(F.col("status")).alias("status"), "path")
+    written = filetree.write_files(opened, root, data="plaintext", keep=("size", "status"),
+                                   only_where=F.col("status") == "ok")
+    status = F.when((F.col("status") == "ok") & ~F.col("written"), "write_failed").otherwise(F.col("status"))
+    report = written.select("bucket", "key", "size", status.alias("status"), "path")
     rejected = safe.where(F.col("_unsafe")).select("bucket", "key", "size", F.lit("unsafe_key").alias("status"),
                                                   F.lit(None).cast("string").alias("path"))
     return report.unionByName(rejected)

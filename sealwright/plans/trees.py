@@ -13,10 +13,10 @@ from ..sources import filetree
 from .rotation import rotate_objects
 
 
-def write_sealed_tree(sealed: DataFrame, root: str) -> DataFrame:
+def write_sealed_tree(sealed: DataFrame, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Write sealed objects (metadata, ``wrapped_key``, ``content``) as files at bucket/key.
-    Returns per row: path (null when refused or failed), written flag and error. Lazy."""
-    return filetree.write_files(filetree.sealed_file_bytes(sealed), root)
+    Returns per row: path (null when refused or failed), written flag, error and ``keep``. Lazy."""
+    return filetree.write_files(filetree.sealed_file_bytes(sealed), root, keep=keep)
 
 
 def read_sealed_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -44,11 +44,11 @@ def rotate_tree(spark: SparkSession, root: str, rules: DataFrame, keyring: DataF
     safe = tree.where((F.size(unsafe_reasons(F.col("key"))) == 0)
                       & (F.size(unsafe_reasons(F.concat(F.lit(dest_prefix), F.col("key")))) == 0))
     rotated = rotate_objects(safe, rules, keyring, dest_prefix)
-    written = write_sealed_tree(rotated.where(F.col("status") == "ok"), root)
-    # Materialise the writes once: statuses and paths of this run, never the bodies.
-    report = (rotated.select("bucket", "key", "source_key", "rule_id", "status", "label", "version", "size")
-              .join(written.select("bucket", "key", "written"), ["bucket", "key"], "left"))
-    return report
+    # One pass: ok rows are written, every row's status comes back with the write result.
+    written = filetree.write_files(filetree.sealed_file_bytes(rotated), root,
+                                   keep=("source_key", "rule_id", "status", "label", "version", "size"),
+                                   only_where=F.col("status") == "ok")
+    return written.select("bucket", "key", "source_key", "rule_id", "status", "label", "version", "size", "written")
 
 
 def rotated_tree_report(spark: SparkSession, report_path: str, root: str, keyring: DataFrame) -> DataFrame:

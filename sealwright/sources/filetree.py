@@ -18,8 +18,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ..functions.paths import unsafe_reasons
 
@@ -119,22 +120,26 @@ def read_files(listing: DataFrame, root: str, partitions: int | None = None) ->
     return spread.mapInArrow(_read_task(root), "bucket string, key string, raw binary")
 
 
-def _write_task(root: str):
+def _write_task(root: str, keep: list[str], arrow_schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(root)
         staging = f"{base}/{INCOMPLETE}"
         filesystem.create_dir(staging, recursive=True)
         for batch in batches:
-            cols = {n: batch.column(n).to_pylist() for n in ("bucket", "key", "data")}
+            cols = {n: batch.column(n).to_pylist() for n in ("bucket", "key", "data", "_write")}
             paths, written, errors = [], [], []
-            for bucket, key, data in zip(cols["bucket"], cols["key"], cols["data"]):
+            for bucket, key, data, wanted in zip(cols["bucket"], cols["key"], cols["data"], cols["_write"]):
+                if not wanted:
+                    paths.append(None)
+                    written.append(False)
+                    errors.append(None)
+                    continue
                 final = f"{base}/{bucket}/{key}"
                 tmp = f"{staging}/{uuid.uuid4().hex}"
                 try:
                     with filesystem.open_output_stream(tmp, compression=None) as f:
                         f.write(data or b"")
-                    parent = final.rsplit("/", 1)[0]
-                    filesystem.create_dir(parent, recursive=True)
+                    filesystem.create_dir(final.rsplit("/", 1)[0], recursive=True)
                     filesystem.move(tmp, final)
                     paths.append(f"{bucket}/{key}")
                     written.append(True)
@@ -143,23 +148,35 @@ def _write_task(root: str):
                     paths.append(None)
                     written.append(False)
                     errors.append(str(exc))
-            yield pa.RecordBatch.from_pydict(
-                {"bucket": cols["bucket"], "key": cols["key"], "path": paths, "written": written, "error": errors},
-                schema=pa.schema([("bucket", pa.string()), ("key", pa.string()), ("path", pa.string()),
-                                  ("written", pa.bool_()), ("error", pa.string())]))
+            out = {"bucket": cols["bucket"], "key": cols["key"], "path": paths, "written": written, "error": errors}
+            out.update({c: batch.column(c).to_pylist() for c in keep})
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
     return run
 
 
-def write_files(df: DataFrame, root: str, data: str = "data") -> DataFrame:
-    """Write column ``data`` of each row to ``<root>/<bucket>/<key>`` atomically; unsafe keys get
-    no file. Returns one row per input row: path written (or null), written flag and error.
-    Lazy: run an action on the result to write."""
+def write_files(df: DataFrame, root: str, data: str = "data", keep: tuple[str, ...] = (),
+                only_where: Column | None = None) -> DataFrame:
+    """Write column ``data`` of each row to ``<root>/<bucket>/<key>`` atomically (temporary file,
+    then rename). Rows failing ``only_where`` and rows with unsafe keys get no file. Returns one row
+    per input row: path written (or null), written flag, error and the ``keep`` columns, so a report
+    needs no second pass over the bodies. Lazy: run an action on the result to write."""
     rows = df.withColumn("_reasons", unsafe_reasons(F.col("key")))
-    safe = rows.where(F.size("_reasons") == 0).select("bucket", "key", F.col(data).alias("data"))
-    unsafe = rows.where(F.size("_reasons") > 0).select(
-        "bucket", "key", F.lit(None).cast("string").alias("path"), F.lit(False).alias("written"),
-        F.concat(F.lit("unsafe key: "), F.array_join("_reasons", ",")).alias("error"))
-    return safe.mapInArrow(_write_task(root), WRITE_RESULT_SCHEMA).unionByName(unsafe)
+    wanted = F.size("_reasons") == 0
+    if only_where is not None:
+        wanted = wanted & F.coalesce(only_where, F.lit(False))
+    prepared = rows.select("bucket", "key", F.col(data).alias("data"), wanted.alias("_write"), *keep, "_reasons")
+    kept = prepared.select(*keep).schema
+    out_schema = StructType([StructField("bucket", StringType()), StructField("key", StringType()),
+                             StructField("path", StringType()), StructField("written", BooleanType()),
+                             StructField("error", StringType()), *kept.fields])
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
+    result = prepared.drop("_reasons").mapInArrow(_write_task(root, list(keep), arrow_schema), out_schema)
+    return result
+
+
+def _arrow_type(t):
+    from pyspark.sql.pandas.types import to_arrow_type
+    return to_arrow_type(t)
 
 
 def _header_task(root: str):
