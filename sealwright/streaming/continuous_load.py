@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..plans import load as load_plans
 from ..plans import sinks
+from ..session import new_run_id
 from ..sources import events as ev
 
 
@@ -37,7 +38,8 @@ def run_continuous_load(spark: SparkSession, notifications: DataFrame, listing:
         sel = sinks.skip_committed(spark, batch_objects.withColumn(
             "target_key", F.concat(F.lit(load_plans.LOAD_OUTPUT_PREFIX), F.col("key"))), dest)
         rows = load_plans.load_objects(sel.drop("target_key"), rules, keyring)
-        sinks.commit_run(spark, rows, dest, on_error="report", run_id=f"batch-{batch_id:08d}")
+        # A replayed batch (after a failure) stages under a fresh run id; committed keys are skipped.
+        sinks.commit_run(spark, rows, dest, on_error="report", run_id=f"batch-{batch_id:08d}-{new_run_id()}")
 
     query = (created_keys_stream(notifications).writeStream.outputMode("append").foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -55,8 +57,9 @@ def continuous_load_report(spark: SparkSession, dest: str, plan: DataFrame, keyr
         except AnalysisException:  # every batch was published in full: no rejected rows anywhere
             all_runs = None
         if all_runs is not None and "outcome" in all_runs.columns:
-            rejected = all_runs.where(F.col("outcome") == sinks.REJECTED).select(
-                F.col("bucket").alias("_rb"), F.col("source_key").alias("_rk"), F.col("status").alias("_rj_status"))
+            rejected = (all_runs.where(F.col("outcome") == sinks.REJECTED)
+                        .groupBy(F.col("bucket").alias("_rb"), F.col("source_key").alias("_rk"))
+                        .agg(F.max("status").alias("_rj_status")))
     result = plan
     if rejected is not None:
         result = result.join(rejected, (F.col("bucket") == F.col("_rb")) & (F.col("source_key") == F.col("_rk")), "left")
