@@ -483,3 +483,7 @@ REFERENCE_SQL = {
     "events_current_state": EVENTS_CURRENT_STATE_SQL,
     "hourly_landing_volume": HOURLY_LANDING_VOLUME_SQL,
 }
+
+
+def key_version_rollout(spark: SparkSession, warehouse: str) -> DataFrame:
+    return reports.key_version_rollout(objects(spark, warehouse))

@@ -265,3 +265,13 @@ def retirable_key_versions(objects: DataFrame, plan: DataFrame, keyring: DataFra
     pairs = keyring.select("label", "version").distinct()
     out = pairs.join(counts, ["label", "version"], "left").select("label", "version", *_bigint("objects", "covered"))
     return out.withColumn("retirable", F.col("objects") == F.col("covered"))
+
+
+def key_version_rollout(objects: DataFrame) -> DataFrame:
+    """Per key pair and month of last write (UTC): objects and bytes it protects, to see how a
+    rotation moves objects off old versions and when a version stops receiving writes."""
+    refs = extract_key_refs(objects).where(F.col("ref_status") == "ok")
+    # The UTC wall-clock month as text, whatever the session time zone.
+    month = F.date_format(F.to_utc_timestamp(F.col("last_modified"), F.current_timezone()), "yyyy-MM")
+    return refs.groupBy("label", "version", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("objects"), F.sum("size").cast("bigint").alias("bytes"))

@@ -334,3 +334,20 @@ def test_approximations_within_bounds(spark, folder):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             lo, hi = 1 + sum(x < v for x in s), sum(x <= v for x in s)
             assert v in s and any(abs(i - q * n) <= max(1, 0.01 * n) for i in range(lo, hi + 1))
+
+
+def test_key_version_rollout(spark, folder):
+    import datetime as dt
+    exp = {}
+    for o in brute.latest(folder):
+        l, v, _, st = brute.key_ref(o["user_metadata"])
+        if st != "ok":
+            continue
+        t = o["last_modified"].astimezone(dt.timezone.utc)
+        x = exp.setdefault((l, v, f"{t.year:04d}-{t.month:02d}"), [0, 0])
+        x[0] += 1
+        x[1] += o["size"]
+    got = {}
+    for r in jobs.key_version_rollout(spark, folder).collect():
+        got[(r.label, r.version, r.month)] = [r.objects, r.bytes]
+    assert got == exp
