@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.envelope import ObjectsRejected
-from ..session import broadcast_if_small, new_run_id
+from ..session import is_small, new_run_id
 
 SEALED, REJECTED = "sealed", "rejected"
 
@@ -67,12 +67,25 @@ def read_destination(spark: SparkSession, dest: str, schema: str | None = None)
 
 
 def skip_committed(spark: SparkSession, rows: DataFrame, dest: str, key: str = "target_key") -> DataFrame:
-    """Rows whose target (bucket, key) is not yet committed in ``dest``."""
+    """Rows whose target (bucket, key) is not yet committed in ``dest``.
+
+    Both decisions are made on narrow key tables: early in a restart the committed set is small and
+    is broadcast; late in a restart the remaining work is small and is broadcast instead. Only when
+    both are large does the join shuffle the rows themselves.
+    """
     done = read_destination(spark, dest)
     if done is None:
         return rows
-    done_keys = broadcast_if_small(done.select("bucket", F.col("key").alias("_done_key")).distinct())
-    cond = (rows["bucket"] == done_keys["bucket"]) & (F.col(key) == F.col("_done_key"))
+    done_keys = done.select(F.col("bucket").alias("_done_bucket"), F.col("key").alias("_done_key")).distinct()
+    cond = (F.col("bucket") == F.col("_done_bucket")) & (F.col(key) == F.col("_done_key"))
+    if is_small(done_keys):
+        return rows.join(F.broadcast(done_keys), cond, "left_anti")
+    todo = rows.select("bucket", F.col(key).alias("_todo_key")).join(done_keys, (F.col("bucket") == F.col("_done_bucket"))
+                                                                      & (F.col("_todo_key") == F.col("_done_key")), "left_anti")
+    todo = todo.select(F.col("bucket").alias("_todo_bucket"), "_todo_key")
+    if is_small(todo):
+        return rows.join(F.broadcast(todo), (F.col("bucket") == F.col("_todo_bucket")) & (F.col(key) == F.col("_todo_key")),
+                         "left_semi")
     return rows.join(done_keys, cond, "left_anti")
 
 

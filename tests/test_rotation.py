@@ -145,3 +145,18 @@ def test_rotation_shuffles_no_bodies(spark, scratch):
             if d < depth:
                 assert "Exchange" not in line, line
                 depth = d
+
+
+def test_rerun_under_small_broadcast_limit_writes_nothing_twice(spark, scratch):
+    latest, rules = build(spark, scratch)
+    kr = keyring(spark)
+    dest = f"{scratch}/dest_small_limit"
+    rotation.run_rotation(spark, latest, rules, kr, dest, on_error="report")
+    spark.conf.set("sealwright.broadcast.maxRows", "2")
+    try:
+        sel = sinks.skip_committed(spark, latest.withColumn("target_key", F.concat(F.lit("re-encrypted/"), "key")), dest)
+        assert sel.count() == latest.count() - 3
+        rotation.run_rotation(spark, latest, rules, kr, dest, on_error="report")
+    finally:
+        spark.conf.unset("sealwright.broadcast.maxRows")
+    assert sinks.read_destination(spark, dest).count() == 3
