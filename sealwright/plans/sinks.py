@@ -11,6 +11,7 @@ Names starting with '_' are hidden from Parquet readers, so the run folders neve
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -89,25 +90,35 @@ def skip_committed(spark: SparkSession, rows: DataFrame, dest: str, key: str = "
     return rows.join(done_keys, cond, "left_anti")
 
 
+PUBLISH_THREADS = 32
+
+
 def _publish(spark: SparkSession, run: Run) -> int:
+    """Move the run's sealed files into the destination's bucket folders (renames in parallel;
+    file names carry the run id, so nothing already published is replaced)."""
     fs, sealed = _fs(spark, f"{run.folder}/outcome={SEALED}")
     if not fs.exists(sealed):
         return 0
     path_cls = spark._jvm.org.apache.hadoop.fs.Path
-    moved = 0
+    moves = []
     for part in fs.listStatus(sealed):
         if not part.isDirectory():
             continue
-        target_dir = path_cls(f"{run.dest}/{part.getPath().getName()}")
-        fs.mkdirs(target_dir)
+        target_dir = f"{run.dest}/{part.getPath().getName()}"
+        fs.mkdirs(path_cls(target_dir))
         for f in fs.listStatus(part.getPath()):
             name = f.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if not fs.rename(f.getPath(), path_cls(target_dir, f"{run.run_id}-{name}")):
-                raise OSError(f"could not move {f.getPath()} into {target_dir}")
-            moved += 1
-    return moved
+            if not name.startswith(("_", ".")):
+                moves.append((str(f.getPath().toString()), f"{target_dir}/{run.run_id}-{name}"))
+
+    def move(pair):
+        src, dst = pair
+        if not fs.rename(path_cls(src), path_cls(dst)):
+            raise OSError(f"could not move {src} to {dst}")
+
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        list(pool.map(move, moves))
+    return len(moves)
 
 
 def commit_run(spark: SparkSession, rows: DataFrame, dest: str, on_error: str = "fail",
