@@ -91,5 +91,5 @@ def with_canonical_ref(metadata: Column, label: Column, version: Column, drop_re
 
 def target_label(rule_label: Column, source_label: Column) -> Column:
     """Rule label + '_' + the last '_' token of the source label, trailing '_' ignored."""
-    suffix = F.substring_index(F.regexp_replace(source_label, "_+$", ""), "_", -1)
+    suffix = F.substring_index(F.regexp_replace(source_label, "_+\\z", ""), "_", -1)
     return F.when(source_label.isNotNull(), F.concat(rule_label, F.lit("_"), suffix))

@@ -22,7 +22,7 @@ from ..session import mark_size
 
 ENTRY_SCHEMA = "path string, position int, label string, version string, kind string, text string"
 # Standard base64: A-Z a-z 0-9 + /, '=' padding to a multiple of four, no white space.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 class _Members(list):

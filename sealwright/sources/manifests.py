@@ -31,7 +31,7 @@ def read_manifest_table(spark: SparkSession, path: str) -> DataFrame:
 def manifest_lines(manifests: DataFrame) -> DataFrame:
     """(path, line_no, doc) for every non-blank line; ``doc`` is the parsed JSON or null."""
     lines = manifests.select("path", F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "raw"))
-    text = F.regexp_replace(F.col("raw"), "\r$", "")
+    text = F.regexp_replace(F.col("raw"), "\r\\z", "")
     return (lines.withColumn("text", text)
             .where(~F.col("text").rlike(r"^\s*$"))
             .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), strict_json(F.col("text")).alias("doc")))

@@ -13,8 +13,8 @@ def docs(spark, rows):
 def test_validate_keyring_statuses(spark):
     # Made-up keyring documents; the key values are public test strings.
     body = ('{"a_t1": {"v1": "%s", "v2": "%s", "v3": "%s", "v4": 4096, "v5": null, "v6": "not*b64", '
-            '"v7": "QUFB", "v8": " %s"}, "dup_t1": {"v1": "%s", "v1": "%s"}, "flat": "x", "A_t1": {"v1 ": "%s"}}'
-            % (K16, K24, K32, K32, K16, K32, K16))
+            '"v7": "QUFB", "v8": " %s", "v9": "%s\\n"}, "dup_t1": {"v1": "%s", "v1": "%s"}, "flat": "x", "A_t1": {"v1 ": "%s"}}'
+            % (K16, K24, K32, K32, K16, K16, K32, K16))
     d = docs(spark, [(1, "keyring/k.json", body), (2, "keyring/bad.json", '{"a": {"v1": "x"'),
                      (3, "keyring/crlf.json", '{\r\n "b_t1": {"v1": "%s"}\r\n}' % K32)])
     got = [(r.path, r.position, r.label, r.version, r.status, r.key_bytes)
@@ -30,10 +30,11 @@ def test_validate_keyring_statuses(spark):
         ("keyring/k.json", 6, "a_t1", "v6", "bad_base64", None),
         ("keyring/k.json", 7, "a_t1", "v7", "bad_length", None),
         ("keyring/k.json", 8, "a_t1", "v8", "bad_base64", None),
-        ("keyring/k.json", 9, "dup_t1", "v1", "duplicate", None),
+        ("keyring/k.json", 9, "a_t1", "v9", "bad_base64", None),
         ("keyring/k.json", 10, "dup_t1", "v1", "duplicate", None),
-        ("keyring/k.json", 11, "flat", None, "not_object", None),
-        ("keyring/k.json", 12, "A_t1", "v1 ", "ok", 16),
+        ("keyring/k.json", 11, "dup_t1", "v1", "duplicate", None),
+        ("keyring/k.json", 12, "flat", None, "not_object", None),
+        ("keyring/k.json", 13, "A_t1", "v1 ", "ok", 16),
     ]
     ring = keyring.read_keyring(d, "keyring/k.json").orderBy("label", "version").collect()
     assert [(r.label, r.version, r.key_bytes) for r in ring] == [
