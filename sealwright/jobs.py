@@ -292,15 +292,53 @@ def plan_load(spark: SparkSession, warehouse: str) -> DataFrame:
     return load_plans.plan_load(objects(spark, warehouse), load_rules(spark, warehouse), keyring(spark, warehouse))
 
 
+def _reports_dir(dest: str, run_id: str) -> str:
+    return f"{dest.rstrip('/')}/_reports/run={run_id}"
+
+
+def _write_rejected_keyring_entries(spark: SparkSession, warehouse: str, folder: str) -> None:
+    keyring_sources.rejected_entries(keyring_documents(spark, warehouse), KEYRING).write.parquet(
+        f"{folder}/keyring_rejected")
+
+
 def load_into(spark: SparkSession, warehouse: str, dest: str, on_error: str = "report",
               source: DataFrame | None = None) -> DataFrame:
-    """Validate the load manifest, load into ``dest`` and report every planned object."""
+    """Validate the load manifest, load into ``dest`` and report every planned object.
+
+    Next to the run, ``<dest>/_reports/run=<id>/`` holds the keyring entries left out, the per-object
+    report and the per-rule summary; the returned report is read back from there."""
     rules = load_rules(spark, warehouse, strict=True)
     kr = keyring(spark, warehouse)
+    run_id = new_run_id()
+    folder = _reports_dir(dest, run_id)
+    _write_rejected_keyring_entries(spark, warehouse, folder)
     listing = source if source is not None else store.latest_objects(raw_store(spark, warehouse), with_content=True)
-    run = load_plans.run_load(spark, listing, rules, kr, dest, on_error=on_error)
+    run = load_plans.run_load(spark, listing, rules, kr, dest, on_error=on_error, run_id=run_id)
     plan = load_plans.plan_load(listing.drop("content"), rules, kr)
-    return load_plans.load_report(spark, run, plan, kr)
+    load_plans.load_report(spark, run, plan, kr).write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    rotation.summarize_run(report, rules).write.parquet(f"{folder}/summary")
+    return report
+
+
+def rotate_into(spark: SparkSession, warehouse: str, sealed: DataFrame, dest: str,
+                on_error: str = "report") -> tuple[str, DataFrame]:
+    """Validate the rotation manifest, rotate the sealed latest objects ``sealed`` into ``dest``
+    and report every planned object. Returns the reports folder and the per-object report.
+
+    ``<dest>/_reports/run=<id>/`` holds the keyring entries left out, the report and the per-rule
+    summary, computed from what was written."""
+    rules = rotation_rules(spark, warehouse, strict=True)
+    kr = keyring(spark, warehouse)
+    run_id = new_run_id()
+    folder = _reports_dir(dest, run_id)
+    _write_rejected_keyring_entries(spark, warehouse, folder)
+    run = rotation.run_rotation(spark, sealed, rules, kr, dest, on_error=on_error, run_id=run_id)
+    plan = rotation.plan_rotation(sealed.drop("content", "wrapped_key"), rules, kr)
+    rotation.rotation_report(spark, run, plan, kr).write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    rotation.summarize_run(report, rules).write.parquet(f"{folder}/summary")
+    return folder, report
 
 
 def load_objects(spark: SparkSession, warehouse: str) -> DataFrame:
