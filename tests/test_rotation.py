@@ -160,3 +160,14 @@ def test_rerun_under_small_broadcast_limit_writes_nothing_twice(spark, scratch):
     finally:
         spark.conf.unset("sealwright.broadcast.maxRows")
     assert sinks.read_destination(spark, dest).count() == 3
+
+
+def test_decrypt_fail_mode_stops_on_first_bad_row(spark, scratch):
+    latest, _ = build(spark, scratch)
+    kr = keyring(spark)
+    report = envelope.decrypt_objects(latest, kr, on_error="report")
+    assert report.where(F.col("status") != "ok").count() > 0
+    ok_only = latest.where(F.col("key").isin("data/ok.txt", "data/empty"))
+    assert envelope.decrypt_objects(ok_only, kr, on_error="fail").where(F.col("status") == "ok").count() == 2
+    with pytest.raises(Exception, match="cannot be opened"):
+        envelope.decrypt_objects(latest, kr, on_error="fail").collect()
