@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .operators import envelope, keys, metadata, selection
 from .plans import load as load_plans
-from .plans import reports, rotation
+from .plans import reports, rotation, sinks
 from .session import mark_size, new_run_id, shared_dir
 from .sources import events as event_sources
 from .sources import keyring as keyring_sources
@@ -307,6 +307,7 @@ def load_into(spark: SparkSession, warehouse: str, dest: str, on_error: str = "r
 
     Next to the run, ``<dest>/_reports/run=<id>/`` holds the keyring entries left out, the per-object
     report and the per-rule summary; the returned report is read back from there."""
+    sinks.check_destination(dest, [table(warehouse, "store_objects")])
     rules = load_rules(spark, warehouse, strict=True)
     kr = keyring(spark, warehouse)
     run_id = new_run_id()
@@ -328,6 +329,7 @@ def rotate_into(spark: SparkSession, warehouse: str, sealed: DataFrame, dest: st
 
     ``<dest>/_reports/run=<id>/`` holds the keyring entries left out, the report and the per-rule
     summary, computed from what was written."""
+    sinks.check_destination(dest, [table(warehouse, "store_objects")])
     rules = rotation_rules(spark, warehouse, strict=True)
     kr = keyring(spark, warehouse)
     run_id = new_run_id()

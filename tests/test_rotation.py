@@ -171,3 +171,10 @@ def test_decrypt_fail_mode_stops_on_first_bad_row(spark, scratch):
     assert envelope.decrypt_objects(ok_only, kr, on_error="fail").where(F.col("status") == "ok").count() == 2
     with pytest.raises(Exception, match="cannot be opened"):
         envelope.decrypt_objects(latest, kr, on_error="fail").collect()
+
+
+def test_jobs_refuse_destination_inside_the_store(spark, data_dir):
+    from sealwright import jobs
+    folder = f"{data_dir}/sf0.001"
+    with pytest.raises(ValueError, match="overlaps"):
+        jobs.load_into(spark, folder, f"{folder}/store_objects.parquet/out")
