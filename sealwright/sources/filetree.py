@@ -52,8 +52,11 @@ def _list_task(root: str, recursive: bool):
     ``folder`` set so that a later stage lists each of them in its own task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(root)
+        def empty():
+            return {"bucket": [], "key": [], "file_size": [], "folder": []}
+
+        out = empty()
         for batch in batches:
-            out = {"bucket": [], "key": [], "file_size": [], "folder": []}
             for bucket, folder in zip(batch.column("bucket").to_pylist(), batch.column("folder").to_pylist()):
                 top = f"{base}/{bucket}"
                 start = f"{top}/{folder}" if folder else top
@@ -70,6 +73,10 @@ def _list_task(root: str, recursive: bool):
                         out["key"].append(None)
                         out["file_size"].append(None)
                         out["folder"].append(rel)
+                    if len(out["bucket"]) >= LISTING_BATCH_ROWS:
+                        yield pa.RecordBatch.from_pydict(out, schema=_LISTING_ARROW)
+                        out = empty()
+        if out["bucket"]:
             yield pa.RecordBatch.from_pydict(out, schema=_LISTING_ARROW)
     return run
 
@@ -92,18 +99,30 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return files.select("bucket", "key", "file_size")
 
 
+OUTPUT_BATCH_BYTES = 64 * 1024 * 1024
+LISTING_BATCH_ROWS = 100_000
+_RAW_ARROW = pa.schema([("bucket", pa.string()), ("key", pa.string()), ("raw", pa.binary())])
+
+
 def _read_task(root: str):
+    """Read whole files; output batches are cut at about 64 MB of bodies, whatever the input size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(root)
+        out = {"bucket": [], "key": [], "raw": []}
+        held = 0
         for batch in batches:
-            buckets, keys = batch.column("bucket").to_pylist(), batch.column("key").to_pylist()
-            bodies = []
-            for bucket, key in zip(buckets, keys):
+            for bucket, key in zip(batch.column("bucket").to_pylist(), batch.column("key").to_pylist()):
                 with filesystem.open_input_stream(f"{base}/{bucket}/{key}", compression=None) as f:
-                    bodies.append(f.read())
-            yield pa.RecordBatch.from_pydict({"bucket": buckets, "key": keys, "raw": bodies},
-                                             schema=pa.schema([("bucket", pa.string()), ("key", pa.string()),
-                                                               ("raw", pa.binary())]))
+                    body = f.read()
+                out["bucket"].append(bucket)
+                out["key"].append(key)
+                out["raw"].append(body)
+                held += len(body)
+                if held >= OUTPUT_BATCH_BYTES:
+                    yield pa.RecordBatch.from_pydict(out, schema=_RAW_ARROW)
+                    out, held = {"bucket": [], "key": [], "raw": []}, 0
+        if out["key"]:
+            yield pa.RecordBatch.from_pydict(out, schema=_RAW_ARROW)
     return run
 
 

@@ -48,3 +48,14 @@ def test_metadata_from_headers_only(spark, scratch):
     meta = filetree.read_file_metadata(filetree.list_files(spark, root), root).first()
     assert (meta.key, meta.size, meta.content_md5, meta.user_metadata) == ("k/.h", 0, "md5", {"x": "1"})
     assert "content" not in filetree.read_file_metadata(filetree.list_files(spark, root), root).columns
+
+
+def test_reads_are_cut_into_small_batches(spark, scratch, monkeypatch):
+    root = f"{scratch}/chunks"
+    df = spark.createDataFrame([("b", f"k{i}", bytes([i]) * (i + 1)) for i in range(40)], "bucket string, key string, data binary")
+    filetree.write_files(df, root).collect()
+    monkeypatch.setattr(filetree, "OUTPUT_BATCH_BYTES", 16)
+    monkeypatch.setattr(filetree, "LISTING_BATCH_ROWS", 3)
+    listing = filetree.list_files(spark, root)
+    got = {r.key: bytes(r.raw) for r in filetree.read_files(listing, root, partitions=2).collect()}
+    assert got == {f"k{i}": bytes([i]) * (i + 1) for i in range(40)}
