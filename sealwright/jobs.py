@@ -9,6 +9,8 @@ load manifests and the current keyring.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from .sources import store
 from .streaming import continuous_load as continuous
 from .streaming import events as event_streams
 
+LOG = logging.getLogger("sealwright")
+
 ROTATION_MANIFEST = "manifests/rotate/current.jsonl"
 PREVIOUS_ROTATION_MANIFEST = "manifests/rotate/2025-q4.jsonl"
 LOAD_MANIFEST = "manifests/load/current.jsonl"
@@ -112,7 +116,14 @@ def validate_keyring(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def read_keyring(spark: SparkSession, warehouse: str) -> DataFrame:
-    return keyring_sources.read_keyring(keyring_documents(spark, warehouse), KEYRING)
+    """Valid keys of the keyring in use, as fingerprints; rejected entries are logged by reason."""
+    docs = keyring_documents(spark, warehouse)
+    ring = keyring_sources.read_keyring(docs, KEYRING)
+    reasons = keyring_sources.rejected_entries(docs, KEYRING).groupBy("status").count().collect()
+    if reasons:
+        LOG.warning("keyring %s: entries left out: %s", KEYRING,
+                    ", ".join(f"{r['status']}={r['count']}" for r in sorted(reasons, key=lambda r: r["status"])))
+    return ring
 
 
 def keyring_diff(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -406,13 +417,13 @@ def continuous_load(spark: SparkSession, warehouse: str) -> DataFrame:
     """Seal objects as their creation notifications stream in; report the final state."""
     kr = keyring(spark, warehouse)
     rules = load_rules(spark, warehouse, strict=True)
-    listing = store.latest_objects(raw_store(spark, warehouse), with_content=True)
+    raw = raw_store(spark, warehouse)
     dest = scratch(spark, "continuous_load")
     events = _events(spark, warehouse)
     stream = spark.readStream.schema(events.schema).parquet(_event_stream_source(warehouse))
-    continuous.run_continuous_load(spark, stream, listing, rules, kr, dest, f"{dest}_checkpoint", f"{dest}_unlisted")
+    continuous.run_continuous_load(spark, stream, raw, rules, kr, dest, f"{dest}_checkpoint", f"{dest}_unlisted")
     created = continuous.created_keys_stream(events)
-    plan = load_plans.plan_load(listing.drop("content").join(created, ["bucket", "key"], "left_semi"), rules, kr)
+    plan = load_plans.plan_load(store.latest_objects(raw).join(created, ["bucket", "key"], "left_semi"), rules, kr)
     return continuous.continuous_load_report(spark, dest, plan, kr)
 
 

@@ -57,13 +57,31 @@ def scan_objects(objects: DataFrame, bucket: str | None, prefix: str = "") -> Da
     return objects.where(cond)
 
 
+PUSHDOWN_KEYS = 10_000
+
+
+def latest_for_keys(raw: DataFrame, keys: DataFrame, columns: list[str] | None = None,
+                    with_content: bool = True) -> DataFrame:
+    """Latest rows of the listed (bucket, key) pairs only. A listing of at most 10,000 keys becomes
+    literal IN predicates on the scan, so Parquet skips row groups rather than reading every body."""
+    keys = keys.select("bucket", "key").distinct()
+    wanted = keys.limit(PUSHDOWN_KEYS + 1).collect()
+    scan = raw
+    if len(wanted) <= PUSHDOWN_KEYS:
+        if not wanted:
+            scan = raw.where(F.lit(False))
+        else:
+            scan = raw.where(F.col("bucket").isin(sorted({r.bucket for r in wanted}))
+                             & F.col("key").isin(sorted({r.key for r in wanted})))
+    latest = latest_objects(scan, columns, with_content=with_content)
+    return latest.join(broadcast_if_small(keys), ["bucket", "key"], "left_semi")
+
+
 def read_objects(raw: DataFrame, listing: DataFrame | None = None) -> DataFrame:
     """Body of each listed object, from the latest row of that object; byte for byte."""
-    bodies = latest_objects(raw, ["bucket", "key", "size"], with_content=True)
     if listing is None:
-        return bodies
-    wanted = broadcast_if_small(listing.select("bucket", "key").distinct())
-    return bodies.join(wanted, ["bucket", "key"], "left_semi")
+        return latest_objects(raw, ["bucket", "key", "size"], with_content=True)
+    return latest_for_keys(raw, listing, ["bucket", "key", "size"])
 
 
 def read_object_metadata(raw: DataFrame, bucket: str | None = None, prefix: str = "") -> DataFrame:

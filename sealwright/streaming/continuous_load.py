@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..plans import load as load_plans
 from ..plans import sinks
 from ..session import new_run_id
+from ..sources import store
 from ..sources import events as ev
 
 
@@ -25,14 +26,16 @@ def created_keys_stream(notifications: DataFrame) -> DataFrame:
     return created.select("bucket", "key").dropDuplicates(["bucket", "key"])
 
 
-def run_continuous_load(spark: SparkSession, notifications: DataFrame, listing: DataFrame, rules: DataFrame,
+def run_continuous_load(spark: SparkSession, notifications: DataFrame, raw: DataFrame, rules: DataFrame,
                         keyring: DataFrame, dest: str, checkpoint: str, unlisted_report: str) -> None:
-    """Run the stream over everything available now; committed objects land in ``dest``."""
-    listed_keys = listing.select("bucket", "key")
+    """Run the stream over everything available now; committed objects land in ``dest``.
+
+    ``raw`` is the store listing (with bodies) as a file-based table."""
+    listed_keys = store.latest_objects(raw, ["bucket", "key"])
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         keys = batch.select("bucket", "key")
-        batch_objects = listing.join(keys, ["bucket", "key"], "left_semi")
+        batch_objects = store.latest_for_keys(raw, keys)
         unlisted = keys.join(listed_keys, ["bucket", "key"], "left_anti").withColumn("batch_id", F.lit(batch_id))
         unlisted.write.mode("append").parquet(unlisted_report)
         sel = sinks.skip_committed(spark, batch_objects.withColumn(

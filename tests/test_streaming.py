@@ -54,7 +54,7 @@ def test_continuous_load_restart_writes_each_object_once(spark, data_dir, scratc
 
     def run():
         stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        cl.run_continuous_load(spark, stream, listing, rules, kr, dest, ckpt, f"{scratch}/unlisted")
+        cl.run_continuous_load(spark, stream, jobs.raw_store(spark, folder), rules, kr, dest, ckpt, f"{scratch}/unlisted")
 
     shutil.copy(f"{staged}/{files[0]}", f"{landing}/{files[0]}")
     run()
