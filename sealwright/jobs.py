@@ -325,6 +325,9 @@ def load_into(spark: SparkSession, warehouse: str, dest: str, on_error: str = "r
     folder = _reports_dir(dest, run_id)
     _write_rejected_keyring_entries(spark, warehouse, folder)
     listing = source if source is not None else store.latest_objects(raw_store(spark, warehouse), with_content=True)
+    pushdown = selection.rule_pushdown(rules)
+    if pushdown is not None:
+        listing = listing.where(pushdown)
     run = load_plans.run_load(spark, listing, rules, kr, dest, on_error=on_error, run_id=run_id)
     plan = load_plans.plan_load(listing.drop("content"), rules, kr)
     load_plans.load_report(spark, run, plan, kr).write.parquet(f"{folder}/report")
@@ -346,6 +349,9 @@ def rotate_into(spark: SparkSession, warehouse: str, sealed: DataFrame, dest: st
     run_id = new_run_id()
     folder = _reports_dir(dest, run_id)
     _write_rejected_keyring_entries(spark, warehouse, folder)
+    pushdown = selection.rule_pushdown(rules)
+    if pushdown is not None:
+        sealed = sealed.where(pushdown)
     run = rotation.run_rotation(spark, sealed, rules, kr, dest, on_error=on_error, run_id=run_id)
     plan = rotation.plan_rotation(sealed.drop("content", "wrapped_key"), rules, kr)
     rotation.rotation_report(spark, run, plan, kr).write.parquet(f"{folder}/report")
