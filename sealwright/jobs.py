@@ -544,3 +544,7 @@ REFERENCE_SQL = {
 
 def key_version_rollout(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.key_version_rollout(objects(spark, warehouse))
+
+
+def sse_key_mismatch(spark: SparkSession, warehouse: str) -> DataFrame:
+    return reports.sse_key_mismatch(objects(spark, warehouse), load_rules(spark, warehouse))

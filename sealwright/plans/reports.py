@@ -275,3 +275,16 @@ def key_version_rollout(objects: DataFrame) -> DataFrame:
     month = F.date_format(F.to_utc_timestamp(F.col("last_modified"), F.current_timezone()), "yyyy-MM")
     return refs.groupBy("label", "version", month.alias("month")).agg(
         F.count(F.lit(1)).alias("objects"), F.sum("size").cast("bigint").alias("bytes"))
+
+
+def sse_key_mismatch(objects: DataFrame, load_rules: DataFrame, prefix: str = "encrypted/") -> DataFrame:
+    """Loaded copies (keys under ``prefix``) whose server-side key id differs from the key ARN of
+    the load rule that now selects their source key, e.g. loads that ran with an older manifest."""
+    loaded = objects.where(F.startswith(F.col("key"), F.lit(prefix))).select(
+        "bucket", F.col("key").alias("loaded_key"), F.expr(f"substring(key, {len(prefix) + 1})").alias("key"),
+        F.col("sse_key_id"), "size")
+    matched = match_rules(loaded, load_rules, skip_prefix=prefix)
+    differs = ~F.col("sse_key_id").eqNullSafe(F.col("rule_key_arn"))
+    return matched.where(differs).select("bucket", F.col("loaded_key").alias("key"), F.col("key").alias("source_key"),
+                                         "rule_id", "sse_key_id", F.col("rule_key_arn").alias("expected_sse_key_id"),
+                                         "size")

@@ -351,3 +351,16 @@ def test_key_version_rollout(spark, folder):
     for r in jobs.key_version_rollout(spark, folder).collect():
         got[(r.label, r.version, r.month)] = [r.objects, r.bytes]
     assert got == exp
+
+
+def test_sse_key_mismatch(spark, folder):
+    rr = brute.rules(folder, "load", brute.LOAD)
+    exp = []
+    for o in brute.latest(folder):
+        if not o["key"].startswith("encrypted/"):
+            continue
+        src = o["key"][len("encrypted/"):]
+        hits = [r for r in rr if r[1] == o["bucket"] and brute.selects(src, r[2], r[3], "encrypted/")]
+        if hits and hits[-1][4] != o["sse_key_id"]:
+            exp.append((o["bucket"], o["key"], src, hits[-1][0], o["sse_key_id"], hits[-1][4], o["size"]))
+    assert rows(jobs.sse_key_mismatch(spark, folder)) == sorted(exp, key=repr)
