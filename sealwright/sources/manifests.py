@@ -75,6 +75,8 @@ def _rules(manifests: DataFrame, path: str, required: tuple[str, ...], strict: b
         if counts.bad:
             raise InvalidManifest(f"manifest {path!r} refused: "
                                   + ", ".join(f"line {b.line_no}: {b.error}" for b in counts.bad[:5]))
+        if not counts.lines and manifests.where(F.col("path") == F.lit(path)).limit(1).count() == 0:
+            raise InvalidManifest(f"manifest {path!r} not found")
         return rules, counts.lines
     return rules, None
 

@@ -87,12 +87,14 @@ def test_rotation_manifest_validation_and_rules(spark):
     assert [tuple(r) for r in rules] == [(1, "b1", "data/", "data/x", "new", "v1"), (3, "bé", "", None, "alt", "v2"),
                                          (4, "b2", "", None, "new", "v1")]
     assert manifests.read_rotation_rules(m, "manifests/rotate/bad.jsonl").count() == 0
-    try:
-        manifests.read_rotation_rules(m, "manifests/rotate/bad.jsonl", strict=True)
-    except manifests.InvalidManifest:
-        pass
-    else:
-        raise AssertionError("expected a refusal")
+    for path in ("manifests/rotate/bad.jsonl", "manifests/rotate/missing.jsonl"):
+        try:
+            manifests.read_rotation_rules(m, path, strict=True)
+        except manifests.InvalidManifest:
+            pass
+        else:
+            raise AssertionError("expected a refusal")
+    assert manifests.read_rotation_rules(m, "manifests/rotate/empty.jsonl", strict=True).count() == 0
 
 
 def test_latest_objects_keeps_one_row_per_key(spark, scratch):
