@@ -16,7 +16,7 @@ from ..operators.envelope import CHECKSUM_MISMATCH, UNKNOWN_TARGET_KEY
 from ..operators.keys import resolve_keys
 from ..operators.metadata import stamp_metadata
 from ..operators.selection import LOAD_OUTPUT_PREFIX, match_rules
-from ..session import broadcast_if_small
+from ..session import broadcast_projection
 from . import sinks
 
 
@@ -32,8 +32,8 @@ def plan_load(objects: DataFrame, rules: DataFrame, keyring: DataFrame,
     """Dry run of a load, reading no body: rule, key reference, target key, whether the target
     already exists in the listing, and whether the keyring holds the rule's key."""
     sel = selected_for_load(objects, rules, dest_prefix)
-    pairs = broadcast_if_small(keyring.select(F.col("label").alias("_pl"), F.col("version").alias("_pv"),
-                                              F.lit(True).alias("_found")).distinct())
+    pairs = broadcast_projection(keyring, keyring.select(F.col("label").alias("_pl"), F.col("version").alias("_pv"),
+                                                         F.lit(True).alias("_found")).distinct())
     sel = sel.join(pairs, (F.col("label") == F.col("_pl")) & (F.col("version") == F.col("_pv")), "left")
     existing = objects.select(F.col("bucket").alias("_eb"), F.col("key").alias("_ek"), F.lit(True).alias("target_exists"))
     sel = sel.join(existing, (F.col("bucket") == F.col("_eb")) & (F.col("target_key") == F.col("_ek")), "left")

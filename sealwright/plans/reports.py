@@ -17,7 +17,7 @@ from ..functions.keyrefs import (CANONICAL_LABEL, LEGACY_LABEL, LEGACY_VERSION,
 from ..functions.paths import unsafe_reasons
 from ..operators.metadata import extract_key_refs
 from ..operators.selection import ROTATION_OUTPUT_PREFIX, match_rules
-from ..session import broadcast_if_small
+from ..session import broadcast_projection
 
 SALT_BUCKETS = 64
 
@@ -98,7 +98,7 @@ def key_usage_audit(objects: DataFrame, keyring: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("objects"), F.sum("size").alias("bytes"),
         F.min("last_modified").alias("first_modified"), F.max("last_modified").alias("last_modified"),
         F.count_distinct("bucket").alias("buckets"))
-    pairs = broadcast_if_small(keyring.select("label", "version").distinct().withColumn("in_keyring", F.lit(True)))
+    pairs = broadcast_projection(keyring, keyring.select("label", "version").distinct().withColumn("in_keyring", F.lit(True)))
     return agg.join(pairs, ["label", "version"], "left").select(
         "label", "version", *_bigint("objects", "bytes"), "first_modified", "last_modified",
         *_bigint("buckets"), F.coalesce("in_keyring", F.lit(False)).alias("in_keyring"))
@@ -162,7 +162,7 @@ def unsafe_object_keys(objects: DataFrame) -> DataFrame:
 def rule_coverage(objects: DataFrame, rules: DataFrame, skip_prefix: str = ROTATION_OUTPUT_PREFIX) -> DataFrame:
     """Each rule's selection step by step: in bucket, under prefix, excluded, skipped as earlier
     output, matched and won. Objects meet only their own bucket's rules (broadcast join)."""
-    r = broadcast_if_small(rules.select("rule_id", F.col("bucket").alias("_rb"), "prefix", "exclude"))
+    r = broadcast_projection(rules, rules.select("rule_id", F.col("bucket").alias("_rb"), "prefix", "exclude"))
     pairs = objects.select("bucket", "key").join(r, F.col("bucket") == F.col("_rb"), "inner")
     under = F.startswith(F.col("key"), F.col("prefix"))
     excluded = under & F.coalesce(F.startswith(F.col("key"), F.col("exclude")), F.lit(False))

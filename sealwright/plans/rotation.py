@@ -17,7 +17,7 @@ from ..operators.envelope import (CHECKSUM_MISMATCH, DECRYPT_FAILED, UNKNOWN_SOU
 from ..operators.keys import resolve_keys
 from ..operators.metadata import extract_key_refs, stamp_metadata
 from ..operators.selection import ROTATION_OUTPUT_PREFIX, derive_targets, match_rules
-from ..session import broadcast_projection
+from ..session import broadcast_projection, inherit_size
 from . import sinks
 
 PLAN_COLUMNS = ["bucket", "source_key", "rule_id", "source_label", "source_version", "label", "version",
@@ -25,7 +25,7 @@ PLAN_COLUMNS = ["bucket", "source_key", "rule_id", "source_label", "source_versi
 
 
 def _pairs(keyring: DataFrame) -> DataFrame:
-    return keyring.select("label", "version").distinct()
+    return inherit_size(keyring.select("label", "version").distinct(), keyring)
 
 
 def _has_pair(df: DataFrame, pairs: DataFrame, label: str, version: str, out: str) -> DataFrame:

@@ -40,6 +40,14 @@ def mark_size(df: DataFrame, rows: int) -> None:
     _PROVEN[df] = rows <= broadcast_row_limit(df.sparkSession)
 
 
+def inherit_size(derived: DataFrame, source: DataFrame) -> DataFrame:
+    """``derived`` has no more rows than ``source`` (a projection, filter or distinct of it): reuse
+    the bound already proven for ``source``, if any."""
+    if source in _PROVEN:
+        _PROVEN[derived] = _PROVEN[source]
+    return derived
+
+
 def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Hint a broadcast only when the row count is proven to be under ``limit``; larger tables fall
     back to a shuffled join chosen by Catalyst and AQE."""
