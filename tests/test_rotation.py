@@ -178,3 +178,13 @@ def test_jobs_refuse_destination_inside_the_store(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     with pytest.raises(ValueError, match="overlaps"):
         jobs.load_into(spark, folder, f"{folder}/store_objects.parquet/out")
+
+
+def test_prefix_tests_are_literal_and_empty_exclude_selects_nothing(spark):
+    objects = spark.createDataFrame([("b", "data/x"), ("b", "dataXx"), ("b", "shared/_x%/a"), ("b", "shared/ax%/a"),
+                                     ("b", "Data/x"), ("b", "incoming/tmp/x")], "bucket string, key string")
+    rules = spark.createDataFrame([(1, "b", "data/", ""), (2, "b", "shared/_x%", None), (3, "b", "", "tmp/")],
+                                  "rule_id int, bucket string, prefix string, exclude string")
+    got = {(r.key, r.rule_id, tuple(r.matched_rules)) for r in selection.match_rules(objects, rules).collect()}
+    assert got == {("shared/_x%/a", 3, (2, 3)), ("shared/ax%/a", 3, (3,)), ("dataXx", 3, (3,)),
+                   ("data/x", 3, (3,)), ("Data/x", 3, (3,)), ("incoming/tmp/x", 3, (3,))}
