@@ -165,7 +165,8 @@ def failed_objects(report: DataFrame) -> DataFrame:
 
 def verify_rotation(committed: DataFrame, source_md5: DataFrame, keyring: DataFrame) -> DataFrame:
     """Prove each committed output opens under its new key, not under its old one, and holds the
-    source's plaintext. ``source_md5`` gives (bucket, key, plaintext_md5) of the source objects."""
+    source's plaintext. ``source_md5`` gives (bucket, key, plaintext_md5) of the source objects.
+    Bodies are reduced to lengths and digests before the (narrow) join with the sources."""
     from ..functions.keyrefs import canonical_matdesc, MATDESC
     out = resolve_keys(committed, keyring, "label", "version", "_new_kek")
     out = resolve_keys(out, keyring, "source_label", "source_version", "_old_kek")
@@ -173,20 +174,36 @@ def verify_rotation(committed: DataFrame, source_md5: DataFrame, keyring: DataFr
                                      F.col("label"), F.col("version"))
     old_dek = crypto.gcm_open(F.col("wrapped_key"), F.col("_old_kek"),
                               crypto.pair_aad(F.col("source_label"), F.col("source_version")))
-    out = out.select("bucket", "key", "source_key", "size", "label", "version", "source_label", "source_version",
-                     "user_metadata", "content", "wrapped_key",
-                     F.md5(new_plain).alias("_new_md5"), old_dek.isNotNull().alias("opens_old"))
-    src = source_md5.select("bucket", F.col("key").alias("_src_key"), F.col("plaintext_md5").alias("_src_md5"))
-    j = out.join(src, (out["bucket"] == src["bucket"]) & (F.col("source_key") == F.col("_src_key")), "left").drop(src["bucket"])
     matdesc = F.try_element_at(F.col("user_metadata"), F.lit(MATDESC))
-    return j.select(
+    out = out.select(
         "bucket", "key", "source_key",
         ((F.length("content") == F.col("size") + crypto.ENVELOPE_OVERHEAD) &
          (F.length("wrapped_key") == crypto.WRAPPED_KEY_BYTES)).alias("sealed_ok"),
-        F.col("_new_md5").isNotNull().alias("opens_new"),
-        F.col("opens_old"),
-        F.coalesce(F.col("_new_md5") == F.col("_src_md5"), F.lit(False)).alias("same_plaintext"),
+        F.md5(new_plain).alias("_new_md5"), old_dek.isNotNull().alias("opens_old"),
         F.coalesce(matdesc == canonical_matdesc(F.col("label"), F.col("version")), F.lit(False)).alias("matdesc_ok"))
+    src = source_md5.select(F.col("bucket").alias("_src_bucket"), F.col("key").alias("_src_key"),
+                            F.col("plaintext_md5").alias("_src_md5"))
+    j = out.join(src, (F.col("bucket") == F.col("_src_bucket")) & (F.col("source_key") == F.col("_src_key")), "left")
+    return j.select("bucket", "key", "source_key", "sealed_ok", F.col("_new_md5").isNotNull().alias("opens_new"),
+                    "opens_old", F.coalesce(F.col("_new_md5") == F.col("_src_md5"), F.lit(False)).alias("same_plaintext"),
+                    "matdesc_ok")
+
+
+def rewrap_selected(sealed: DataFrame, rules: DataFrame, keyring: DataFrame,
+                    dest_prefix: str = ROTATION_OUTPUT_PREFIX) -> DataFrame:
+    """Cheaper rotation in one pass: for each selected object whose plan status is ok, re-wrap its
+    DEK under the target key and keep the sealed body byte for byte; metadata is stamped as for a
+    rotation. The plaintext is never formed. It does not retire an exposed data key."""
+    from ..operators.envelope import rewrap_objects
+    sel = selected_objects(sealed, rules, dest_prefix)
+    pairs = _pairs(keyring)
+    sel = _has_pair(sel, pairs, "source_label", "source_version", "_src_found")
+    sel = _has_pair(sel, pairs, "label", "version", "_tgt_found")
+    ready = sel.where(_plan_status("_src_found", "_tgt_found") == "ok")
+    rewrapped = stamp_metadata(rewrap_objects(ready, keyring))
+    return rewrapped.select("bucket", F.col("target_key").alias("key"), F.col("key").alias("source_key"), "rule_id",
+                            "source_label", "source_version", "label", "version", "size", "content_type",
+                            "content_md5", "sse_key_id", "user_metadata", "content", "wrapped_key")
 
 
 def merge_outputs(listing: DataFrame, outputs: DataFrame) -> DataFrame:
