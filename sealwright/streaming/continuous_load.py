@@ -31,12 +31,11 @@ def run_continuous_load(spark: SparkSession, notifications: DataFrame, raw: Data
     """Run the stream over everything available now; committed objects land in ``dest``.
 
     ``raw`` is the store listing (with bodies) as a file-based table."""
-    listed_keys = store.latest_objects(raw, ["bucket", "key"])
-
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         keys = batch.select("bucket", "key")
         batch_objects = store.latest_for_keys(raw, keys)
-        unlisted = keys.join(listed_keys, ["bucket", "key"], "left_anti").withColumn("batch_id", F.lit(batch_id))
+        listed = store.latest_for_keys(raw, keys, ["bucket", "key"], with_content=False)
+        unlisted = keys.join(listed, ["bucket", "key"], "left_anti").withColumn("batch_id", F.lit(batch_id))
         unlisted.write.mode("append").parquet(unlisted_report)
         sel = sinks.skip_committed(spark, batch_objects.withColumn(
             "target_key", F.concat(F.lit(load_plans.LOAD_OUTPUT_PREFIX), F.col("key"))), dest)
