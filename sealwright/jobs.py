@@ -526,6 +526,17 @@ SELECT bucket, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
   count(*) FILTER (WHERE starts_with(event_name, 'ObjectRemoved:')) AS removed
 FROM firsts GROUP BY ALL"""
 
+READ_OBJECT_METADATA_SQL = f"""WITH {_LATEST}
+SELECT bucket, key, content_type, content_md5, sse_key_id, user_metadata FROM latest"""
+
+EVENTS_LISTING_RECONCILIATION_SQL = f"""WITH state AS ({EVENTS_CURRENT_STATE_SQL}), {_LATEST}
+SELECT s.bucket, s.key,
+  CASE WHEN s.exists THEN 'not_listed' ELSE 'removed_but_listed' END AS kind,
+  s.last_event_name, s.last_event_time,
+  CASE WHEN NOT s.exists THEN l.last_modified END AS listed_last_modified
+FROM state s LEFT JOIN latest l ON l.bucket = s.bucket AND l.key = s.key
+WHERE (s.exists AND l.key IS NULL) OR (NOT s.exists AND l.key IS NOT NULL)"""
+
 REFERENCE_SQL = {
     "latest_objects": LATEST_OBJECTS_SQL,
     "scan_objects": SCAN_OBJECTS_SQL,
@@ -539,6 +550,8 @@ REFERENCE_SQL = {
     "event_lateness": EVENT_LATENESS_SQL,
     "events_current_state": EVENTS_CURRENT_STATE_SQL,
     "hourly_landing_volume": HOURLY_LANDING_VOLUME_SQL,
+    "read_object_metadata": READ_OBJECT_METADATA_SQL,
+    "events_listing_reconciliation": EVENTS_LISTING_RECONCILIATION_SQL,
 }
 
 
