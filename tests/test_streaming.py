@@ -31,6 +31,12 @@ def test_restart_neither_repeats_nor_loses_events(spark, data_dir, scratch):
     assert state.count() == batch_state.count()
     assert state.where(F.col("events") < 1).count() == 0
 
+    hourly = streams.run_hourly_volume(spark, landing, table.schema, f"{scratch}/hourly", f"{scratch}/hourly_ckpt",
+                                       max_files_per_trigger=1)
+    batch_hourly = ev.hourly_volume(ev.first_deliveries(table))
+    assert hourly.count() == batch_hourly.count()
+    assert hourly.select(*batch_hourly.columns).exceptAll(batch_hourly).count() == 0
+
 
 def test_continuous_load_restart_writes_each_object_once(spark, data_dir, scratch):
     import os
