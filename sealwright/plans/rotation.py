@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import crypto
-from ..functions.keyrefs import BAD_KEY_REF, NO_KEY_REF
+from ..functions.keyrefs import BAD_KEY_REF, MATDESC, NO_KEY_REF, canonical_matdesc
 from ..operators.envelope import (CHECKSUM_MISMATCH, DECRYPT_FAILED, UNKNOWN_SOURCE_KEY,
-                                  UNKNOWN_TARGET_KEY, checksum_ok)
+                                  UNKNOWN_TARGET_KEY, checksum_ok, rewrap_objects)
 from ..operators.keys import resolve_keys
 from ..operators.metadata import extract_key_refs, stamp_metadata
 from ..operators.selection import ROTATION_OUTPUT_PREFIX, derive_targets, match_rules
@@ -167,7 +167,6 @@ def verify_rotation(committed: DataFrame, source_md5: DataFrame, keyring: DataFr
     """Prove each committed output opens under its new key, not under its old one, and holds the
     source's plaintext. ``source_md5`` gives (bucket, key, plaintext_md5) of the source objects.
     Bodies are reduced to lengths and digests before the (narrow) join with the sources."""
-    from ..functions.keyrefs import canonical_matdesc, MATDESC
     out = resolve_keys(committed, keyring, "label", "version", "_new_kek")
     out = resolve_keys(out, keyring, "source_label", "source_version", "_old_kek")
     new_plain = crypto.open_envelope(F.col("content"), F.col("wrapped_key"), F.col("_new_kek"),
@@ -194,7 +193,6 @@ def rewrap_selected(sealed: DataFrame, rules: DataFrame, keyring: DataFrame,
     """Cheaper rotation in one pass: for each selected object whose plan status is ok, re-wrap its
     DEK under the target key and keep the sealed body byte for byte; metadata is stamped as for a
     rotation. The plaintext is never formed. It does not retire an exposed data key."""
-    from ..operators.envelope import rewrap_objects
     sel = selected_objects(sealed, rules, dest_prefix)
     pairs = _pairs(keyring)
     sel = _has_pair(sel, pairs, "source_label", "source_version", "_src_found")
