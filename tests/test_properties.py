@@ -24,3 +24,26 @@ def test_seal_rotate_open_returns_any_bytes(spark, bodies):
         assert bytes(r.out) == bytes(r.body)
         assert len(r.content) == len(r.body) + crypto.ENVELOPE_OVERHEAD
         assert r.stale is None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet="0123456789ABCDEF-. ", max_size=12), min_size=2, max_size=40))
+def test_sequencer_order_equals_zero_padded_text_order(spark, seqs):
+    from sealwright.sources.events import sequencer_order
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(seqs)], "i int, s string")
+    keys = {r.i: r.k for r in df.select("i", sequencer_order(F.col("s")).alias("k")).collect()}
+    width = max(len(s) for s in seqs)
+    for a in range(len(seqs)):
+        for b in range(len(seqs)):
+            pa, pb = seqs[a].rjust(width, "0"), seqs[b].rjust(width, "0")
+            assert (tuple(keys[a]) < tuple(keys[b])) == (pa < pb)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet="ab/. \t_%é", max_size=10), min_size=1, max_size=40))
+def test_unsafe_reasons_match_plain_definition(spark, keys):
+    import brute
+    from sealwright.functions.paths import unsafe_reasons
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, k string")
+    got = {r.i: list(r.r) for r in df.select("i", unsafe_reasons(F.col("k")).alias("r")).collect()}
+    assert got == {i: brute.unsafe(k) for i, k in enumerate(keys)}
