@@ -10,14 +10,16 @@ from ..operators.envelope import decrypt_objects
 from ..sources import filetree
 
 
-def export_objects(sealed: DataFrame, keyring: DataFrame, root: str, prefix: str = "") -> DataFrame:
+def export_objects(sealed: DataFrame, keyring: DataFrame, root: str, prefix: str = "",
+                   on_error: str = "report") -> DataFrame:
     """Open every sealed object whose key starts with ``prefix`` and write its plaintext to
     ``<root>/<bucket>/<key>``, in one pass over the bodies. Unsafe keys are refused before anything
     is opened; rows that are not ok get no file. Returns bucket, key, size, status and path (null
-    unless written). Runs the export when the result is computed; compute it once."""
+    unless written). Runs the export when the result is computed; compute it once. In ``fail`` mode
+    the job stops at the first object that cannot be opened (files of finished tasks remain)."""
     selected = sealed.where(F.startswith(F.col("key"), F.lit(prefix)))
     safe = selected.withColumn("_unsafe", F.size(unsafe_reasons(F.col("key"))) > 0)
-    opened = decrypt_objects(safe.where(~F.col("_unsafe")), keyring, on_error="report")
+    opened = decrypt_objects(safe.where(~F.col("_unsafe")), keyring, on_error=on_error)
     written = filetree.write_files(opened, root, data="plaintext", keep=("size", "status"),
                                    only_where=F.col("status") == "ok")
     status = F.when((F.col("status") == "ok") & ~F.col("written"), "write_failed").otherwise(F.col("status"))

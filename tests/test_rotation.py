@@ -188,3 +188,16 @@ def test_prefix_tests_are_literal_and_empty_exclude_selects_nothing(spark):
     got = {(r.key, r.rule_id, tuple(r.matched_rules)) for r in selection.match_rules(objects, rules).collect()}
     assert got == {("shared/_x%/a", 3, (2, 3)), ("shared/ax%/a", 3, (3,)), ("dataXx", 3, (3,)),
                    ("data/x", 3, (3,)), ("Data/x", 3, (3,)), ("incoming/tmp/x", 3, (3,))}
+
+
+def test_export_report_and_fail_modes(spark, scratch):
+    from sealwright.plans import export
+    latest, _ = build(spark, scratch)
+    kr = keyring(spark)
+    report = {r.key: r for r in export.export_objects(latest, kr, f"{scratch}/export").collect()}
+    assert report["data/ok.txt"].status == "ok" and report["data/ok.txt"].path == "b/data/ok.txt"
+    assert report["data/tampered"].status == "decrypt_failed" and report["data/tampered"].path is None
+    with open(f"{scratch}/export/b/data/ok.txt", "rb") as f:
+        assert f.read() == b"hello"
+    with pytest.raises(Exception, match="cannot be opened"):
+        export.export_objects(latest, kr, f"{scratch}/export_strict", on_error="fail").collect()
