@@ -18,7 +18,7 @@ from ..operators.metadata import stamp_metadata
 from ..operators.selection import LOAD_OUTPUT_PREFIX, match_rules
 from ..session import broadcast_projection
 from . import sinks
-from .rotation import verify_outputs
+from .rotation import final_report, verify_outputs
 
 
 def selected_for_load(objects: DataFrame, rules: DataFrame, dest_prefix: str = LOAD_OUTPUT_PREFIX) -> DataFrame:
@@ -75,25 +75,8 @@ def run_load(spark: SparkSession, objects: DataFrame, rules: DataFrame, keyring:
 def load_report(spark: SparkSession, run: sinks.Run, plan: DataFrame, keyring: DataFrame) -> DataFrame:
     """One row per planned object with its final status and, for committed outputs, the sealed
     size and the MD5 of the body as it opens from the destination."""
-    rejected = sinks.read_run(spark, run, sinks.REJECTED)
-    result = plan
-    if rejected is not None:
-        rj = rejected.select(F.col("bucket").alias("_rb"), F.col("source_key").alias("_rk"), F.col("status").alias("_rj_status"))
-        result = result.join(rj, (F.col("bucket") == F.col("_rb")) & (F.col("source_key") == F.col("_rk")), "left")
-    else:
-        result = result.withColumn("_rj_status", F.lit(None).cast("string"))
     committed = sinks.read_destination(spark, run.dest)
-    if committed is not None:
-        committed = committed.withColumn("source_label", F.col("label")).withColumn("source_version", F.col("version"))
-        v = verify_outputs(committed, keyring).select(
-            F.col("bucket").alias("_vb"), F.col("key").alias("_vk"), "sealed_size", "plaintext_md5")
-        result = result.join(v, (F.col("bucket") == F.col("_vb")) & (F.col("key") == F.col("_vk")), "left")
-    else:
-        result = result.withColumns({"sealed_size": F.lit(None).cast("bigint"),
-                                     "plaintext_md5": F.lit(None).cast("string"), "_vk": F.lit(None).cast("string")})
-    status = F.coalesce(F.col("_rj_status"), F.when(F.col("status") != "ok", F.col("status")),
-                        F.when(F.col("_vk").isNotNull(), F.lit("ok")), F.lit("not_committed"))
-    ok = status == "ok"
-    return result.select("bucket", "source_key", "key", "rule_id", "label", "version", "sse_key_id",
-                         status.alias("status"), "size", F.when(ok, F.col("sealed_size")).alias("sealed_size"),
-                         F.when(ok, F.col("plaintext_md5")).alias("plaintext_md5"))
+    verified = verify_outputs(committed, keyring) if committed is not None else None
+    return final_report(plan, sinks.read_run(spark, run, sinks.REJECTED), verified,
+                        ["bucket", "source_key", "key", "rule_id", "label", "version", "sse_key_id", "status", "size",
+                         "sealed_size", "plaintext_md5"])

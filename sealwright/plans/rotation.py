@@ -118,32 +118,41 @@ def verify_outputs(committed: DataFrame, keyring: DataFrame) -> DataFrame:
                          F.lower(F.md5(plain)).alias("plaintext_md5"))
 
 
-def rotation_report(spark: SparkSession, run: sinks.Run, plan: DataFrame, keyring: DataFrame) -> DataFrame:
-    """One row per planned object: final status and, for committed outputs, the size and MD5 of
-    the body as it opens from the destination."""
-    rejected = sinks.read_run(spark, run, sinks.REJECTED)
-    result = plan.alias("p")
+def final_report(plan: DataFrame, rejected: DataFrame | None, verified: DataFrame | None,
+                 columns: list[str]) -> DataFrame:
+    """Join a dry-run plan with the rows a run refused and with the verified committed outputs.
+
+    Status: the refusal's if refused, the plan's if not ok, ok if committed, else not_committed;
+    ``sealed_size`` and ``plaintext_md5`` only for ok rows. All inputs are narrow (no bodies)."""
+    result = plan
     if rejected is not None:
-        rj = rejected.select("bucket", F.col("source_key").alias("_rj_key"), F.col("status").alias("_rj_status"))
-        result = result.join(rj, (F.col("p.bucket") == rj["bucket"]) & (F.col("p.source_key") == F.col("_rj_key")),
-                             "left").drop(rj["bucket"])
+        rj = rejected.select(F.col("bucket").alias("_rb"), F.col("source_key").alias("_rk"),
+                             F.col("status").alias("_rj_status"))
+        result = result.join(rj, (F.col("bucket") == F.col("_rb")) & (F.col("source_key") == F.col("_rk")), "left")
     else:
         result = result.withColumn("_rj_status", F.lit(None).cast("string"))
-    committed = sinks.read_destination(spark, run.dest)
-    if committed is not None:
-        v = verify_outputs(committed, keyring).select(
-            F.col("bucket").alias("_v_bucket"), F.col("key").alias("_v_key"), "sealed_size", "plaintext_md5")
-        result = result.join(v, (F.col("bucket") == F.col("_v_bucket")) & (F.col("key") == F.col("_v_key")), "left")
+    if verified is not None:
+        v = verified.select(F.col("bucket").alias("_vb"), F.col("key").alias("_vk"), "sealed_size", "plaintext_md5")
+        result = result.join(v, (F.col("bucket") == F.col("_vb")) & (F.col("key") == F.col("_vk")), "left")
     else:
         result = result.withColumns({"sealed_size": F.lit(None).cast("bigint"),
-                                     "plaintext_md5": F.lit(None).cast("string"), "_v_key": F.lit(None).cast("string")})
+                                     "plaintext_md5": F.lit(None).cast("string"), "_vk": F.lit(None).cast("string")})
     status = F.coalesce(F.col("_rj_status"), F.when(F.col("status") != "ok", F.col("status")),
-                        F.when(F.col("_v_key").isNotNull(), F.lit("ok")), F.lit("not_committed"))
+                        F.when(F.col("_vk").isNotNull(), F.lit("ok")), F.lit("not_committed"))
     ok = status == "ok"
-    return result.select("bucket", "source_key", "key", "rule_id", "source_label", "source_version", "label",
-                         "version", status.alias("status"), "size",
-                         F.when(ok, F.col("sealed_size")).alias("sealed_size"),
-                         F.when(ok, F.col("plaintext_md5")).alias("plaintext_md5"))
+    out = {"status": status, "sealed_size": F.when(ok, F.col("sealed_size")),
+           "plaintext_md5": F.when(ok, F.col("plaintext_md5"))}
+    return result.select(*[out[c].alias(c) if c in out else F.col(c) for c in columns])
+
+
+def rotation_report(spark: SparkSession, run: sinks.Run, plan: DataFrame, keyring: DataFrame) -> DataFrame:
+    """One row per planned object: final status and, for committed outputs, the size and MD5 of
+    the body as it opens from the destination."""
+    committed = sinks.read_destination(spark, run.dest)
+    verified = verify_outputs(committed, keyring) if committed is not None else None
+    return final_report(plan, sinks.read_run(spark, run, sinks.REJECTED), verified,
+                        ["bucket", "source_key", "key", "rule_id", "source_label", "source_version", "label",
+                         "version", "status", "size", "sealed_size", "plaintext_md5"])
 
 
 def summarize_run(report: DataFrame, rules: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..plans import load as load_plans
 from ..plans import sinks
-from ..plans.rotation import verify_outputs
+from ..plans.rotation import final_report, verify_outputs
 from ..session import new_run_id
 from ..sources import store
 from ..sources import events as ev
@@ -60,25 +60,11 @@ def continuous_load_report(spark: SparkSession, dest: str, plan: DataFrame, keyr
             all_runs = None
         if all_runs is not None and "outcome" in all_runs.columns:
             rejected = (all_runs.where(F.col("outcome") == sinks.REJECTED)
-                        .groupBy(F.col("bucket").alias("_rb"), F.col("source_key").alias("_rk"))
-                        .agg(F.max("status").alias("_rj_status")))
-    result = plan
-    if rejected is not None:
-        result = result.join(rejected, (F.col("bucket") == F.col("_rb")) & (F.col("source_key") == F.col("_rk")), "left")
-    else:
-        result = result.withColumn("_rj_status", F.lit(None).cast("string"))
+                        .groupBy("bucket", "source_key").agg(F.max("status").alias("status")))
     committed = sinks.read_destination(spark, dest)
-    if committed is not None:
-        v = verify_outputs(committed, keyring).select(F.col("bucket").alias("_vb"), F.col("key").alias("_vk"),
-                                                      "sealed_size", "plaintext_md5")
-        result = result.join(v, (F.col("bucket") == F.col("_vb")) & (F.col("key") == F.col("_vk")), "left")
-    else:
-        result = result.withColumns({"sealed_size": F.lit(None).cast("bigint"),
-                                     "plaintext_md5": F.lit(None).cast("string"), "_vk": F.lit(None).cast("string")})
-    status = F.coalesce(F.col("_rj_status"), F.when(F.col("status") != "ok", F.col("status")),
-                        F.when(F.col("_vk").isNotNull(), F.lit("ok")))
-    ok = status == "ok"
-    return (result.withColumn("_status", status).where(F.col("_status").isNotNull())
-            .select("bucket", "source_key", "key", "rule_id", "label", "version", "sse_key_id",
-                    F.col("_status").alias("status"), "size", F.when(ok, F.col("sealed_size")).alias("sealed_size"),
-                    F.when(ok, F.col("plaintext_md5")).alias("plaintext_md5")))
+    verified = verify_outputs(committed, keyring) if committed is not None else None
+    report = final_report(plan, rejected, verified,
+                          ["bucket", "source_key", "key", "rule_id", "label", "version", "sse_key_id", "status",
+                           "size", "sealed_size", "plaintext_md5"])
+    # Planned objects that no batch reached (no creation event processed) are not part of the result.
+    return report.where(F.col("status") != "not_committed")
