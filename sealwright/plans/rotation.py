@@ -238,9 +238,10 @@ def run_rotation_by_rule(spark: SparkSession, sealed: DataFrame, rules: DataFram
     runs = []
     won = match_rules(sealed.select("bucket", "key"), rules, skip_prefix=dest_prefix)
     rule_ids = [r.rule_id for r in won.select("rule_id").distinct().orderBy("rule_id").collect()]
-    throttled = sealed.coalesce(max_concurrent_tasks)
+    # Passes take disjoint objects, so what an earlier run committed is checked once, up front.
+    pending = sinks.skip_committed(spark, sealed.withColumn("target_key", F.concat(F.lit(dest_prefix), F.col("key"))),
+                                   dest).drop("target_key").coalesce(max_concurrent_tasks)
     for rule_id in rule_ids:
-        sel = sinks.skip_committed(spark, throttled.withColumn("target_key", F.concat(F.lit(dest_prefix), F.col("key"))), dest)
-        rows = rotate_objects(sel.drop("target_key"), rules, keyring, dest_prefix, only_rule=rule_id)
+        rows = rotate_objects(pending, rules, keyring, dest_prefix, only_rule=rule_id)
         runs.append(sinks.commit_run(spark, rows, dest, on_error))
     return runs
