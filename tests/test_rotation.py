@@ -201,3 +201,20 @@ def test_export_report_and_fail_modes(spark, scratch):
         assert f.read() == b"hello"
     with pytest.raises(Exception, match="cannot be opened"):
         export.export_objects(latest, kr, f"{scratch}/export_strict", on_error="fail").collect()
+
+
+def test_load_reports_are_written_next_to_the_run(spark, data_dir, scratch):
+    import glob
+
+    from sealwright import jobs
+    folder = f"{data_dir}/sf0.001"
+    dest = f"{scratch}/loaded"
+    report = jobs.load_into(spark, folder, dest)
+    reports = glob.glob(f"{dest}/_reports/run=*")
+    assert len(reports) == 1
+    summary = {r.rule_id: r for r in spark.read.parquet(f"{reports[0]}/summary").collect()}
+    rows = report.collect()
+    for rid, s in summary.items():
+        won = [r for r in rows if r.rule_id == rid]
+        assert s.objects == len(won) and s.ok == sum(r.status == "ok" for r in won)
+    assert spark.read.parquet(f"{reports[0]}/keyring_rejected").where(F.col("status") == "ok").count() == 0
