@@ -218,3 +218,11 @@ def test_load_reports_are_written_next_to_the_run(spark, data_dir, scratch):
         won = [r for r in rows if r.rule_id == rid]
         assert s.objects == len(won) and s.ok == sum(r.status == "ok" for r in won)
     assert spark.read.parquet(f"{reports[0]}/keyring_rejected").where(F.col("status") == "ok").count() == 0
+
+
+def test_top_k_ranks_in_salted_slices_first(spark, data_dir):
+    from sealwright import jobs
+    text = jobs.largest_objects(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert len(windows) == 2
+    assert any("_salt" in line for line in windows)
