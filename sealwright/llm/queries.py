@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealwright.llm import bytebpe, divergence, linecrf, packing, phrases, simhash, tokenfiles, topk, urlmodel, wordtokens
+from sealwright.llm import bytebpe, divergence, linechunks, linecrf, packing, phrases, simhash, tokenfiles, topk, urlmodel, wordtokens
 from sealwright.llm.staging import read_table, store
 from sealwright.session import shared_dir
 
@@ -72,6 +72,11 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def without_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the multi-line chunks that an earlier one holds."""
+    return linechunks.remove_repeated_chunks(read_table(spark, folder, "documents"))
+
+
 def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document by a model trained on three quarters of the labels."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
