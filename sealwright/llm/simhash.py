@@ -63,7 +63,7 @@ def links_within(prints: np.ndarray, max_distance: int) -> list[tuple[int, int]]
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             one = reached.pop()
-            near = np.bitwise_count(rest ^ one) <= max_distance
+            near = np.bitwise_count((rest ^ one).view(np.uint64)) <= max_distance  # of signed numbers it would count the absolute
             if near.any():
                 links += [(int(one), int(x)) for x in rest[near]]
                 reached += list(rest[near])
