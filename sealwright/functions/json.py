@@ -1,8 +1,8 @@
 """Strict JSON parsing with Spark's VARIANT type.
 
 ``try_parse_json`` rejects single quotes, trailing commas, ``NaN`` and leading zeros, but it
-accepts trailing text after the first value. Wrapping the text in ``[`` ... ``]`` and requiring an
-array of exactly one element closes that gap, so one parse gives RFC 8259 strictness.
+accepts trailing text after the first value. Text that is one value parses both inside ``[`` ... ``]``, as
+the only element, and as an object's member; no trailing text can close both brackets.
 """
 
 from pyspark.sql import Column
@@ -13,7 +13,8 @@ def strict_json(text: Column) -> Column:
     """The single JSON value held by ``text`` as a VARIANT, or null when it is not strict JSON."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     elements = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
-    return F.when(elements == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((elements == 1) & member.isNotNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_type(value: Column) -> Column:

@@ -24,5 +24,6 @@ def unsafe_reasons(key: Column) -> Column:
 
 
 def decode_event_key(key: Column) -> Column:
-    """Decode a notification key: '+' is a space, each %XX one byte, the bytes read as UTF-8."""
-    return F.try_url_decode(key)
+    """Decode a notification key: '+' is a space, each %XX one byte, the bytes read as UTF-8.
+    A key that cannot be decoded stays as it came, so that different ones are not taken for one."""
+    return F.coalesce(F.try_url_decode(key), key)

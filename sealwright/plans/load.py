@@ -66,9 +66,10 @@ def load_objects(objects: DataFrame, rules: DataFrame, keyring: DataFrame,
 
 def run_load(spark: SparkSession, objects: DataFrame, rules: DataFrame, keyring: DataFrame, dest: str,
              dest_prefix: str = LOAD_OUTPUT_PREFIX, on_error: str = "fail", run_id: str | None = None) -> sinks.Run:
-    """Load and commit to ``dest``, skipping objects already committed by an earlier run."""
-    sel = sinks.skip_committed(spark, objects.withColumn("target_key", F.concat(F.lit(dest_prefix), F.col("key"))), dest)
-    rows = load_objects(sel.drop("target_key"), rules, keyring, dest_prefix)
+    """Load and commit to ``dest``, skipping objects that an earlier run committed under the same key."""
+    selected = selected_for_load(objects, rules, dest_prefix)
+    pending = sinks.skip_committed(spark, selected, dest, same=("label", "version", "size", "content_md5"))
+    rows = load_objects(pending.select(objects.columns), rules, keyring, dest_prefix)
     return sinks.commit_run(spark, rows, dest, on_error, run_id)
 
 

@@ -99,13 +99,19 @@ def rotate_objects(sealed: DataFrame, rules: DataFrame, keyring: DataFrame,
         "content_type", "content_md5", "sse_key_id", "user_metadata", "content", "wrapped_key")
 
 
+def pending_objects(spark: SparkSession, sealed: DataFrame, rules: DataFrame, dest: str, dest_prefix: str) -> DataFrame:
+    """The selected objects that ``dest`` does not hold yet under the target key of their rule."""
+    selected = selected_objects(sealed, rules, dest_prefix)
+    return sinks.skip_committed(spark, selected, dest, same=("label", "version", "size", "content_md5")).select(sealed.columns)
+
+
 def run_rotation(spark: SparkSession, sealed: DataFrame, rules: DataFrame, keyring: DataFrame, dest: str,
                  dest_prefix: str = ROTATION_OUTPUT_PREFIX, on_error: str = "fail",
                  run_id: str | None = None) -> sinks.Run:
-    """Rotate and commit to ``dest``; objects whose target is already committed are skipped, so a
-    rerun after a stop completes the destination without writing anything twice."""
-    sel = sinks.skip_committed(spark, sealed.withColumn("target_key", F.concat(F.lit(dest_prefix), F.col("key"))), dest)
-    rows = rotate_objects(sel.drop("target_key"), rules, keyring, dest_prefix)
+    """Rotate and commit to ``dest``; objects whose target is already committed under the same key are
+    skipped, so a rerun after a stop completes the destination without writing anything twice, and a
+    rerun with other rules or a changed source replaces what differs."""
+    rows = rotate_objects(pending_objects(spark, sealed, rules, dest, dest_prefix), rules, keyring, dest_prefix)
     return sinks.commit_run(spark, rows, dest, on_error, run_id)
 
 
@@ -132,8 +138,10 @@ def final_report(plan: DataFrame, rejected: DataFrame | None, verified: DataFram
     else:
         result = result.withColumn("_rj_status", F.lit(None).cast("string"))
     if verified is not None:
-        v = verified.select(F.col("bucket").alias("_vb"), F.col("key").alias("_vk"), "sealed_size", "plaintext_md5")
-        result = result.join(v, (F.col("bucket") == F.col("_vb")) & (F.col("key") == F.col("_vk")), "left")
+        v = verified.select(F.col("bucket").alias("_vb"), F.col("key").alias("_vk"), F.col("label").alias("_vl"),
+                            F.col("version").alias("_vv"), "sealed_size", "plaintext_md5")
+        result = result.join(v, (F.col("bucket") == F.col("_vb")) & (F.col("key") == F.col("_vk"))
+                             & (F.col("label") == F.col("_vl")) & (F.col("version") == F.col("_vv")), "left")
     else:
         result = result.withColumns({"sealed_size": F.lit(None).cast("bigint"),
                                      "plaintext_md5": F.lit(None).cast("string"), "_vk": F.lit(None).cast("string")})
@@ -201,13 +209,14 @@ def rewrap_selected(sealed: DataFrame, rules: DataFrame, keyring: DataFrame,
                     dest_prefix: str = ROTATION_OUTPUT_PREFIX) -> DataFrame:
     """Cheaper rotation in one pass: for each selected object whose plan status is ok, re-wrap its
     DEK under the target key and keep the sealed body byte for byte; metadata is stamped as for a
-    rotation. The plaintext is never formed. It does not retire an exposed data key."""
+    rotation. The plaintext is never formed. It does not retire an exposed data key. Objects whose
+    wrapped key does not open are left out, so no output lacks a key."""
     sel = selected_objects(sealed, rules, dest_prefix)
     pairs = _pairs(keyring)
     sel = _has_pair(sel, pairs, "source_label", "source_version", "_src_found")
     sel = _has_pair(sel, pairs, "label", "version", "_tgt_found")
     ready = sel.where(_plan_status("_src_found", "_tgt_found") == "ok")
-    rewrapped = stamp_metadata(rewrap_objects(ready, keyring))
+    rewrapped = stamp_metadata(rewrap_objects(ready, keyring)).where(F.col("wrapped_key").isNotNull())
     return rewrapped.select("bucket", F.col("target_key").alias("key"), F.col("key").alias("source_key"), "rule_id",
                             "source_label", "source_version", "label", "version", "size", "content_type",
                             "content_md5", "sse_key_id", "user_metadata", "content", "wrapped_key")
@@ -239,8 +248,7 @@ def run_rotation_by_rule(spark: SparkSession, sealed: DataFrame, rules: DataFram
     won = match_rules(sealed.select("bucket", "key"), rules, skip_prefix=dest_prefix)
     rule_ids = [r.rule_id for r in won.select("rule_id").distinct().orderBy("rule_id").collect()]
     # Passes take disjoint objects, so what an earlier run committed is checked once, up front.
-    pending = sinks.skip_committed(spark, sealed.withColumn("target_key", F.concat(F.lit(dest_prefix), F.col("key"))),
-                                   dest).drop("target_key").coalesce(max_concurrent_tasks)
+    pending = pending_objects(spark, sealed, rules, dest, dest_prefix).coalesce(max_concurrent_tasks)
     for rule_id in rule_ids:
         rows = rotate_objects(pending, rules, keyring, dest_prefix, only_rule=rule_id)
         runs.append(sinks.commit_run(spark, rows, dest, on_error))

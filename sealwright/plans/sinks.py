@@ -5,7 +5,8 @@ twice - and writes it in one job to ``<dest>/_runs/run=<run_id>``, partitioned b
 Rejected rows carry a status and no body. Unless fail mode refuses the run, the sealed files are
 then moved into ``<dest>/bucket=<b>/``: a rename per file, no data copied. Files only appear in the
 destination after Spark's commit protocol finished them, so a stopped run leaves whole files or
-none; a rerun skips objects whose target already exists, so nothing is written twice.
+none; a rerun skips objects whose target already exists as wanted, so nothing is written twice, and
+writes those anew whose target key, size or checksum has changed.
 Names starting with '_' are hidden from Parquet readers, so the run folders never show as rows.
 """
 
@@ -13,13 +14,16 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.envelope import ObjectsRejected
-from ..session import is_small, new_run_id
+from ..session import broadcast_if_small, is_small, new_run_id
 
 SEALED, REJECTED = "sealed", "rejected"
 
@@ -56,19 +60,37 @@ def check_destination(dest: str, sources: list[str]) -> None:
             raise ValueError(f"destination {dest!r} overlaps the input {src!r}")
 
 
-def read_destination(spark: SparkSession, dest: str, schema: str | None = None) -> DataFrame | None:
-    """The committed sealed objects of a destination, or None when nothing was committed yet."""
+def _text_buckets(spark: SparkSession, path: str, base: str) -> DataFrame:
+    """Read a table partitioned by bucket whose bucket names stay text, digits or not."""
+    reader = spark.read.option("basePath", base)
+    found = reader.parquet(path).schema
+    fields = [StructField(f.name, StringType()) if f.name == "bucket" else f for f in found.fields]
+    return reader.schema(StructType(fields)).parquet(path)
+
+
+def read_destination(spark: SparkSession, dest: str) -> DataFrame | None:
+    """The committed sealed objects of a destination, or None when nothing was committed yet.
+
+    Where several runs wrote an object, the last run's counts: run ids sort by the time they began.
+    """
     fs, p = _fs(spark, dest)
     if not fs.exists(p):
         return None
     has_data = any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
     if not has_data:
         return None
-    return spark.read.parquet(dest)
+    committed = _text_buckets(spark, dest, dest)
+    if committed.select("run_id").distinct().limit(2).count() < 2:
+        return committed
+    again = (committed.groupBy(F.col("bucket").alias("_b"), F.col("key").alias("_k"))
+             .agg(F.min("run_id").alias("_first"), F.max("run_id").alias("_last")).where("_first < _last"))
+    joined = committed.join(broadcast_if_small(again), (F.col("bucket") == F.col("_b")) & (F.col("key") == F.col("_k")), "left")
+    return joined.where(F.col("_last").isNull() | (F.col("run_id") == F.col("_last"))).select(committed.columns)
 
 
-def skip_committed(spark: SparkSession, rows: DataFrame, dest: str, key: str = "target_key") -> DataFrame:
-    """Rows whose target (bucket, key) is not yet committed in ``dest``.
+def skip_committed(spark: SparkSession, rows: DataFrame, dest: str, key: str = "target_key",
+                   same: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose target (bucket, key) is not yet committed in ``dest`` with equal values in ``same``.
 
     Both decisions are made on narrow key tables: early in a restart the committed set is small and
     is broadcast; late in a restart the remaining work is small and is broadcast instead. Only when
@@ -77,17 +99,20 @@ def skip_committed(spark: SparkSession, rows: DataFrame, dest: str, key: str = "
     done = read_destination(spark, dest)
     if done is None:
         return rows
-    done_keys = done.select(F.col("bucket").alias("_done_bucket"), F.col("key").alias("_done_key")).distinct()
-    cond = (F.col("bucket") == F.col("_done_bucket")) & (F.col(key) == F.col("_done_key"))
+    columns = {"bucket": "bucket", "key": key, **{c: c for c in same}}
+    done_keys = done.select(*(F.col(c).alias(f"_done_{c}") for c in columns)).distinct()
+
+    def equal(left: str) -> Column:
+        return reduce(and_, (F.col(f"_done_{c}").eqNullSafe(F.col(left.format(column=own))) for c, own in columns.items()))
+
     if is_small(done_keys):
-        return rows.join(F.broadcast(done_keys), cond, "left_anti")
-    todo = rows.select("bucket", F.col(key).alias("_todo_key")).join(done_keys, (F.col("bucket") == F.col("_done_bucket"))
-                                                                      & (F.col("_todo_key") == F.col("_done_key")), "left_anti")
-    todo = todo.select(F.col("bucket").alias("_todo_bucket"), "_todo_key")
+        return rows.join(F.broadcast(done_keys), equal("{column}"), "left_anti")
+    narrow = rows.select(*(F.col(own).alias(f"_todo_{own}") for own in columns.values()))
+    todo = narrow.join(done_keys, equal("_todo_{column}"), "left_anti").distinct()
     if is_small(todo):
-        return rows.join(F.broadcast(todo), (F.col("bucket") == F.col("_todo_bucket")) & (F.col(key) == F.col("_todo_key")),
-                         "left_semi")
-    return rows.join(done_keys, cond, "left_anti")
+        match = reduce(and_, (F.col(own).eqNullSafe(F.col(f"_todo_{own}")) for own in columns.values()))
+        return rows.join(F.broadcast(todo), match, "left_semi")
+    return rows.join(done_keys, equal("{column}"), "left_anti")
 
 
 PUBLISH_THREADS = 32
@@ -140,6 +165,8 @@ def commit_run(spark: SparkSession, rows: DataFrame, dest: str, on_error: str =
     if on_error == "fail":
         rejected = read_run(spark, run, REJECTED)
         if rejected is not None and rejected.limit(1).count() > 0:
+            fs, sealed = _fs(spark, f"{run.folder}/outcome={SEALED}")
+            fs.delete(sealed, True)  # this run's own bodies, which nothing will publish
             raise ObjectsRejected(f"run {run.run_id}: some objects are not ok; see {run.folder}/outcome={REJECTED}")
     _publish(spark, run)
     return run
@@ -150,6 +177,6 @@ def read_run(spark: SparkSession, run: Run, outcome: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
     try:
-        return spark.read.option("basePath", run.folder).parquet(path)
+        return _text_buckets(spark, path, run.folder)
     except AnalysisException:  # the folder holds no data files
         return None

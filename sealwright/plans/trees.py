@@ -57,6 +57,7 @@ def rotated_tree_report(spark: SparkSession, report_path: str, root: str, keyrin
     outputs = open_tree_objects(read_sealed_tree(spark, root), keyring).select(
         "bucket", "key", F.col("plaintext_md5"))
     j = report.join(outputs, ["bucket", "key"], "left")
-    ok = F.col("status") == "ok"
-    return j.select("bucket", "source_key", "key", "rule_id", "status", "label", "version", "size",
+    ok = (F.col("status") == "ok") & F.col("written")
+    status = F.when((F.col("status") == "ok") & ~F.coalesce("written", F.lit(False)), "write_failed").otherwise(F.col("status"))
+    return j.select("bucket", "source_key", "key", "rule_id", status.alias("status"), "label", "version", "size",
                     F.when(ok, F.col("plaintext_md5")).alias("plaintext_md5"))

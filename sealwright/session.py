@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 import weakref
 
@@ -75,4 +76,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
-    return uuid.uuid4().hex[:16]
+    """A unique id that sorts by the time it was made."""
+    return f"{time.time_ns() // 1000:014x}{uuid.uuid4().hex[:6]}"

@@ -33,7 +33,7 @@ def manifest_lines(manifests: DataFrame) -> DataFrame:
     lines = manifests.select("path", F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "raw"))
     text = F.regexp_replace(F.col("raw"), "\r\\z", "")
     return (lines.withColumn("text", text)
-            .where(~F.col("text").rlike(r"^\s*$"))
+            .where(~F.col("text").rlike(r"^(?U)\s*$"))
             .select("path", (F.col("pos") + 1).cast("int").alias("line_no"), strict_json(F.col("text")).alias("doc")))
 
 

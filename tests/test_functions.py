@@ -126,3 +126,17 @@ def test_md5_base64(spark):
     row = spark.range(1).select(crypto.md5_base64(F.lit(b"abc")).alias("m")).first()
     import base64
     assert row.m == base64.b64encode(hashlib.md5(b"abc").digest()).decode()
+
+
+def test_trailing_text_that_closes_a_bracket_is_not_json(spark):
+    texts = ['{"a":1}] junk', '{"a":1}} junk', '{"a":1}', '1, 2', ' [1] ']
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    assert [r.ok for r in df.select("i", strict_json(F.col("t")).isNotNull().alias("ok")).orderBy("i").collect()] == [
+        False, False, True, False, True]
+
+
+def test_manifest_lines_of_any_white_space_are_skipped(spark):
+    from sealwright.sources.manifests import manifest_lines
+    body = '{"a":1}\n\u00a0 \u2003\r\n\n{"a":2}'
+    lines = manifest_lines(spark.createDataFrame([("m", body)], "path string, body string"))
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 4]

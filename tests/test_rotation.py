@@ -1,5 +1,6 @@
 import base64
 import datetime as dt
+import glob
 import hashlib
 
 import pytest
@@ -95,12 +96,31 @@ def test_rotation_statuses_and_outputs(spark, scratch):
     assert sinks.read_destination(spark, dest).count() == 3
 
 
+def test_rerun_with_a_newer_key_replaces_outputs(spark, scratch):
+    latest, rules = build(spark, scratch)
+    latest = latest.withColumn("bucket", F.when(F.col("bucket") == "b", "007").otherwise("8"))
+    rules = rules.withColumn("bucket", F.when(F.col("bucket") == "b", "007").otherwise(F.col("bucket")))
+    # A made-up newer key.
+    kr = keyring(spark).union(spark.createDataFrame([("newer_t1", "v1", bytes.fromhex("44" * 32))], "l string, v string, k binary"))
+    dest = f"{scratch}/rerun"
+    newer = rules.withColumn("new_label", F.lit("newer"))
+    for wanted, expected in ((rules, "new_t1"), (newer, "newer_t1"), (newer, "newer_t1")):
+        run = rotation.run_rotation(spark, latest, wanted, kr, dest, on_error="report")
+        report = rotation.rotation_report(spark, run, rotation.plan_rotation(latest.drop("content"), wanted, kr), kr)
+        ok = {r.source_key: (r.label, r.plaintext_md5) for r in report.where("status = 'ok'").collect()}
+        assert ok["data/ok.txt"] == (expected, hashlib.md5(b"hello").hexdigest()) and len(ok) == 3
+        stored = sinks.read_destination(spark, dest).collect()
+        assert [(r.bucket, r.label) for r in stored] == [("007", expected)] * 3
+    assert sinks.read_run(spark, run, sinks.SEALED) is None  # the unchanged rerun wrote no body
+
+
 def test_fail_mode_writes_nothing(spark, scratch):
     latest, rules = build(spark, scratch)
     dest = f"{scratch}/strict"
     with pytest.raises(envelope.ObjectsRejected):
         rotation.run_rotation(spark, latest, rules, keyring(spark), dest, on_error="fail")
     assert sinks.read_destination(spark, dest) is None
+    assert not glob.glob(f"{dest}/_runs/*/outcome=sealed/**/*.parquet", recursive=True)
 
 
 def test_destination_must_not_overlap_input():
