@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.envelope import ObjectsRejected
-from ..session import broadcast_if_small, is_small, new_run_id
+from ..operators.marks import split_by_keys
+from ..session import new_run_id
 
 SEALED, REJECTED = "sealed", "rejected"
 
@@ -84,35 +85,35 @@ def read_destination(spark: SparkSession, dest: str) -> DataFrame | None:
         return committed
     again = (committed.groupBy(F.col("bucket").alias("_b"), F.col("key").alias("_k"))
              .agg(F.min("run_id").alias("_first"), F.max("run_id").alias("_last")).where("_first < _last"))
-    joined = committed.join(broadcast_if_small(again), (F.col("bucket") == F.col("_b")) & (F.col("key") == F.col("_k")), "left")
-    return joined.where(F.col("_last").isNull() | (F.col("run_id") == F.col("_last"))).select(committed.columns)
+    several, single = split_by_keys(committed, again, {"bucket": "_b", "key": "_k"})
+    joined = several.join(again, (F.col("bucket") == F.col("_b")) & (F.col("key") == F.col("_k")), "left")
+    last = joined.where(F.col("_last").isNull() | (F.col("run_id") == F.col("_last")))
+    return single.union(last.select(committed.columns))
 
 
 def skip_committed(spark: SparkSession, rows: DataFrame, dest: str, key: str = "target_key",
                    same: tuple[str, ...] = ()) -> DataFrame:
     """Rows whose target (bucket, key) is not yet committed in ``dest`` with equal values in ``same``.
 
-    Both decisions are made on narrow key tables: early in a restart the committed set is small and
-    is broadcast; late in a restart the remaining work is small and is broadcast instead. Only when
-    both are large does the join shuffle the rows themselves.
+    Two bitmaps decide for nearly every row: what no committed key can equal is pending, and what no
+    pending key can equal is committed. Only rows between the two are joined, so bodies are not shuffled
+    early or late in a restart.
     """
     done = read_destination(spark, dest)
     if done is None:
         return rows
     columns = {"bucket": "bucket", "key": key, **{c: c for c in same}}
     done_keys = done.select(*(F.col(c).alias(f"_done_{c}") for c in columns)).distinct()
+    todo = rows.select(*(F.col(own).alias(f"_todo_{own}") for own in columns.values())).join(
+        done_keys, _equal({f"_todo_{own}": f"_done_{c}" for c, own in columns.items()}), "left_anti").distinct()
+    perhaps_done, pending = split_by_keys(rows, done_keys, {own: f"_done_{c}" for c, own in columns.items()})
+    match = {own: f"_todo_{own}" for own in columns.values()}
+    perhaps_both, _ = split_by_keys(perhaps_done, todo, match)
+    return pending.union(perhaps_both.join(todo, _equal(match), "left_semi"))
 
-    def equal(left: str) -> Column:
-        return reduce(and_, (F.col(f"_done_{c}").eqNullSafe(F.col(left.format(column=own))) for c, own in columns.items()))
-
-    if is_small(done_keys):
-        return rows.join(F.broadcast(done_keys), equal("{column}"), "left_anti")
-    narrow = rows.select(*(F.col(own).alias(f"_todo_{own}") for own in columns.values()))
-    todo = narrow.join(done_keys, equal("_todo_{column}"), "left_anti").distinct()
-    if is_small(todo):
-        match = reduce(and_, (F.col(own).eqNullSafe(F.col(f"_todo_{own}")) for own in columns.values()))
-        return rows.join(F.broadcast(todo), match, "left_semi")
-    return rows.join(done_keys, equal("{column}"), "left_anti")
+
+def _equal(columns: dict[str, str]) -> Column:
+    return reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in columns.items()))
 
 
 PUBLISH_THREADS = 32

@@ -4,8 +4,9 @@ A raw listing repeats rows (copies equal in bucket, key and last_modified) and k
 versions of a key. Every job works on the *latest* row per (bucket, key). Deduplicating with a
 window or ``dropDuplicates`` would shuffle every row, bodies included. Instead a narrow
 aggregation over (bucket, key, last_modified, file, row index) picks the one surviving row of each
-key that has more than one row; that small table is joined back by broadcast (after a size check),
-so single-row keys - nearly all of them - never move and bodies are not shuffled.
+key that has more than one row. Only rows whose key a bitmap of fixed size marks as such are joined
+with those picks; single-row keys - nearly all of them - pass straight through, whatever the size
+of the store. Listings without bodies take one aggregation.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small
+from ..operators.marks import split_by_keys
 
 OBJECT_COLUMNS = ["bucket", "key", "version_id", "last_modified", "size", "content_type",
                   "content_md5", "sse_key_id", "user_metadata"]
@@ -38,15 +39,15 @@ def latest_objects(raw: DataFrame, columns: list[str] | None = None, with_conten
                          F.col("_metadata.row_index").alias("_row"))
     # Greatest last_modified first, then the first copy by file and row position.
     order = F.struct((-F.unix_micros("last_modified")).alias("t"), F.col("_file").alias("f"), F.col("_row").alias("r"))
-    contested = (located.select("bucket", "key", "last_modified", "_file", "_row")
-                 .groupBy("bucket", "key")
-                 .agg(F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_pick"))
-                 .where("_rows > 1")
-                 .select("bucket", "key", F.col("_pick.f").alias("_pick_file"), F.col("_pick.r").alias("_pick_row")))
-    contested = broadcast_if_small(contested)
-    joined = located.join(contested, ["bucket", "key"], "left")
-    keep = F.col("_pick_file").isNull() | ((F.col("_file") == F.col("_pick_file")) & (F.col("_row") == F.col("_pick_row")))
-    return joined.where(keep).select(*cols)
+    if "content" not in cols:
+        latest = located.groupBy("bucket", "key").agg(F.min_by(F.struct(*cols), order).alias("_latest"))
+        return latest.select(*(c if c in ("bucket", "key") else F.col(f"_latest.{c}") for c in cols))
+    contested = (located.groupBy(F.col("bucket").alias("_b"), F.col("key").alias("_k"))
+                 .agg(F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_pick")).where("_rows > 1"))
+    several, single = split_by_keys(located, contested, {"bucket": "_b", "key": "_k"})
+    joined = several.join(contested, F.col("bucket").eqNullSafe(F.col("_b")) & F.col("key").eqNullSafe(F.col("_k")), "left")
+    keep = F.col("_pick").isNull() | ((F.col("_file") == F.col("_pick.f")) & (F.col("_row") == F.col("_pick.r")))
+    return single.select(*cols).union(joined.where(keep).select(*cols))
 
 
 def scan_objects(objects: DataFrame, bucket: str | None, prefix: str = "") -> DataFrame:
@@ -74,7 +75,8 @@ def latest_for_keys(raw: DataFrame, keys: DataFrame, columns: list[str] | None =
             scan = raw.where(F.col("bucket").isin(sorted({r.bucket for r in wanted}))
                              & F.col("key").isin(sorted({r.key for r in wanted})))
     latest = latest_objects(scan, columns, with_content=with_content)
-    return latest.join(broadcast_if_small(keys), ["bucket", "key"], "left_semi")
+    asked, _ = split_by_keys(latest, keys, {"bucket": "bucket", "key": "key"})
+    return asked.join(keys, ["bucket", "key"], "left_semi")
 
 
 def read_objects(raw: DataFrame, listing: DataFrame | None = None) -> DataFrame:
