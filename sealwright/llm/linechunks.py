@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sealwright.llm.staging import store
+from sealwright.operators.marks import split_by_keys
 
 ROLLING, MEAN_LINES = 3, 4   # lines that the rolling hash sees; lines of a chunk on average
 LEAST_CHARS = 40             # shorter chunks are left alone
+MARKS = 1 << 26              # bits (8 MB) that tell which texts take part in a join; all others stay where they are
 
 
 def chunks(text: str) -> list[str]:
@@ -72,13 +74,14 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], k) for i, k in enumerate(kinds)],
                                              ["row", "doc", "number", "digest", "chunk"])
 
-    copies = store(named.join(lists, "doc").select("row", "doc", "text", "digests").mapInArrow(
+    holders, _ = split_by_keys(named, lists, {"doc": "doc"}, MARKS)
+    copies = store(holders.join(lists, "doc").select("row", "doc", "text", "digests").mapInArrow(
         fetch, "row long, doc long, number int, digest long, chunk string"))
     least = copies.groupBy("digest").agg(F.min(F.struct("doc", "row", "number")).alias("first"))
     firsts = (copies.join(least.select("digest", "first.*"), ["digest", "doc", "row", "number"])
               .select("digest", F.col("doc").alias("owner"), F.col("chunk").alias("original")).dropDuplicates(["digest"]))
-    gone = (copies.join(firsts, "digest").where("doc > owner and chunk = original").groupBy("row")
-            .agg(F.collect_set("number").alias("_gone")))
+    gone = store(copies.join(firsts, "digest").where("doc > owner and chunk = original").groupBy(F.col("row").alias("_row"))
+                 .agg(F.collect_set("number").alias("_gone")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +90,8 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["rest", "text"])
 
     rest = [c for c in docs.columns if c != text]
-    marked = docs.withColumn("_row", row).join(gone.withColumnRenamed("row", "_row"), "_row", "left")
-    packed = marked.select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"), F.col(text).alias("text"), "_gone")
+    shortened, whole = split_by_keys(docs.withColumn("_row", row), gone, {"_row": "_row"}, MARKS)
+    packed = shortened.join(gone, "_row", "left").select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"), F.col(text).alias("text"), "_gone")
     done = packed.mapInArrow(cut, f"rest {packed.schema['rest'].dataType.simpleString()}, text string")
-    return done.select(*(F.col("text").alias(c) if c == text else F.col(f"rest.`{c}`") for c in docs.columns))
+    cut_texts = done.select(*(F.col("text").alias(c) if c == text else F.col(f"rest.`{c}`").alias(c) for c in docs.columns))
+    return cut_texts.union(whole.select(*(F.col(f"`{c}`") for c in docs.columns)))
