@@ -51,6 +51,8 @@ def scan_objects(spark: SparkSession, source: str, bucket: str | None = None, pr
 def read_objects(spark: SparkSession, listing: DataFrame, source: str) -> DataFrame:
     """The whole body of each listed object as ``content``."""
     if _is_tree(source):
+        if "file_size" not in listing.columns:
+            listing = listing.withColumnRenamed("size", "file_size")
         return filetree.read_files(listing, source).withColumnRenamed("raw", "content")
     return store.read_objects(store.read_store(spark, source), listing)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .operators import envelope, keys, metadata, selection
 from .plans import load as load_plans
 from .plans import reports, rotation, sinks
-from .session import mark_size, new_run_id, shared_dir
+from .session import broadcast_projection, mark_size, new_run_id, shared_dir
 from .sources import events as event_sources
 from .sources import keyring as keyring_sources
 from .sources import manifests as manifest_sources
@@ -201,11 +201,9 @@ def plan_rotation(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def stamp_metadata(spark: SparkSession, warehouse: str) -> DataFrame:
     rules = rotation_rules(spark, warehouse)
-    listing = _metadata_objects(spark, warehouse, rules)
-    ready = rotation.plan_rotation(listing, rules, keyring(spark, warehouse)).where(F.col("status") == "ok")
-    src = listing.select(F.col("bucket").alias("_b"), F.col("key").alias("_k"), "content_md5", "sse_key_id", "user_metadata")
-    j = ready.join(src, (F.col("bucket") == F.col("_b")) & (F.col("source_key") == F.col("_k")), "inner")
-    return metadata.stamp_metadata(j).select("bucket", "key", "size", "content_type", "content_md5", "sse_key_id",
+    plan = rotation.plan_rotation(_metadata_objects(spark, warehouse, rules), rules, keyring(spark, warehouse),
+                                  carry=("content_md5", "sse_key_id", "user_metadata"))
+    return metadata.stamp_metadata(plan.where(F.col("status") == "ok")).select("bucket", "key", "size", "content_type", "content_md5", "sse_key_id",
                                              "user_metadata")
 
 
@@ -221,10 +219,14 @@ def missing_target_keys(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.missing_target_keys(_plan(spark, warehouse))
 
 
+def rotation_cost_estimate(spark: SparkSession, warehouse: str) -> DataFrame:
+    return reports.rotation_costs(_plan(spark, warehouse), rotation_rules(spark, warehouse))
+
+
 def rotation_backlog(spark: SparkSession, warehouse: str) -> DataFrame:
     rules = rotation_rules(spark, warehouse)
     listing = objects(spark, warehouse)
-    plan = rotation.plan_rotation(listing, rules, keyring(spark, warehouse))
+    plan = rotation.plan_rotation(listing, rules, keyring(spark, warehouse), carry=("last_modified",))
     return reports.rotation_backlog(plan, listing, rules)
 
 
@@ -364,13 +366,28 @@ def load_objects(spark: SparkSession, warehouse: str) -> DataFrame:
     return load_into(spark, warehouse, scratch(spark, "load"))
 
 
+def throttled_load(spark: SparkSession, warehouse: str, max_concurrent_tasks: int = 4) -> DataFrame:
+    """Load one rule after another with few tasks at the store at once, then count per rule what was written."""
+    rules, kr = load_rules(spark, warehouse, strict=True), keyring(spark, warehouse)
+    dest = scratch(spark, "throttled_load")
+    bodies = store.latest_objects(raw_store(spark, warehouse), with_content=True)
+    load_plans.run_load_by_rule(spark, bodies, rules, kr, dest, max_concurrent_tasks)
+    written = sinks.read_destination(spark, dest)
+    if written is not None:
+        written = written.withColumn("plaintext_md5", F.lit(None).cast("string"))
+    plan = load_plans.plan_load(objects(spark, warehouse), rules, kr)
+    return rotation.summarize_run(rotation.final_report(plan, None, written, ["rule_id", "status", "size"]), rules)
+
+
 def encrypt_objects(spark: SparkSession, warehouse: str) -> DataFrame:
     """Seal every object whose key reference resolves, write the sealed rows once, then prove
     each opens: the body and its wrapped key travel together in one written row."""
     kr = keyring(spark, warehouse)
     refs = metadata.extract_key_refs(store.latest_objects(raw_store(spark, warehouse), with_content=True))
-    sealed = envelope.encrypt_objects(refs.where(F.col("ref_status") == "ok"), kr)
-    sealed = sealed.where(F.col("content").isNotNull())
+    # Rows without a key or body go before sealing: a filter on the sealed body would seal each twice.
+    known = broadcast_projection(kr, kr.select("label", "version"))
+    ready = refs.where((F.col("ref_status") == "ok") & F.col("content").isNotNull()).join(known, ["label", "version"], "left_semi")
+    sealed = envelope.encrypt_objects(ready, kr)
     out = scratch(spark, "encrypt")
     sealed.select("bucket", "key", "label", "version", "size", "content", "wrapped_key").write.parquet(out)
     written = envelope.open_objects(spark.read.parquet(out), kr)

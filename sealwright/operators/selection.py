@@ -74,6 +74,14 @@ def match_rules(objects: DataFrame, rules: DataFrame, skip_prefix: str | None =
     return out.withColumns(extra).drop("_rules", "_matched", "_winner")
 
 
+def rule_scopes(objects: DataFrame, rules: DataFrame, skip_prefix: str) -> list[tuple[int, Column]]:
+    """The rules that win objects, in manifest order, each with the literal bucket and prefix its objects
+    share, so that a pass for one rule scans no other bodies. Bounded by the manifest."""
+    won = match_rules(objects.select("bucket", "key"), rules, skip_prefix).select("rule_id").distinct()
+    rows = rules.join(won, "rule_id", "left_semi").select("rule_id", "bucket", "prefix").orderBy("rule_id").collect()
+    return [(r.rule_id, (F.col("bucket") == r.bucket) & F.startswith(F.col("key"), F.lit(r.prefix))) for r in rows]
+
+
 def derive_targets(df: DataFrame, dest_prefix: str = ROTATION_OUTPUT_PREFIX,
                    source_label: str = "source_label") -> DataFrame:
     """Target label (rule label + '_' + source label suffix), version and key of matched rows."""

@@ -15,7 +15,7 @@ from ..functions import crypto
 from ..operators.envelope import CHECKSUM_MISMATCH, UNKNOWN_TARGET_KEY
 from ..operators.keys import resolve_keys
 from ..operators.metadata import stamp_metadata
-from ..operators.selection import LOAD_OUTPUT_PREFIX, match_rules
+from ..operators.selection import LOAD_OUTPUT_PREFIX, match_rules, rule_scopes
 from ..session import broadcast_projection
 from . import sinks
 from .rotation import final_report, verify_outputs
@@ -45,10 +45,13 @@ def plan_load(objects: DataFrame, rules: DataFrame, keyring: DataFrame,
 
 
 def load_objects(objects: DataFrame, rules: DataFrame, keyring: DataFrame,
-                 dest_prefix: str = LOAD_OUTPUT_PREFIX) -> DataFrame:
+                 dest_prefix: str = LOAD_OUTPUT_PREFIX, only_rule: int | None = None) -> DataFrame:
     """Seal selected plaintext objects (with ``content``) under their rule's key. Lazy; each
-    evaluation draws new keys, so write it once."""
-    sel = resolve_keys(selected_for_load(objects, rules, dest_prefix), keyring, "label", "version", "_kek")
+    evaluation draws new keys, so write it once. ``only_rule`` keeps the objects one rule wins."""
+    sel = selected_for_load(objects, rules, dest_prefix)
+    if only_rule is not None:
+        sel = sel.where(F.col("rule_id") == F.lit(only_rule))
+    sel = resolve_keys(sel, keyring, "label", "version", "_kek")
     status = (F.when(F.col("_kek").isNull(), UNKNOWN_TARGET_KEY)
               .when(F.col("content_md5").isNotNull() & (F.col("content_md5") != crypto.md5_base64(F.col("content"))),
                     CHECKSUM_MISMATCH)
@@ -64,12 +67,25 @@ def load_objects(objects: DataFrame, rules: DataFrame, keyring: DataFrame,
         "content_type", "content_md5", "sse_key_id", "user_metadata", "content", "wrapped_key")
 
 
+def pending_objects(spark: SparkSession, objects: DataFrame, rules: DataFrame, dest: str, dest_prefix: str) -> DataFrame:
+    """The selected objects that ``dest`` does not hold yet under the key of their rule."""
+    selected = selected_for_load(objects, rules, dest_prefix)
+    return sinks.skip_committed(spark, selected, dest, same=("label", "version", "size", "content_md5")).select(objects.columns)
+
+
+def run_load_by_rule(spark: SparkSession, objects: DataFrame, rules: DataFrame, keyring: DataFrame, dest: str,
+                     max_concurrent_tasks: int, dest_prefix: str = LOAD_OUTPUT_PREFIX, on_error: str = "report") -> list[sinks.Run]:
+    """Load one rule at a time, in manifest order, with at most ``max_concurrent_tasks`` tasks at the store
+    at once, to stay within its request rate. Each object is loaded once, under its winning rule."""
+    pending = pending_objects(spark, objects, rules, dest, dest_prefix).coalesce(max_concurrent_tasks)
+    return [sinks.commit_run(spark, load_objects(pending.where(scope), rules, keyring, dest_prefix, rule_id), dest, on_error)
+            for rule_id, scope in rule_scopes(objects, rules, dest_prefix)]
+
+
 def run_load(spark: SparkSession, objects: DataFrame, rules: DataFrame, keyring: DataFrame, dest: str,
              dest_prefix: str = LOAD_OUTPUT_PREFIX, on_error: str = "fail", run_id: str | None = None) -> sinks.Run:
     """Load and commit to ``dest``, skipping objects that an earlier run committed under the same key."""
-    selected = selected_for_load(objects, rules, dest_prefix)
-    pending = sinks.skip_committed(spark, selected, dest, same=("label", "version", "size", "content_md5"))
-    rows = load_objects(pending.select(objects.columns), rules, keyring, dest_prefix)
+    rows = load_objects(pending_objects(spark, objects, rules, dest, dest_prefix), rules, keyring, dest_prefix)
     return sinks.commit_run(spark, rows, dest, on_error, run_id)
 
 

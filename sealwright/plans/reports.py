@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.crypto import md5_base64
+from ..functions.crypto import ENVELOPE_OVERHEAD, md5_base64
 from ..functions.json import is_object, member_string, member_type, strict_json
 from ..functions.keyrefs import (CANONICAL_LABEL, LEGACY_LABEL, LEGACY_VERSION, MATDESC, key_ref)
 from ..functions.paths import unsafe_reasons
@@ -231,12 +231,26 @@ def plan_size_bands(plan: DataFrame) -> DataFrame:
                                                  F.sum("size").cast("bigint").alias("bytes"))
 
 
+def rotation_costs(plan: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule, every rule included: store requests and bytes that rotating its objects will cost.
+
+    An object takes one request for its metadata and, if ready, two reads and one write; only one of
+    the reads moves the sealed body. Listing and retries are not counted."""
+    sealed = F.sum(F.when(F.col("status") == "ok", F.col("size") + ENVELOPE_OVERHEAD))
+    won = plan.groupBy("rule_id").agg(F.count(F.lit(1)).alias("objects"), F.count_if(F.col("status") == "ok").alias("ready"),
+                                      sealed.alias("bytes_read"))
+    every = rules.select("rule_id", "bucket").join(won, "rule_id", "left").select(
+        "rule_id", "bucket", *_bigint("objects", "ready", "bytes_read"))
+    return every.select("rule_id", "bucket", "objects", "ready", F.col("objects").alias("metadata_requests"),
+                        (2 * F.col("ready")).alias("get_requests"), F.col("ready").alias("put_requests"),
+                        (F.col("objects") + 3 * F.col("ready")).alias("requests"), "bytes_read",
+                        F.col("bytes_read").alias("bytes_written"))
+
+
 def rotation_backlog(plan: DataFrame, objects: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: ready objects whose current rotated copy exists (done), exists but is outdated
-    or under another key (stale), or is missing; bytes still pending."""
-    ready = plan.where(F.col("status") == "ok")
-    src_time = objects.select(F.col("bucket").alias("_sb"), F.col("key").alias("_sk"), F.col("last_modified").alias("_src_time"))
-    ready = ready.join(src_time, (F.col("bucket") == F.col("_sb")) & (F.col("source_key") == F.col("_sk")), "left")
+    or under another key (stale), or is missing; bytes still pending. The plan carries ``last_modified``."""
+    ready = plan.where(F.col("status") == "ok").withColumnRenamed("last_modified", "_src_time")
     copies = extract_key_refs(objects).where(F.startswith(F.col("key"), F.lit(ROTATION_OUTPUT_PREFIX))).select(
         F.col("bucket").alias("_cb"), F.col("key").alias("_ck"), F.col("label").alias("_cl"),
         F.col("version").alias("_cv"), F.col("last_modified").alias("_ct"))

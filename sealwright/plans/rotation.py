@@ -16,12 +16,14 @@ from ..operators.envelope import (CHECKSUM_MISMATCH, DECRYPT_FAILED, UNKNOWN_SOU
                                   UNKNOWN_TARGET_KEY, checksum_ok, rewrap_objects)
 from ..operators.keys import resolve_keys
 from ..operators.metadata import extract_key_refs, stamp_metadata
-from ..operators.selection import ROTATION_OUTPUT_PREFIX, derive_targets, match_rules
+from ..operators.selection import ROTATION_OUTPUT_PREFIX, derive_targets, match_rules, rule_scopes
 from ..session import broadcast_projection, inherit_size
 from . import sinks
 
 PLAN_COLUMNS = ["bucket", "source_key", "rule_id", "source_label", "source_version", "label", "version",
                 "key", "status", "size"]
+REPORT_COLUMNS = ["bucket", "source_key", "key", "rule_id", "source_label", "source_version", "label", "version",
+                  "status", "size", "sealed_size", "plaintext_md5"]
 
 
 def _pairs(keyring: DataFrame) -> DataFrame:
@@ -52,16 +54,16 @@ def _plan_status(found_source: str, found_target: str):
 
 
 def plan_rotation(objects: DataFrame, rules: DataFrame, keyring: DataFrame,
-                  dest_prefix: str = ROTATION_OUTPUT_PREFIX) -> DataFrame:
+                  dest_prefix: str = ROTATION_OUTPUT_PREFIX, carry: tuple[str, ...] = ()) -> DataFrame:
     """Dry run: one row per selected object with its rule, current and target key reference,
-    target key and status. Reads no body and touches no key bytes (only the keyring's pairs)."""
+    target key and status, and the columns of the object named in ``carry``. Reads no body and touches no key bytes (only the keyring's pairs)."""
     sel = selected_objects(objects, rules, dest_prefix)
     pairs = _pairs(keyring)
     sel = _has_pair(sel, pairs, "source_label", "source_version", "_src_found")
     sel = _has_pair(sel, pairs, "label", "version", "_tgt_found")
     return sel.select("bucket", F.col("key").alias("source_key"), "rule_id", "source_label", "source_version",
                       "label", "version", F.col("target_key").alias("key"),
-                      _plan_status("_src_found", "_tgt_found").alias("status"), "size", "matched_rules")
+                      _plan_status("_src_found", "_tgt_found").alias("status"), "size", "matched_rules", *carry)
 
 
 def rotate_objects(sealed: DataFrame, rules: DataFrame, keyring: DataFrame,
@@ -159,8 +161,7 @@ def rotation_report(spark: SparkSession, run: sinks.Run, plan: DataFrame, keyrin
     committed = sinks.read_destination(spark, run.dest)
     verified = verify_outputs(committed, keyring) if committed is not None else None
     return final_report(plan, sinks.read_run(spark, run, sinks.REJECTED), verified,
-                        ["bucket", "source_key", "key", "rule_id", "source_label", "source_version", "label",
-                         "version", "status", "size", "sealed_size", "plaintext_md5"])
+                        REPORT_COLUMNS)
 
 
 def summarize_run(report: DataFrame, rules: DataFrame) -> DataFrame:
@@ -245,11 +246,9 @@ def run_rotation_by_rule(spark: SparkSession, sealed: DataFrame, rules: DataFram
     objects that r wins. The rule list is a manifest's (bounded), so the loop runs on the driver.
     """
     runs = []
-    won = match_rules(sealed.select("bucket", "key"), rules, skip_prefix=dest_prefix)
-    rule_ids = [r.rule_id for r in won.select("rule_id").distinct().orderBy("rule_id").collect()]
     # Passes take disjoint objects, so what an earlier run committed is checked once, up front.
     pending = pending_objects(spark, sealed, rules, dest, dest_prefix).coalesce(max_concurrent_tasks)
-    for rule_id in rule_ids:
-        rows = rotate_objects(pending, rules, keyring, dest_prefix, only_rule=rule_id)
+    for rule_id, scope in rule_scopes(sealed, rules, dest_prefix):
+        rows = rotate_objects(pending.where(scope), rules, keyring, dest_prefix, only_rule=rule_id)
         runs.append(sinks.commit_run(spark, rows, dest, on_error))
     return runs

@@ -49,12 +49,6 @@ def inherit_size(derived: DataFrame, source: DataFrame) -> DataFrame:
     return derived
 
 
-def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Hint a broadcast only when the row count is proven to be under ``limit``; larger tables fall
-    back to a shuffled join chosen by Catalyst and AQE."""
-    return F.broadcast(df) if is_small(df, limit) else df
-
-
 def broadcast_projection(source: DataFrame, projected: DataFrame) -> DataFrame:
     """Broadcast a projection of ``source`` when ``source`` itself is proven small."""
     return F.broadcast(projected) if is_small(source) else projected

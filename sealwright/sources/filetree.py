@@ -32,6 +32,8 @@ SEALED_FIELDS = ["size", "content_type", "content_md5", "sse_key_id", "user_meta
 
 
 def _filesystem(root: str):
+    if root.startswith("file:/"):
+        root = "/" + root.removeprefix("file:").lstrip("/")
     filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
     return filesystem, base.rstrip("/")
 

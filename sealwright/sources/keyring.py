@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from ..functions.crypto import VALID_KEY_LENGTHS, key_check
 from ..session import mark_size
+from .documents import documents as as_documents
 
 ENTRY_SCHEMA = "path string, position int, label string, version string, kind string, text string"
 # Standard base64: A-Z a-z 0-9 + /, '=' padding to a multiple of four, no white space.
@@ -99,8 +100,10 @@ def validate_keyring(documents: DataFrame) -> DataFrame:
             .select("path", "position", "label", "version", "status", "key_bytes"))
 
 
-def keyring_keys(documents: DataFrame, path: str) -> DataFrame:
-    """(label, version, kek) of every valid entry of one document. Secret: feed it to ciphers only."""
+def keyring_keys(documents: DataFrame | SparkSession, path: str) -> DataFrame:
+    """(label, version, kek) of every valid entry of one document, of a table or, given a session, of the file
+    at ``path``. Secret: feed it to ciphers only."""
+    documents = as_documents(documents, path)
     entries = documents.where(F.col("path") == F.lit(path)).select("path", "body").mapInPandas(_entries_of, ENTRY_SCHEMA)
     copies = F.count(F.lit(1)).over(Window.partitionBy("label", "version"))
     kek = F.try_to_binary(F.col("text"), F.lit("base64"))
@@ -111,9 +114,10 @@ def keyring_keys(documents: DataFrame, path: str) -> DataFrame:
             .select("label", "version", "kek"))
 
 
-def read_keyring(documents: DataFrame, path: str, fail_on_bad_document: bool = True) -> DataFrame:
+def read_keyring(documents: DataFrame | SparkSession, path: str, fail_on_bad_document: bool = True) -> DataFrame:
     """One row per valid (label, version) of the document at ``path``, with a fingerprint
     (``key_check``, hex SHA-256) in place of key bytes. Fails if the document does not parse."""
+    documents = as_documents(documents, path)
     keys = keyring_keys(documents, path)
     if fail_on_bad_document:
         mark_size(keys, assert_document_parses(documents, path))

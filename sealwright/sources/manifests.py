@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from ..functions.json import is_object, member_string, member_type, strict_json
 from ..session import mark_size
+from .documents import documents
 
 ROTATION_FIELDS = ("bucket", "dpKekLabel", "dpKekVersion", "prefix")
 LOAD_FIELDS = ("loadBucket", "prefix", "keyArn", "dpKekLabel", "dpKekVersion")
@@ -87,21 +88,22 @@ def _bounded(rules: DataFrame, lines: int | None) -> DataFrame:
     return rules
 
 
-def read_rotation_rules(manifests: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Ordered rotation rules of one manifest. Any invalid line gives no rules (or raises when
+def read_rotation_rules(manifests: DataFrame | SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Ordered rotation rules of one manifest: of a table of manifests, or of the file at ``path`` if a session
+    is given. Any invalid line gives no rules (or raises when
     ``strict``). ``exclude`` is null when absent or JSON null; values are kept untrimmed."""
     doc = F.col("doc")
-    rules, lines = _rules(manifests, path, ROTATION_FIELDS, strict)
+    rules, lines = _rules(documents(manifests, path), path, ROTATION_FIELDS, strict)
     return _bounded(rules.select(
         F.col("line_no").alias("rule_id"), member_string(doc, "bucket").alias("bucket"),
         member_string(doc, "prefix").alias("prefix"), member_string(doc, "exclude").alias("exclude"),
         member_string(doc, "dpKekLabel").alias("new_label"), member_string(doc, "dpKekVersion").alias("new_version")), lines)
 
 
-def read_load_rules(manifests: DataFrame, path: str, strict: bool = False) -> DataFrame:
+def read_load_rules(manifests: DataFrame | SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Ordered load rules of one manifest; refused as a whole like rotation rules."""
     doc = F.col("doc")
-    rules, lines = _rules(manifests, path, LOAD_FIELDS, strict)
+    rules, lines = _rules(documents(manifests, path), path, LOAD_FIELDS, strict)
     return _bounded(rules.select(
         F.col("line_no").alias("rule_id"), member_string(doc, "loadBucket").alias("bucket"),
         member_string(doc, "prefix").alias("prefix"), member_string(doc, "exclude").alias("exclude"),
