@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .operators import envelope, keys, metadata, selection
 from .plans import load as load_plans
 from .plans import reports, rotation, sinks
-from .session import broadcast_projection, mark_size, new_run_id, shared_dir
+from .session import mark_size, new_run_id, shared_dir
 from .sources import events as event_sources
 from .sources import keyring as keyring_sources
 from .sources import manifests as manifest_sources
@@ -385,9 +385,8 @@ def encrypt_objects(spark: SparkSession, warehouse: str) -> DataFrame:
     kr = keyring(spark, warehouse)
     refs = metadata.extract_key_refs(store.latest_objects(raw_store(spark, warehouse), with_content=True))
     # Rows without a key or body go before sealing: a filter on the sealed body would seal each twice.
-    known = broadcast_projection(kr, kr.select("label", "version"))
-    ready = refs.where((F.col("ref_status") == "ok") & F.col("content").isNotNull()).join(known, ["label", "version"], "left_semi")
-    sealed = envelope.encrypt_objects(ready, kr)
+    ready = refs.where((F.col("ref_status") == "ok") & F.col("content").isNotNull())
+    sealed = envelope.encrypt_objects(ready, kr, known_only=True)
     out = scratch(spark, "encrypt")
     sealed.select("bucket", "key", "label", "version", "size", "content", "wrapped_key").write.parquet(out)
     written = envelope.open_objects(spark.read.parquet(out), kr)

@@ -23,12 +23,17 @@ class ObjectsRejected(RuntimeError):
     """Fail mode met rows that could not be processed; nothing was written."""
 
 
-def encrypt_objects(df: DataFrame, keyring: DataFrame, label: str = "label", version: str = "version") -> DataFrame:
+def encrypt_objects(df: DataFrame, keyring: DataFrame, label: str = "label", version: str = "version",
+                    known_only: bool = False) -> DataFrame:
     """Seal ``content`` under the KEK named by (label, version) with a fresh DEK per row.
 
-    Adds ``wrapped_key``; rows whose pair is not in the keyring keep a null content and wrapped key.
+    Adds ``wrapped_key``; rows whose pair is not in the keyring keep a null content and wrapped key,
+    or are left out before anything is sealed if ``known_only``.
     """
-    keyed = crypto.with_fresh_keys(resolve_keys(df, keyring, label, version, "_kek"))
+    keyed = resolve_keys(df, keyring, label, version, "_kek")
+    if known_only:
+        keyed = keyed.where(F.col("_kek").isNotNull())
+    keyed = crypto.with_fresh_keys(keyed)
     sealed = crypto.seal_columns(F.col("content"), F.col("_kek"), F.col(label), F.col(version),
                                  F.col("_kek").isNotNull())
     return keyed.withColumns(sealed).drop("_kek", "_dek", "_iv_body", "_iv_key")
