@@ -384,12 +384,11 @@ def encrypt_objects(spark: SparkSession, warehouse: str) -> DataFrame:
     each opens: the body and its wrapped key travel together in one written row."""
     kr = keyring(spark, warehouse)
     refs = metadata.extract_key_refs(store.latest_objects(raw_store(spark, warehouse), with_content=True))
-    # Rows without a key or body go before sealing: a filter on the sealed body would seal each twice.
-    ready = refs.where((F.col("ref_status") == "ok") & F.col("content").isNotNull())
-    sealed = envelope.encrypt_objects(ready, kr, known_only=True)
+    sealed = envelope.encrypt_objects(refs.where(F.col("ref_status") == "ok"), kr)
     out = scratch(spark, "encrypt")
     sealed.select("bucket", "key", "label", "version", "size", "content", "wrapped_key").write.parquet(out)
-    written = envelope.open_objects(spark.read.parquet(out), kr)
+    # Rows whose key is unknown were written without a body: a filter before the write would seal each body twice.
+    written = envelope.open_objects(spark.read.parquet(out).where(F.col("content").isNotNull()), kr)
     return written.select("bucket", "key", "label", "version", "size",
                           F.length("content").cast("bigint").alias("sealed_size"),
                           F.length("wrapped_key").cast("int").alias("wrapped_size"),
