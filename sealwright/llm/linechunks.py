@@ -1,8 +1,10 @@
 """Removal of multi-line chunks that an earlier document already holds.
 
 A rolling hash over the hashes of the last lines decides after which line a chunk ends, so the borders
-follow the content: text inserted further up does not shift them. Chunks of two lines and more whose digest
-several documents share are fetched and compared byte for byte with the first document's before they go.
+follow the content: text inserted further up does not shift them. Every chunk has two lines and more that are
+not blank, so a copy of a whole text goes completely; only texts of a single line stay. Where just a part of a
+text is repeated, chunks that reach beyond that part stay. Chunks whose digest several documents share are
+fetched and compared byte for byte with the first document's before they go.
 """
 
 from __future__ import annotations
@@ -17,27 +19,38 @@ from pyspark.sql import functions as F
 from sealwright.llm.staging import store
 from sealwright.operators.marks import split_by_keys
 
-ROLLING, MEAN_LINES = 3, 4   # lines that the rolling hash sees; lines of a chunk on average
-LEAST_CHARS = 40             # shorter chunks are left alone
-MARKS = 1 << 26              # bits (8 MB) that tell which texts take part in a join; all others stay where they are
+ROLLING = 3       # lines that the rolling hash sees
+MARKS = 1 << 26   # bits (8 MB) that tell which texts take part in a join; all others stay where they are
 
 
 def chunks(text: str) -> list[str]:
-    """The lines of a text in chunks with content-defined borders; joined by line ends they give the text."""
-    lines, out, open_, seen = text.split("\n"), [], [], []
-    for line in lines:
+    """The lines of a text in chunks with content-defined borders; joined by line ends they give the text.
+
+    A chunk ends where a bit of the rolling hash turns from 0 to 1: after every fourth line on average, and never
+    after two lines in a row. Blank lines do not count, and a single line at the end joins the chunk before it.
+    """
+    out, open_, seen, last = [], [], [], 1
+    for line in text.split("\n"):
         open_.append(line)
+        if not line.strip():
+            continue
         seen = [*seen[1 - ROLLING:], xxhash.xxh64_intdigest(line.encode("utf-8", "replace"))]
-        if (sum(h >> i for i, h in enumerate(seen)) * 0x9E3779B97F4A7C15 >> 40) % MEAN_LINES == 0:
+        bit = sum(h >> i for i, h in enumerate(seen)) * 0x9E3779B97F4A7C15 >> 40 & 1
+        if bit > last:
             out.append("\n".join(open_))
             open_ = []
+        last = bit
     if open_:
-        out.append("\n".join(open_))
+        rest = "\n".join(open_)
+        if out and not _long(rest):
+            rest = out.pop() + "\n" + rest
+        out.append(rest)
     return out
 
 
 def _long(chunk: str) -> bool:
-    return len(chunk) >= LEAST_CHARS and "\n" in chunk.strip()
+    """Whether two lines or more are not blank."""
+    return "\n" in chunk.strip()
 
 
 def _digest(chunk: str) -> int:

@@ -173,6 +173,19 @@ def test_repeated_chunks_go_but_first_copies_stay(docs, empty):
     assert linechunks.remove_repeated_chunks(empty).count() == 0
 
 
+def test_copies_of_whole_texts_leave_nothing(spark):
+    rng = random.Random(7)
+    line = lambda: " ".join(rng.choice(WORDS) for _ in range(rng.randrange(1, 9)))
+    texts = ["\n".join(line() + rng.choice(["", "\n", "\n  "]) for _ in range(rng.randrange(2, 30))) for _ in range(200)]
+    texts += ["tea\nrice", "\n\nsoup\n\nbread\n"]
+    for text in texts:
+        parts = linechunks.chunks(text)
+        assert "\n".join(parts) == text and all(sum(bool(x.strip()) for x in c.split("\n")) > 1 for c in parts)
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in linechunks.remove_repeated_chunks(table).collect()}
+    assert got[0] == texts[0] and not any(got[i] for i in range(len(texts), 2 * len(texts)))
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["http://WWW.Example.com/en/a?b", "http://x.com", "http://a.net/fr/1#z", None, "", "no scheme", "http://o.org/en/1"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
