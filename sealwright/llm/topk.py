@@ -24,7 +24,8 @@ def search(ids: np.ndarray, queries: np.ndarray, names: np.ndarray, vectors: np.
            k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best (query id, vector id, score) of every query, ties to the smaller vector id.
 
-    ``queries`` and ``vectors`` are int64 matrices; a vector with the query's own id does not count.
+    ``queries`` and ``vectors`` are int64 matrices; a vector with the query's own id does not count. A vector id
+    that occurs several times takes one place, with its best score.
     """
     width = max(1, min(HEAD, rotation.shape[1]))
     order = np.argsort(-np.linalg.norm(vectors.astype(float), axis=1), kind="stable")
@@ -32,7 +33,7 @@ def search(ids: np.ndarray, queries: np.ndarray, names: np.ndarray, vectors: np.
     turned_q, turned_v = queries @ rotation, vectors @ rotation
     length_q, length_v = np.linalg.norm(turned_q, axis=1), np.linalg.norm(turned_v, axis=1)
     rest_q, rest_v = np.linalg.norm(turned_q[:, width:], axis=1), np.linalg.norm(turned_v[:, width:], axis=1)
-    none = -(1 << 62)
+    none, repeated = -(1 << 62), len(np.unique(names)) < len(names)
     best, who = np.full((len(ids), k), none), np.full((len(ids), k), np.iinfo(np.int64).max)
     for at in range(0, len(names), BLOCK):
         block = slice(at, at + BLOCK)
@@ -51,6 +52,11 @@ def search(ids: np.ndarray, queries: np.ndarray, names: np.ndarray, vectors: np.
         touched = np.unique(row)
         row = np.concatenate((row, np.repeat(touched, k)))
         scores, found = np.concatenate((scores, best[touched].ravel())), np.concatenate((names[column], who[touched].ravel()))
+        if repeated:
+            order = np.lexsort((-scores, found, row))
+            row, scores, found = row[order], scores[order], found[order]
+            lead = np.r_[True, (row[1:] != row[:-1]) | (found[1:] != found[:-1])] | (scores == none)
+            row, scores, found = row[lead], scores[lead], found[lead]
         order = np.lexsort((found, -scores, row))
         first = np.searchsorted(row[order], touched)
         top = order[first[:, None] + np.arange(k)]

@@ -111,6 +111,20 @@ def test_largest_products(spark, monkeypatch, share):
     assert topk.largest_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_an_id_with_many_vectors_takes_one_place(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 16)
+    rng = np.random.default_rng(8)
+    rows = [(int(i), rng.integers(-9, 9, 6).tolist()) for i in rng.integers(0, 30, 400)]
+    rows += [(30, [90 + i] * 6) for i in range(12)]
+    query = [(99, [1, 2, 3, 4, 5, 6])]
+    best = collections.defaultdict(lambda: -(1 << 62))
+    for i, v in rows:
+        best[i] = max(best[i], int(np.dot(query[0][1], v)))
+    schema = "vec_id long, vector array<long>"
+    got = topk.largest_products(spark.createDataFrame(rows, schema), spark.createDataFrame(query, schema), 10).orderBy("rank")
+    assert [(-r.score, r.vec_id) for r in got.collect()] == sorted((-s, i) for i, s in best.items())[:10]
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(docs, empty):
     path = tokenizer("byte_bpe_50k.tiktoken")
     codec = bytebpe.ByteBpe(open(path, "rb").read())
