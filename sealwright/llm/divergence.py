@@ -16,7 +16,7 @@ from sealwright.llm.staging import store
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 CLASSES = [r"\p{Lu}", r"\p{N}", r"[.,;:!?'\"()\-]", r"[^\p{L}\p{N}.,;:!?'\"()\-]"]  # besides small letters and spaces
-LANGUAGES, COMMON_WORDS, WORD_CHARS = 200, 16, 5
+COMMON_WORDS, WORD_CHARS = 16, 5
 WINDOW = 8
 
 
@@ -81,12 +81,6 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / 2))
 
 
-def language_names(docs: DataFrame, lang: str) -> list[str]:
-    """The names with a reference of their own: the most frequent ones, at most ``LANGUAGES``."""
-    counts = docs.where(F.col(lang) != "").groupBy(F.col(lang).alias("name")).count()
-    return [row["name"] for row in counts.orderBy(F.desc("count"), "name").limit(LANGUAGES).collect()]
-
-
 def language_references(docs: DataFrame, text: str, name: Column) -> DataFrame:
     """``name``, ``common`` (its most frequent short words, in order), ``ref_words`` and ``ref_classes``."""
     texts = docs.select(name.alias("name"), F.col(text).alias("text"), words_of(F.col(text)).alias("words")).where(F.size("words") > 0)
@@ -110,15 +104,16 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", class_limit:
 
     A document diverges if its character classes are further than ``class_limit`` from its language, given
     ``class_words`` words, or its common words further than ``word_limit``, given ``common_words``. The
-    documents without a language and those of rare ones are compared with each other. Null and empty texts
+    documents without a language are compared with each other. Null and empty texts
     have no words and never diverge. Columns of the same names are replaced.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "diverges"]
     docs = docs.drop(*(c for c in added if c not in (text, lang)))
-    name = F.when(F.col(lang).isin(language_names(docs, lang)), F.col(lang)).otherwise("")
+    name = F.coalesce(F.col(lang), F.lit(""))
     references = store(language_references(docs, text, name))
     counted = text_counts(docs.withColumn("_name", name), text)
-    joined = counted.join(F.broadcast(references.withColumnRenamed("name", "_name")), "_name", "left")
+    # Without a hint: Spark broadcasts the stored references only if their files are small.
+    joined = counted.join(references.withColumnRenamed("name", "_name"), "_name", "left")
     shares = common_shares(class_shares(joined, text, F.col("word_chars"), "_classes"), "words", "common", "_common")
     near = shares.withColumns({"class_distance": distance(F.col("_classes"), F.col("ref_classes")),
                                "word_distance": distance(F.col("_common"), F.col("ref_words"))})

@@ -163,6 +163,12 @@ def test_quality_counts_and_guards(docs, empty):
     assert divergence.judge(empty).count() == 0
 
 
+def test_every_language_has_its_own_reference(spark):
+    rows = [(i, " ".join([f"w{i}" if i % 2 else f"W{i}!"] * 60), f"x{i:03}") for i in range(230)]
+    judged = divergence.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(judged) == 230 and max(max(r.class_distance, r.word_distance) for r in judged) < 1e-6
+
+
 def test_repeated_passages_go(docs, empty):
     got = collections.Counter((r.doc_id, r.n_removed, r.text and " ".join(r.text.split())) for r in phrases.remove_repeats(docs).collect())
     named = [(i, (t or "").split()) for i, t, *_ in invented() if i is not None and t is not None]
