@@ -48,7 +48,7 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rul
 
 
 def pack(pieces: DataFrame, length: str = "length", tokens: int = 4096, documents: int = 4096,
-         attention: int = 4096 * 4096, weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+         attention: int = 4096 * 4096, weights: tuple[float, float, float] = (1.0, 1.0, 1.0),
          rule: str = "norm") -> DataFrame:
     """All rows and columns of ``pieces`` with ``sequence_id`` and ``offset`` (both long) added.
 

@@ -254,6 +254,13 @@ def test_packing_respects_every_capacity(spark, docs):
     assert max(used.values()) <= 4096 and len({r.doc_id for r in rows}) == 13
 
 
+def test_attention_cost_decides_between_sequences_with_equal_tokens(spark):
+    lengths = [2400, 1900, 1800, 800, 500, 200]  # the last fits after 2400 + 800 + 500 and after 1900 + 1800
+    pieces = spark.createDataFrame([(n,) for n in lengths], "length long").coalesce(1)
+    place = {r.length: r.sequence_id for r in packing.pack(pieces).collect()}
+    assert place[2400] == place[800] == place[500] != place[1900] == place[1800] == place[200]
+
+
 def test_token_files_keep_ids_and_order(spark, data_dir):
     plain = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     folder = f"{data_dir}/sf0.001"
