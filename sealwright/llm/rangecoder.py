@@ -1,4 +1,4 @@
-"""Compression of token ids by an adaptive range coder that mixes order-0, order-1 and order-2 models.
+"""Compression of token ids by an adaptive range coder, from order-2 and order-1 guesses and order-0 frequencies.
 
 A block of ids is laid out as lanes of consecutive ids that advance side by side, each with a coder of
 its own, so that every step is a few numpy operations. For each id the models name a guess from the two
