@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealwright.llm import bytebpe, divergence, linechunks, linecrf, packing, phrases, simhash, tokenfiles, topk, urlmodel, wordtokens
+from sealwright.llm import bytebpe, divergence, linechunks, linecrf, packing, phrases, simhash, splitbpe, tokenfiles, topk, urlmodel, wordtokens
 from sealwright.llm.staging import read_table, store
 from sealwright.session import shared_dir
 
@@ -103,3 +103,12 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read_table(spark, folder, "documents"))
+
+
+def split_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's word BPE ids and of the text they decode to."""
+    file = tokenizer("word_bpe_49k.json")
+    decoded = splitbpe.decode_ids(splitbpe.encode_texts(read_table(spark, folder, "documents"), file), file)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -48,7 +49,7 @@ class ChunkIds:
             self._forget()
         known, slot = len(self.slots), self.slots.__getitem__
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        index = np.fromiter((i for text in texts for i in map(slot, text)), np.int64, int(sizes.sum()))
+        index = np.fromiter(map(slot, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
         if len(self.slots) > known:
             ids, counts = self.encode(list(self.slots)[known:])
             self.flat = np.concatenate((self.flat, ids.astype(np.int32)))

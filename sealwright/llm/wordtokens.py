@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,61 +14,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sealwright.llm.ragged import ChunkIds, kept_by_worker, offsets, take, text_groups
+from sealwright.llm.ragged import kept_by_worker, offsets, text_groups
+from sealwright.llm.splitbpe import SplitBpe, UnsupportedTokenizer
 
-PROBE = ["a b", " A  b.", "It's 12\n34", "é\n\nü!", "x \n Y"]
 
-
-class WordTokens:
-    """Encoder for one tokenizer file, without the special tokens a template would add.
-
-    A tokenizer that drops white space encodes the words between spaces and line ends apart from each
-    other, so each word is encoded once and remembered. Other tokenizers get whole texts.
-    """
+class WholeTexts:
+    """Encoder for a tokenizer file whose words cannot be told apart: the library gets each text as a whole."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(spec)
-        self.words = ChunkIds(self._encode_words)
-        ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
-        self.last = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
-        self.last[ends] = True
-        self.apart = all(self._encode([t])[0].tolist() == self._encode(self.cut(t))[0].tolist() for t in PROBE)
-        self.lowers = all(self._encode([t])[0].tolist() == self._encode([t.lower()])[0].tolist() for t in PROBE)
-
-    def cut(self, text: str) -> list[str]:
-        return text.replace("\n", " ").split(" ")
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of single words. Words of letters only, with a full stop or comma at most, go to the library many at
-        a time where the ends of words show in the ids; the rest go one by one."""
-        index: dict[str, int] = {}
-        parts = [index.setdefault(w[:-1] if w[-1:] in (".", ",") and w[:-1].isalpha() else w, len(index)) for w in words]
-        marks = [w[-1] if w[-1:] in (".", ",") and w[:-1].isalpha() else "" for w in words]
-        plain = [w for w in index if w.isalpha()] if self.last.any() else []
-        lines = [" ".join(plain[i:i + 500]) for i in range(0, len(plain), 500)]
-        ids, _ = self._encode(lines)
-        stops = np.flatnonzero(self.last[ids]) + 1
-        if len(stops) != len(plain):  # a letter that the tokenizer splits at
-            return self._encode(words)
-        other = [w for w in index if not w.isalpha()] if plain else list(index)
-        rest, counts = self._encode([*other, ".", ","])
-        place = {w: i for i, w in enumerate([*plain, *other, ".", ","])}
-        flat, ends = np.concatenate((ids, rest)), np.concatenate(([0], stops, len(ids) + np.cumsum(counts)))
-        names = list(index)
-        both = np.array([(place[names[i]], place[m] if m else -1) for i, m in zip(parts, marks)], np.int64).reshape(-1, 2)
-        sizes = np.where(both >= 0, np.diff(ends)[both], 0)
-        return take(flat, ends[both].ravel(), sizes.ravel()), sizes.sum(1)
+        return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if not self.apart:
-            return self._encode(texts)
-        return self.words([self.cut(t.lower() if self.lowers and t.isascii() else t) for t in texts])
+
+def text_encoder(spec: str) -> SplitBpe | WholeTexts:
+    """The encoder that the settings in a tokenizer file allow."""
+    try:
+        return SplitBpe(spec)
+    except UnsupportedTokenizer:
+        return WholeTexts(spec)
 
 
 def batch_encoder(docs: DataFrame, tokenizer_file: str, end_id: int) -> Callable[[list], Iterator[tuple]]:
@@ -78,7 +47,7 @@ def batch_encoder(docs: DataFrame, tokenizer_file: str, end_id: int) -> Callable
 
     def encode(texts: list[str | None]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         name = "words-" + hashlib.md5(spec.value.encode()).hexdigest()
-        tokens = kept_by_worker(name, lambda: WordTokens(spec.value))
+        tokens = kept_by_worker(name, lambda: text_encoder(spec.value))
         texts = [t or "" for t in texts]
         for part in text_groups(texts):
             ids, counts = tokens.encode(texts[part])

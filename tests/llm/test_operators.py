@@ -141,9 +141,10 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs, empty):
     assert bytebpe.encode_texts(empty, path).count() == 0
 
 
-def test_word_tokens_equal_the_library():
-    spec = open(tokenizer("word_bpe_49k.json")).read()
-    words, plain, rng = wordtokens.WordTokens(spec), Tokenizer.from_str(spec), random.Random(3)
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_text_encoder_equals_the_library(name):
+    spec = open(tokenizer(name)).read()
+    words, plain, rng = wordtokens.text_encoder(spec), Tokenizer.from_str(spec), random.Random(3)
     texts = ["".join(rng.choice(" \n\x85aéb1's.,漢Σσİ-") for _ in range(rng.randrange(30))) for _ in range(500)]
     ids, counts = words.encode(texts)
     ends = np.cumsum(counts)
