@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealwright.llm import bytebpe, divergence, linechunks, linecrf, packing, phrases, simhash, splitbpe, tokenfiles, topk, urlmodel, wordtokens
+from sealwright.llm import bytebpe, divergence, linechunks, linecrf, packing, phrases, phrasetrie, simhash, splitbpe, tokenfiles, topk, urlmodel, wordtokens
 from sealwright.llm.staging import read_table, store
 from sealwright.session import shared_dir
 
@@ -112,3 +112,8 @@ def split_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases that occur most often beyond chance."""
+    return phrasetrie.collocations(read_table(spark, folder, "documents"), least=100, absorbed=100, top=2000)
