@@ -2,14 +2,15 @@
 
 Phrases are counted in burst tries: a shallow trie of word ids with hash tables below it, which burst into deeper
 nodes as they grow. A task whose trie is full spills its largest subtrees as sorted runs, and Spark merges the runs of
-all tasks by ranges of phrases. No phrase is more frequent than a part of it, so longer phrases are
-counted only where all their parts were found often enough.
+all tasks by ranges of phrases. No phrase is more frequent than a part of it. So words are counted first, then 32-bit
+codes of the pairs of frequent words; only phrases all of whose pairs have a frequent code reach the tries.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,33 @@ from pyspark.sql import functions as F
 from sealwright.llm.ragged import text_groups
 from sealwright.llm.staging import store
 
-BURST = 2048           # phrases in one hash table
-TRIE_LIMIT = 600_000   # phrases in one task's trie
-WORD_LIMIT = 600_000   # words that one task numbers before it starts anew
-BITS = 1 << 26         # bitmap of frequent phrases: 8 MB
-SLOT = 1 << 15         # bits in one row of Spark's bitmaps
+BURST = 2048            # phrases in one hash table
+TRIE_LIMIT = 400_000    # phrases in one task's trie
+WORD_LIMIT = 600_000    # words that one task numbers before it starts anew
+PAIR_LIMIT = 3_000_000  # pair codes that one task sums up
+BITS = 1 << 26          # bitmap of frequent words or pairs: 8 MB
+SLOT = 1 << 15          # bits in one row of Spark's bitmaps
 RUN_ROWS = 100_000
 COUNTS = "lang string, phrase string, n long"
-# Upper-case ASCII letters go to lower case before this; a piece ends at these characters.
-PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
+# After upper-case ASCII letters have become lower case: pieces end at these characters, words also at tabs.
+PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
+
+
+class WordIds(dict):
+    """Numbers for the words of one language in one task, from 2 on; 0 ends a piece, 1 is no word at all."""
+
+    def __init__(self):
+        super().__init__({b"\n": 0, b"": 1})
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+    def read(self, texts: list[bytes]) -> np.ndarray:
+        """The words of the texts, one after another, with a 0 between pieces."""
+        words = b"\n".join(texts).lower().translate(PIECE_ENDS).replace(b"\n", b" \n ").split(b" ")
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return numbers[numbers != 1]
 
 
 class PhraseTrie:
@@ -76,115 +95,152 @@ class PhraseTrie:
             self.size -= sizes[word]
 
 
-class PhraseCounter:
-    """One task's counts. ``marks`` is a bitmap of the phrases of ``known`` words that are frequent, None if all count."""
-
-    def __init__(self, lengths: tuple[int, ...], known: int, marks: np.ndarray | None):
-        self.lengths, self.known, self.marks = lengths, known, marks
-        self._forget()
-
-    def _forget(self) -> None:
-        self.trie, self.ids, self.names, self.totals = PhraseTrie(), defaultdict(dict), [None], Counter()
-
-    def _marked(self, lang: str, phrases: list[bytes]) -> np.ndarray:
-        """Whether each phrase may be frequent."""
-        start = lang.encode() + b"\n"
-        codes = np.fromiter((xxhash.xxh64_intdigest(start + p, 42) for p in phrases), np.uint64, len(phrases)) % np.uint64(BITS)
-        return (self.marks[codes >> np.uint64(3)] >> (codes & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-    def count(self, lang: str, texts: list[bytes]) -> None:
-        ids, flat = self.ids[lang], []
-        for text in texts:
-            for piece in text.lower().translate(PIECE_ENDS).split(b"\n"):
-                flat.extend(piece.split())
-                flat.append(b"\n")
-        new = set(flat).difference(ids)
-        ids.update(zip(new, range(len(self.names), len(self.names) + len(new))))
-        self.names.extend((lang, word) for word in new)
-        words = np.fromiter(map(ids.__getitem__, flat), np.int64, len(flat))
-        inside = words != ids.get(b"\n", 0)
-        if 0 in self.lengths:
-            self.totals[lang] += int(inside.sum())
-        for length in self.lengths:
-            if length:
-                starts = self._starts(lang, words, inside, length)
-                found = Counter(zip(*(words[starts + i].tolist() for i in range(length))))
-                for phrase, n in found.items():
-                    self.trie.add(phrase, n)
-
-    def _starts(self, lang: str, words: np.ndarray, inside: np.ndarray, length: int) -> np.ndarray:
-        """Where phrases of ``length`` words start that lie in one piece and have only frequent parts."""
-        part = self.known or 1
-        good = self._windows(inside, part)
-        if self.known:
-            at = np.flatnonzero(good)
-            codes, each = (words[at], None) if part == 1 else (words[at] << 32 | words[at + 1], None)
-            codes, each = np.unique(codes, return_inverse=True)
-            pairs = [codes] if part == 1 else [codes >> 32, codes & 0xFFFFFFFF]
-            names = [b" ".join(self.names[i][1] for i in phrase) for phrase in zip(*(p.tolist() for p in pairs))]
-            good[at] = self._marked(lang, names)[each]
-        return np.flatnonzero(self._windows(good, length - part + 1))
-
-    @staticmethod
-    def _windows(flags: np.ndarray, width: int) -> np.ndarray:
-        """Whether ``width`` flags in a row are set from each place on."""
-        out = flags.copy()
-        for i in range(1, width):
-            out[-i:] = False
-            out[:-i] &= flags[i:]
-        return out
-
-    def runs(self, everything: bool = False) -> Iterator[pa.RecordBatch]:
-        """Sorted rows of what has to leave memory."""
-        full = everything or len(self.names) > WORD_LIMIT
-        if not full and self.trie.size <= TRIE_LIMIT:
+class TaskCounter:
+    """What one task counts, language by language; ``take`` gives the rows that leave memory."""
+
+    def __init__(self, marks: bytes | None = None):
+        self.marks = None if marks is None else np.frombuffer(marks, np.uint8)
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids, self.codes = defaultdict(WordIds), defaultdict(lambda: np.zeros(2, np.uint64))
+
+    def full(self) -> bool:
+        return sum(map(len, self.ids.values())) > WORD_LIMIT
+
+    def marked(self, codes: np.ndarray) -> np.ndarray:
+        bits = codes % np.uint64(BITS)
+        return (self.marks[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+    def word_codes(self, lang: str) -> np.ndarray:
+        """A 64-bit code of each word by its number."""
+        known, words = self.codes[lang], self.ids[lang]
+        if len(words) > len(known):
+            start = lang.encode() + b"\n"
+            new = [xxhash.xxh64_intdigest(start + w, 42) for w in islice(words, len(known), None)]
+            known = self.codes[lang] = np.concatenate((known, np.array(new, np.uint64)))
+        return known
+
+    def pair_codes(self, lang: str, words: np.ndarray) -> np.ndarray:
+        """A 32-bit code of each word and the next one."""
+        codes = self.word_codes(lang)[words]
+        return (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) >> np.uint64(32)
+
+
+class WordCounter(TaskCounter):
+    """Occurrences of each word, and of all words as the phrase ''."""
+
+    def forget(self) -> None:
+        super().forget()
+        self.counts = defaultdict(lambda: np.zeros(0, np.int64))
+
+    def add(self, lang: str, texts: list[bytes]) -> None:
+        found = np.bincount(self.ids[lang].read(texts), minlength=len(self.ids[lang]))
+        found[:len(self.counts[lang])] += self.counts[lang]
+        self.counts[lang] = found
+
+    def take(self, everything: bool) -> Iterator[pa.RecordBatch]:
+        if not everything and not self.full():
             return
-        rows = [(*self._text(phrase), n) for phrase, n in self.trie.spill(0 if full else TRIE_LIMIT // 2)]
-        rows += [(lang, b"", n) for lang, n in self.totals.items()]
-        self.totals.clear()
-        if full:
-            self._forget()
-        rows.sort()
-        for i in range(0, len(rows), RUN_ROWS):
-            langs, phrases, counts = zip(*rows[i:i + RUN_ROWS])
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                              pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
-
-    def _text(self, phrase: tuple[int, ...]) -> tuple[str, bytes]:
-        names = [self.names[i] for i in phrase]
-        return names[0][0], b" ".join(word for _, word in names)
-
-
-def count_phrases(docs: DataFrame, lengths: tuple[int, ...], least: int, frequent: DataFrame | None = None, known: int = 0) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of the phrases of the given ``lengths`` that occur ``least`` times or more.
-
-    ``docs`` has ``lang`` and ``text`` without nulls. A length of 0 gives the number of all words, as the phrase ''.
-    ``frequent`` holds all frequent phrases of ``known`` words (1 or 2); phrases with another part are not counted.
-    """
-    bits = docs.sparkSession.sparkContext.broadcast(None if frequent is None else _bitmap(frequent))
+        for lang, counts in self.counts.items():
+            words = pa.array(list(self.ids[lang])[1:], pa.binary()).cast(pa.string())  # the second stands for no word
+            counts[1] = counts[2:].sum()
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(words)), words, pa.array(counts[1:])], ["lang", "phrase", "n"])
+        self.forget()
+
+
+class PairCounter(TaskCounter):
+    """Sums by pair code, of pairs whose words are both marked."""
+
+    sums: tuple = ()
+
+    def add(self, lang: str, texts: list[bytes]) -> None:
+        words = self.ids[lang].read(texts)
+        good = self.marked(self.word_codes(lang))[words] & (words > 0)
+        self.sums += (np.unique(self.pair_codes(lang, words)[good[1:] & good[:-1]], return_counts=True),)
+
+    def take(self, everything: bool) -> Iterator[pa.RecordBatch]:
+        if self.full():
+            self.forget()
+        if self.sums and (everything or sum(len(codes) for codes, _ in self.sums) > PAIR_LIMIT):
+            codes, each = np.unique(np.concatenate([c for c, _ in self.sums]), return_inverse=True)
+            counts = np.bincount(each, np.concatenate([n for _, n in self.sums])).astype(np.int64)
+            self.sums = ((codes, counts),)
+            if everything or len(codes) > PAIR_LIMIT // 2:
+                self.sums = ()
+                yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.uint32).view(np.int32)), pa.array(counts)], ["code", "n"])
+
+
+class PhraseCounter(TaskCounter):
+    """Phrases of two words and more, all of whose pairs are marked."""
+
+    longest = 5
+
+    def forget(self) -> None:
+        super().forget()
+        self.tries = defaultdict(PhraseTrie)
+
+    def add(self, lang: str, texts: list[bytes]) -> None:
+        words = self.ids[lang].read(texts)
+        good = self.marked(self.pair_codes(lang, words)) & (words[1:] > 0) & (words[:-1] > 0)
+        starts = np.flatnonzero(good)
+        for length in range(2, self.longest + 1):
+            found = Counter(zip(*(words[starts + i].tolist() for i in range(length))))
+            for phrase, n in found.items():
+                self.tries[lang].add(phrase, n)
+            starts = starts[starts + length - 1 < len(good)]
+            starts = starts[good[starts + length - 1]]
+
+    def take(self, everything: bool) -> Iterator[pa.RecordBatch]:
+        everything = everything or self.full()
+        if not everything and sum(t.size for t in self.tries.values()) <= TRIE_LIMIT:
+            return
+        for lang, trie in self.tries.items():
+            names = list(self.ids[lang])
+            run = sorted((b" ".join([names[i] for i in phrase]), n) for phrase, n in trie.spill(0 if everything else trie.size // 2))
+            for i in range(0, len(run), RUN_ROWS):
+                phrases, counts = zip(*run[i:i + RUN_ROWS])
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                                  pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+        if everything:
+            self.forget()
+
+
+def _count(docs: DataFrame, kind: type[TaskCounter], schema: str, marks: bytes | None = None) -> DataFrame:
+    """The rows that ``kind`` gives, task by task. ``docs`` has ``lang`` and ``text`` without nulls."""
+    marks = docs.sparkSession.sparkContext.broadcast(marks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = None if bits.value is None else np.frombuffer(bits.value, np.uint8)
-        counter = PhraseCounter(lengths, known, marks)
+        counter = kind(marks.value)
         for batch in batches:
             texts = defaultdict(list)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 texts[lang].append(text)
             for lang, own in texts.items():
                 for part in text_groups(own):
-                    counter.count(lang, own[part])
-                    yield from counter.runs()
-        yield from counter.runs(everything=True)
+                    counter.add(lang, own[part])
+                    yield from counter.take(everything=False)
+        yield from counter.take(everything=True)
+
+    return docs.select("lang", F.col("text").cast("binary")).mapInArrow(run, schema)
+
 
-    runs = store(docs.select("lang", F.col("text").cast("binary")).mapInArrow(run, COUNTS))
-    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return store(merged.where((F.col("n") >= least) | (F.col("phrase") == "")))
+def count_phrases(docs: DataFrame, least: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of all phrases of one to five words that occur ``least`` times or more in ``docs``
+    (``lang`` and ``text`` without nulls). The phrase '' has the number of all words."""
+    words = store(_count(docs, WordCounter, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                  .where((F.col("n") >= least) | (F.col("phrase") == "")))
+    pairs = _count(docs, PairCounter, "code int, n long", _bitmap(words.select(F.xxhash64(F.concat_ws("\n", "lang", "phrase")))))
+    frequent = pairs.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    runs = store(_count(docs, PhraseCounter, COUNTS, _bitmap(frequent.select(F.pmod(F.col("code").cast("long"), F.lit(1 << 32))))))
+    phrases = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return words.union(store(phrases.where(F.col("n") >= least)))
 
 
-def _bitmap(frequent: DataFrame) -> bytes:
-    """A bitmap of fixed size with a bit for each phrase."""
-    code = F.pmod(F.xxhash64(F.concat_ws("\n", "lang", "phrase")), F.lit(BITS)) + 1
-    slots = frequent.select(code.alias("code")).groupBy(F.bitmap_bucket_number("code").alias("slot")).agg(
+def _bitmap(codes: DataFrame) -> bytes:
+    """A bitmap of fixed size with a bit for each code, in the only column of ``codes``."""
+    code = F.pmod(F.col(codes.columns[0]), F.lit(BITS)) + 1
+    slots = codes.select(code.alias("code")).groupBy(F.bitmap_bucket_number("code").alias("slot")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("code")).alias("bits"))
     marks = bytearray(BITS // 8)
     for row in slots.toLocalIterator():  # BITS / SLOT rows at most
@@ -205,12 +261,8 @@ def collocations(docs: DataFrame, least: int, absorbed: int, top: int, lang: str
     text as empty; repeated rows count each time; an empty table gives no rows; other columns are not read.
     """
     docs = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    words = count_phrases(docs, (0, 1), least)
-    pairs = count_phrases(docs, (2,), least, words, known=1)
-    longer = count_phrases(docs, (3, 4, 5), least, pairs, known=2)
-    counts = words.union(pairs).union(longer)
-    found = pairs.union(longer)
-    return _ranked(_scored(_without_absorbed(found, absorbed), counts), top)
+    counts = count_phrases(docs, least)
+    return _ranked(_scored(_without_absorbed(counts.where("instr(phrase, ' ') > 0"), absorbed), counts), top)
 
 
 def _without_absorbed(found: DataFrame, percent: int) -> DataFrame:
