@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from .operators import envelope, keys, metadata, selection
 from .plans import load as load_plans
-from .plans import reports, rotation, sinks
+from .plans import cutover, preflight, reports, rotation, sinks
 from .session import mark_size, new_run_id, shared_dir
 from .sources import events as event_sources
 from .sources import keyring as keyring_sources
 from .sources import manifests as manifest_sources
-from .sources import store
+from .sources import documents, store
 from .streaming import continuous_load as continuous
 from .streaming import events as event_streams
 
@@ -126,6 +126,16 @@ def read_keyring(spark: SparkSession, warehouse: str) -> DataFrame:
     return ring
 
 
+def recover_missing_keys(spark: SparkSession, warehouse: str) -> DataFrame:
+    listing = store.latest_objects(raw_store(spark, warehouse), ["bucket", "key", "size", "user_metadata"])
+    return preflight.recover_missing_keys(listing, keyring_documents(spark, warehouse), KEYRING)
+
+
+def preflight_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the manifest and keyring files in ``folder`` a run can start from."""
+    return preflight.preflight(documents.read_folder(spark, folder))
+
+
 def keyring_diff(spark: SparkSession, warehouse: str) -> DataFrame:
     return keyring_sources.keyring_diff(keyring_documents(spark, warehouse), PREVIOUS_KEYRING, KEYRING)
 
@@ -252,6 +262,20 @@ def rule_processed_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.rule_processed_counts(matched, rules)
 
 
+def cut_over_rotation(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The store after its up-to-date rotated copies have taken their sources' place. The plan, with the reason why a copy
+    was not promoted, is logged by status and stays next to the new state."""
+    dest = scratch(spark, "cut_over")
+    sinks.check_destination(dest, [table(warehouse, "store_objects")])
+    plan = cutover.cut_over(spark, raw_store(spark, warehouse), keyring(spark, warehouse), dest)
+    plan.write.parquet(f"{dest}/_reports/plan")
+    LOG.info("cut-over: %s", {r["status"]: r["count"] for r in plan.groupBy("status").count().collect()})
+    after = metadata.extract_key_refs(sinks.read_destination(spark, dest))
+    named = F.col("ref_status") == "ok"
+    return after.select("bucket", "key", "size", F.when(named, F.col("label")).alias("label"),
+                        F.when(named, F.col("version")).alias("version"), "origin")
+
+
 # Audits --------------------------------------------------------------------------------------
 
 def key_usage_audit(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -407,6 +431,11 @@ def _event_stream_source(warehouse: str) -> str:
     return table(warehouse, "object_events") + "*"
 
 
+def event_stream(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The store's notifications as a stream."""
+    return event_streams.read_notifications(spark, _event_stream_source(warehouse), _events(spark, warehouse).schema)
+
+
 def dedupe_events(spark: SparkSession, warehouse: str) -> DataFrame:
     out = scratch(spark, "dedupe_events")
     return event_streams.run_dedupe(spark, _event_stream_source(warehouse), _events(spark, warehouse).schema,
@@ -440,10 +469,8 @@ def continuous_load(spark: SparkSession, warehouse: str) -> DataFrame:
     rules = load_rules(spark, warehouse, strict=True)
     raw = raw_store(spark, warehouse)
     dest = scratch(spark, "continuous_load")
-    events = _events(spark, warehouse)
-    stream = spark.readStream.schema(events.schema).parquet(_event_stream_source(warehouse))
-    continuous.run_continuous_load(spark, stream, raw, rules, kr, dest, f"{dest}_checkpoint", f"{dest}_unlisted")
-    created = continuous.created_keys_stream(events)
+    continuous.run_continuous_load(spark, event_stream(spark, warehouse), raw, rules, kr, dest, f"{dest}_checkpoint", f"{dest}_unlisted")
+    created = continuous.created_keys_stream(_events(spark, warehouse))
     plan = load_plans.plan_load(store.latest_objects(raw).join(created, ["bucket", "key"], "left_semi"), rules, kr)
     return continuous.continuous_load_report(spark, dest, plan, kr)
 

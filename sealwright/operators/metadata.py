@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import keyrefs
 
 OCTET_STREAM = "application/octet-stream"
+# What tells the version of an object that a sealed copy was made of: the object's column, and the copy's.
+SOURCE_MARKS = {"version_id": "source_version_id", "last_modified": "source_modified"}
 
 
 def extract_key_refs(df: DataFrame, metadata: str = "user_metadata") -> DataFrame:
@@ -19,6 +21,12 @@ def extract_key_refs(df: DataFrame, metadata: str = "user_metadata") -> DataFram
     }).drop("_ref")
 
 
+def source_marks(objects: DataFrame) -> list[Column]:
+    """Columns of a copy that name its source's version; null where ``objects`` doesn't know it."""
+    kinds = {"version_id": "string", "last_modified": "timestamp"}
+    return [(F.col(c) if c in objects.columns else F.lit(None)).cast(kinds[c]).alias(mark) for c, mark in SOURCE_MARKS.items()]
+
+
 def stamp_metadata(df: DataFrame, label: str = "label", version: str = "version") -> DataFrame:
     """Output metadata of a re-sealed object: fixed content type, carried MD5 and SSE key id, and
     user metadata reduced to unrelated entries plus the canonical key reference. Every ``x-amz-``

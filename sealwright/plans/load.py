@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from ..functions import crypto
 from ..operators.envelope import CHECKSUM_MISMATCH, UNKNOWN_TARGET_KEY
 from ..operators.keys import resolve_keys
-from ..operators.metadata import stamp_metadata
+from ..operators.metadata import source_marks, stamp_metadata
 from ..operators.selection import LOAD_OUTPUT_PREFIX, match_rules, rule_scopes
 from ..session import broadcast_projection
 from . import sinks
-from .rotation import final_report, verify_outputs
+from .rotation import final_report, refuse_known_problems, verify_outputs
 
 
 def selected_for_load(objects: DataFrame, rules: DataFrame, dest_prefix: str = LOAD_OUTPUT_PREFIX) -> DataFrame:
@@ -64,13 +64,13 @@ def load_objects(objects: DataFrame, rules: DataFrame, keyring: DataFrame,
         "bucket", F.col("target_key").alias("key"), F.col("key").alias("source_key"), "rule_id",
         "label", "version", "status", "size",
         F.when(F.col("status") == "ok", F.length("content")).cast("bigint").alias("sealed_size"),
-        "content_type", "content_md5", "sse_key_id", "user_metadata", "content", "wrapped_key")
+        "content_type", "content_md5", "sse_key_id", "user_metadata", *source_marks(objects), "content", "wrapped_key")
 
 
 def pending_objects(spark: SparkSession, objects: DataFrame, rules: DataFrame, dest: str, dest_prefix: str) -> DataFrame:
-    """The selected objects that ``dest`` does not hold yet under the key of their rule."""
+    """The selected objects of which ``dest`` holds no copy yet that was made of this version under the rule's key."""
     selected = selected_for_load(objects, rules, dest_prefix)
-    return sinks.skip_committed(spark, selected, dest, same=("label", "version", "size", "content_md5")).select(objects.columns)
+    return sinks.pending(spark, selected, dest, same=("label", "version", "size", "content_md5")).select(objects.columns)
 
 
 def run_load_by_rule(spark: SparkSession, objects: DataFrame, rules: DataFrame, keyring: DataFrame, dest: str,
@@ -84,7 +84,10 @@ def run_load_by_rule(spark: SparkSession, objects: DataFrame, rules: DataFrame,
 
 def run_load(spark: SparkSession, objects: DataFrame, rules: DataFrame, keyring: DataFrame, dest: str,
              dest_prefix: str = LOAD_OUTPUT_PREFIX, on_error: str = "fail", run_id: str | None = None) -> sinks.Run:
-    """Load and commit to ``dest``, skipping objects that an earlier run committed under the same key."""
+    """Load and commit to ``dest``. Objects with a current copy there are skipped; copies of changed ones are replaced. In
+    fail mode, what the dry run shows refuses the run before any body is sealed."""
+    if on_error == "fail":
+        refuse_known_problems(plan_load(objects, rules, keyring, dest_prefix))
     rows = load_objects(pending_objects(spark, objects, rules, dest, dest_prefix), rules, keyring, dest_prefix)
     return sinks.commit_run(spark, rows, dest, on_error, run_id)
 

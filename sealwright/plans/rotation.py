@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ..functions import crypto
 from ..functions.keyrefs import BAD_KEY_REF, MATDESC, NO_KEY_REF, canonical_matdesc
-from ..operators.envelope import (CHECKSUM_MISMATCH, DECRYPT_FAILED, UNKNOWN_SOURCE_KEY,
+from ..operators.envelope import (CHECKSUM_MISMATCH, DECRYPT_FAILED, UNKNOWN_SOURCE_KEY, ObjectsRejected,
                                   UNKNOWN_TARGET_KEY, checksum_ok, rewrap_objects)
 from ..operators.keys import resolve_keys
-from ..operators.metadata import extract_key_refs, stamp_metadata
+from ..operators.metadata import extract_key_refs, source_marks, stamp_metadata
 from ..operators.selection import ROTATION_OUTPUT_PREFIX, derive_targets, match_rules, rule_scopes
 from ..session import broadcast_projection, inherit_size
 from . import sinks
@@ -26,11 +26,13 @@ REPORT_COLUMNS = ["bucket", "source_key", "key", "rule_id", "source_label", "sou
                   "status", "size", "sealed_size", "plaintext_md5"]
 
 
-def _pairs(keyring: DataFrame) -> DataFrame:
+def key_pairs(keyring: DataFrame) -> DataFrame:
+    """The (label, version) pairs of a keyring, without key bytes."""
     return inherit_size(keyring.select("label", "version").distinct(), keyring)
 
 
-def _has_pair(df: DataFrame, pairs: DataFrame, label: str, version: str, out: str) -> DataFrame:
+def has_pair(df: DataFrame, pairs: DataFrame, label: str, version: str, out: str) -> DataFrame:
+    """Add ``out``: whether ``pairs`` has the row's pair."""
     p = broadcast_projection(pairs, pairs.select(F.col("label").alias("_pl"), F.col("version").alias("_pv"),
                                                  F.lit(True).alias(out)))
     cond = (F.col(label) == F.col("_pl")) & (F.col(version) == F.col("_pv"))
@@ -58,9 +60,9 @@ def plan_rotation(objects: DataFrame, rules: DataFrame, keyring: DataFrame,
     """Dry run: one row per selected object with its rule, current and target key reference,
     target key and status, and the columns of the object named in ``carry``. Reads no body and touches no key bytes (only the keyring's pairs)."""
     sel = selected_objects(objects, rules, dest_prefix)
-    pairs = _pairs(keyring)
-    sel = _has_pair(sel, pairs, "source_label", "source_version", "_src_found")
-    sel = _has_pair(sel, pairs, "label", "version", "_tgt_found")
+    pairs = key_pairs(keyring)
+    sel = has_pair(sel, pairs, "source_label", "source_version", "_src_found")
+    sel = has_pair(sel, pairs, "label", "version", "_tgt_found")
     return sel.select("bucket", F.col("key").alias("source_key"), "rule_id", "source_label", "source_version",
                       "label", "version", F.col("target_key").alias("key"),
                       _plan_status("_src_found", "_tgt_found").alias("status"), "size", "matched_rules", *carry)
@@ -98,21 +100,31 @@ def rotate_objects(sealed: DataFrame, rules: DataFrame, keyring: DataFrame,
         "bucket", F.col("target_key").alias("key"), F.col("key").alias("source_key"), "rule_id",
         "source_label", "source_version", "label", "version", "status", "size",
         F.when(F.col("status") == "ok", F.length("content")).cast("bigint").alias("sealed_size"),
-        "content_type", "content_md5", "sse_key_id", "user_metadata", "content", "wrapped_key")
+        "content_type", "content_md5", "sse_key_id", "user_metadata", *source_marks(sealed), "content", "wrapped_key")
 
 
 def pending_objects(spark: SparkSession, sealed: DataFrame, rules: DataFrame, dest: str, dest_prefix: str) -> DataFrame:
-    """The selected objects that ``dest`` does not hold yet under the target key of their rule."""
+    """The selected objects of which ``dest`` holds no copy yet that was made of this version under the rule's target key."""
     selected = selected_objects(sealed, rules, dest_prefix)
-    return sinks.skip_committed(spark, selected, dest, same=("label", "version", "size", "content_md5")).select(sealed.columns)
+    return sinks.pending(spark, selected, dest, same=("label", "version", "size", "content_md5")).select(sealed.columns)
+
+
+def refuse_known_problems(plan: DataFrame) -> None:
+    """Raise if the dry run shows an object that cannot be processed, before any body is read."""
+    known = plan.where(F.col("status") != "ok").groupBy("status").count().orderBy("status").collect()
+    if known:
+        raise ObjectsRejected("some objects are not ok: " + ", ".join(f"{r['status']}={r['count']}" for r in known))
 
 
 def run_rotation(spark: SparkSession, sealed: DataFrame, rules: DataFrame, keyring: DataFrame, dest: str,
                  dest_prefix: str = ROTATION_OUTPUT_PREFIX, on_error: str = "fail",
                  run_id: str | None = None) -> sinks.Run:
-    """Rotate and commit to ``dest``; objects whose target is already committed under the same key are
-    skipped, so a rerun after a stop completes the destination without writing anything twice, and a
-    rerun with other rules or a changed source replaces what differs."""
+    """Rotate and commit to ``dest``. Objects with a current copy there are skipped, so a rerun after a stop completes
+    the destination without writing anything twice. After rules or sources have changed, a rerun replaces the copies
+    that differ; those of objects no longer selected, or not ok, stay. In fail mode, what the dry run shows refuses
+    the run before any body is sealed."""
+    if on_error == "fail":
+        refuse_known_problems(plan_rotation(sealed, rules, keyring, dest_prefix))
     rows = rotate_objects(pending_objects(spark, sealed, rules, dest, dest_prefix), rules, keyring, dest_prefix)
     return sinks.commit_run(spark, rows, dest, on_error, run_id)
 
@@ -121,7 +133,7 @@ def verify_outputs(committed: DataFrame, keyring: DataFrame) -> DataFrame:
     """Open committed outputs with their target KEK: sealed_size and plaintext_md5 per object."""
     opened = resolve_keys(committed, keyring, "label", "version", "_kek")
     plain = crypto.open_envelope(F.col("content"), F.col("wrapped_key"), F.col("_kek"), F.col("label"), F.col("version"))
-    return opened.select("bucket", "key", "source_key", "label", "version", "size",
+    return opened.select("bucket", "key", "source_key", "rule_id", "label", "version", "size",
                          F.length("content").cast("bigint").alias("sealed_size"),
                          F.lower(F.md5(plain)).alias("plaintext_md5"))
 
@@ -164,6 +176,23 @@ def rotation_report(spark: SparkSession, run: sinks.Run, plan: DataFrame, keyrin
                         REPORT_COLUMNS)
 
 
+def copy_changes(before: DataFrame | None, after: DataFrame, report: DataFrame) -> DataFrame:
+    """What a rerun did to each copy that a destination now holds.
+
+    ``before`` and ``after`` are :func:`verify_outputs` of the destination around the rerun (``before`` None for an empty
+    one), ``report`` the rerun's. ``change`` is ``added`` (no copy before), ``kept`` (the rerun did not select the
+    object, or it was not ok), ``replaced`` (another key or plaintext) or ``same``.
+    """
+    if before is None:
+        before = after.where(F.lit(False))
+    old = before.select("bucket", "key", F.struct("label", "version", "plaintext_md5").alias("_old"))
+    ok = report.where(F.col("status") == "ok").select("bucket", "key", F.lit(True).alias("_ok"))
+    joined = after.join(old, ["bucket", "key"], "left").join(ok, ["bucket", "key"], "left")
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_ok").isNull(), "kept")
+              .when(F.col("_old").eqNullSafe(F.struct("label", "version", "plaintext_md5")), "same").otherwise("replaced"))
+    return joined.select(*after.columns, change.alias("change"))
+
+
 def summarize_run(report: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule, every rule included: objects won, ok, failed, bytes and ok bytes (zeros, not nulls)."""
     is_ok = F.col("status") == "ok"
@@ -213,9 +242,9 @@ def rewrap_selected(sealed: DataFrame, rules: DataFrame, keyring: DataFrame,
     rotation. The plaintext is never formed. It does not retire an exposed data key. Objects whose
     wrapped key does not open are left out, so no output lacks a key."""
     sel = selected_objects(sealed, rules, dest_prefix)
-    pairs = _pairs(keyring)
-    sel = _has_pair(sel, pairs, "source_label", "source_version", "_src_found")
-    sel = _has_pair(sel, pairs, "label", "version", "_tgt_found")
+    pairs = key_pairs(keyring)
+    sel = has_pair(sel, pairs, "source_label", "source_version", "_src_found")
+    sel = has_pair(sel, pairs, "label", "version", "_tgt_found")
     ready = sel.where(_plan_status("_src_found", "_tgt_found") == "ok")
     rewrapped = stamp_metadata(rewrap_objects(ready, keyring)).where(F.col("wrapped_key").isNotNull())
     return rewrapped.select("bucket", F.col("target_key").alias("key"), F.col("key").alias("source_key"), "rule_id",

@@ -1,32 +1,33 @@
-"""Committing sealed objects to a destination table partitioned by bucket.
+"""Committing sealed objects to a destination, as a whole or not at all.
 
 A run computes every selected row once - sealing draws fresh keys, so it must never be computed
-twice - and writes it in one job to ``<dest>/_runs/run=<run_id>``, partitioned by outcome and bucket.
-Rejected rows carry a status and no body. Unless fail mode refuses the run, the sealed files are
-then moved into ``<dest>/bucket=<b>/``: a rename per file, no data copied. Files only appear in the
-destination after Spark's commit protocol finished them, so a stopped run leaves whole files or
-none; a rerun skips objects whose target already exists as wanted, so nothing is written twice, and
-writes those anew whose target key, size or checksum has changed.
-Names starting with '_' are hidden from Parquet readers, so the run folders never show as rows.
+twice - and writes it in one job to ``<dest>/_runs/run=<run_id>``, partitioned by outcome and bucket:
+``sealed`` bodies, ``removed`` copies (rows without a body) and ``rejected`` rows with their status.
+
+What a destination holds is what its newest commit record says: a small file under ``<dest>/_commits``
+that names the folders of all runs that count. A run shows up at once when its record is written; a run that stopped before
+has no effect, and no data file is ever moved or changed. Where several runs wrote an object, the run that began
+last counts. Each copy names the version of the source it was made of, so a rerun writes only what is new or
+has changed.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import json
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.envelope import ObjectsRejected
-from ..operators.marks import split_by_keys
-from ..session import new_run_id
+from ..operators.marks import equal, first_of_each, locate, rows_in
+from ..operators.metadata import SOURCE_MARKS
+from ..session import new_run_id, stored
 
-SEALED, REJECTED = "sealed", "rejected"
+SEALED, REMOVED, REJECTED = "sealed", "removed", "rejected"
 
 
 @dataclass(frozen=True)
@@ -61,105 +62,109 @@ def check_destination(dest: str, sources: list[str]) -> None:
             raise ValueError(f"destination {dest!r} overlaps the input {src!r}")
 
 
-def _text_buckets(spark: SparkSession, path: str, base: str) -> DataFrame:
-    """Read a table partitioned by bucket whose bucket names stay text, digits or not."""
+def _read_parts(spark: SparkSession, paths: list[str], base: str) -> DataFrame:
+    """Read a partitioned table whose partition values stay text, digits or not."""
     reader = spark.read.option("basePath", base)
-    found = reader.parquet(path).schema
-    fields = [StructField(f.name, StringType()) if f.name == "bucket" else f for f in found.fields]
-    return reader.schema(StructType(fields)).parquet(path)
+    found = reader.parquet(*paths).schema
+    fields = [StructField(f.name, StringType()) if f.name in ("run", "outcome", "bucket") else f for f in found.fields]
+    return reader.schema(StructType(fields)).parquet(*paths)
+
+
+def _records(spark: SparkSession, dest: str) -> list[int]:
+    """Numbers of the commit records of a destination, newest first."""
+    fs, folder = _fs(spark, f"{dest}/_commits")
+    if not fs.exists(folder):
+        return []
+    return sorted((int(s.getPath().getName().removesuffix(".json")) for s in fs.listStatus(folder)
+                   if s.getPath().getName().endswith(".json")), reverse=True)
+
+
+def _folders(spark: SparkSession, dest: str, records: list[int]) -> list[str]:
+    """The folders that count by the newest complete record; a record cut off while it was written is none."""
+    for number in records:
+        fs, path = _fs(spark, f"{dest}/_commits/{number:010}.json")
+        stream = fs.open(path)
+        try:
+            text = bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+        try:
+            return json.loads(text)["folders"]
+        except ValueError:
+            continue
+    return []
 
 
-def read_destination(spark: SparkSession, dest: str) -> DataFrame | None:
-    """The committed sealed objects of a destination, or None when nothing was committed yet.
+def record_commit(spark: SparkSession, run: Run, replace: bool = False) -> None:
+    """Make what ``run`` wrote count, in one step; with ``replace``, nothing else counts any longer.
 
-    Where several runs wrote an object, the last run's counts: run ids sort by the time they began.
-    """
-    fs, p = _fs(spark, dest)
-    if not fs.exists(p):
-        return None
-    has_data = any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
-    if not has_data:
-        return None
-    committed = _text_buckets(spark, dest, dest)
-    if committed.select("run_id").distinct().limit(2).count() < 2:
-        return committed
-    again = (committed.groupBy(F.col("bucket").alias("_b"), F.col("key").alias("_k"))
-             .agg(F.min("run_id").alias("_first"), F.max("run_id").alias("_last")).where("_first < _last"))
-    several, single = split_by_keys(committed, again, {"bucket": "_b", "key": "_k"})
-    joined = several.join(again, (F.col("bucket") == F.col("_b")) & (F.col("key") == F.col("_k")), "left")
-    last = joined.where(F.col("_last").isNull() | (F.col("run_id") == F.col("_last")))
-    return single.union(last.select(committed.columns))
-
-
-def skip_committed(spark: SparkSession, rows: DataFrame, dest: str, key: str = "target_key",
-                   same: tuple[str, ...] = ()) -> DataFrame:
-    """Rows whose target (bucket, key) is not yet committed in ``dest`` with equal values in ``same``.
-
-    Two bitmaps decide for nearly every row: what no committed key can equal is pending, and what no
-    pending key can equal is committed. Only rows between the two are joined, so bodies are not shuffled
-    early or late in a restart.
+    The record's file is created only if no other job took its number; else the new state is read and the run is added to
+    that. A run without sealed or removed rows changes nothing, unless it replaces everything.
     """
-    done = read_destination(spark, dest)
-    if done is None:
-        return rows
-    columns = {"bucket": "bucket", "key": key, **{c: c for c in same}}
-    done_keys = done.select(*(F.col(c).alias(f"_done_{c}") for c in columns)).distinct()
-    todo = rows.select(*(F.col(own).alias(f"_todo_{own}") for own in columns.values())).join(
-        done_keys, _equal({f"_todo_{own}": f"_done_{c}" for c, own in columns.items()}), "left_anti").distinct()
-    perhaps_done, pending = split_by_keys(rows, done_keys, {own: f"_done_{c}" for c, own in columns.items()})
-    match = {own: f"_todo_{own}" for own in columns.values()}
-    perhaps_both, _ = split_by_keys(perhaps_done, todo, match)
-    return pending.union(perhaps_both.join(todo, _equal(match), "left_semi"))
-
-
-def _equal(columns: dict[str, str]) -> Column:
-    return reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in columns.items()))
-
+    new = [f"run={run.run_id}/outcome={o}" for o in (SEALED, REMOVED) if path_exists(spark, f"{run.folder}/outcome={o}")]
+    while new or replace:
+        records = _records(spark, run.dest)
+        folders = ([] if replace else _folders(spark, run.dest, records)) + new
+        fs, path = _fs(spark, f"{run.dest}/_commits/{max(records, default=0) + 1:010}.json")
+        try:
+            stream = fs.create(path, False)
+        except Py4JJavaError as taken:
+            if "FileAlreadyExists" not in str(taken.java_exception.getClass().getName()):
+                raise
+            continue
+        stream.write(bytearray(json.dumps({"folders": folders}).encode()))
+        stream.close()
+        return
 
-PUBLISH_THREADS = 32
 
+def read_destination(spark: SparkSession, dest: str) -> DataFrame | None:
+    """The sealed objects that a destination holds, or None when nothing was committed yet."""
+    dest = dest.rstrip("/")
+    folders = _folders(spark, dest, _records(spark, dest))
+    if not folders:
+        return None
+    base = f"{dest}/_runs"
+    rows = _read_parts(spark, [f"{base}/{f}" for f in folders], base)
+    columns = [c for c in rows.columns if c not in ("run", "outcome")]
+    if len(folders) == 1:
+        return rows.where(F.col("outcome") == SEALED).select(columns)
+    # Run ids sort by the time they were made; with each digit's complement, the newest comes first.
+    newest = F.translate("run_id", "0123456789abcdef", "fedcba9876543210")
+    return first_of_each(locate(rows), ["bucket", "key"], newest).where(F.col("outcome") == SEALED).select(columns)
 
-def _publish(spark: SparkSession, run: Run) -> int:
-    """Move the run's sealed files into the destination's bucket folders (renames in parallel;
-    file names carry the run id, so nothing already published is replaced)."""
-    fs, sealed = _fs(spark, f"{run.folder}/outcome={SEALED}")
-    if not fs.exists(sealed):
-        return 0
-    path_cls = spark._jvm.org.apache.hadoop.fs.Path
-    moves = []
-    for part in fs.listStatus(sealed):
-        if not part.isDirectory():
-            continue
-        target_dir = f"{run.dest}/{part.getPath().getName()}"
-        fs.mkdirs(path_cls(target_dir))
-        for f in fs.listStatus(part.getPath()):
-            name = f.getPath().getName()
-            if not name.startswith(("_", ".")):
-                moves.append((str(f.getPath().toString()), f"{target_dir}/{run.run_id}-{name}"))
 
-    def move(pair):
-        src, dst = pair
-        if not fs.rename(path_cls(src), path_cls(dst)):
-            raise OSError(f"could not move {src} to {dst}")
+def pending(spark: SparkSession, rows: DataFrame, dest: str, key: str = "target_key", same: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose target ``dest`` does not hold yet, or holds with other values in ``same`` or of another source version.
 
-    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        list(pool.map(move, moves))
-    return len(moves)
+    The narrow columns decide; bodies are read once, afterwards, for the pending rows alone.
+    """
+    done = read_destination(spark, dest)
+    if done is None:
+        return rows
+    columns = {"bucket": "bucket", key: "key", **{c: c for c in same}}
+    columns |= {own: mark for own, mark in SOURCE_MARKS.items() if own in rows.columns and mark in done.columns}
+    wanted = stored(rows.select(*(F.col(own).alias(f"_todo_{own}") for own in columns)).distinct())
+    held = stored(done.select(*(F.col(c).alias(f"_done_{own}") for own, c in columns.items())).distinct())
+    match = equal({f"_todo_{own}": f"_done_{own}" for own in columns})
+    todo, others = stored(wanted.join(held, match, "left_anti")), stored(wanted.join(held, match, "left_semi"))
+    return rows_in(rows, todo, others, {own: f"_todo_{own}" for own in columns})
 
 
 def commit_run(spark: SparkSession, rows: DataFrame, dest: str, on_error: str = "fail",
-               run_id: str | None = None) -> Run:
-    """Write one run's rows (status, sealed body or none) and publish the sealed ones.
+               run_id: str | None = None, replace: bool = False) -> Run:
+    """Write one run's rows (status, sealed body or none) and make the sealed ones count.
 
-    In ``fail`` mode nothing reaches the destination when any row is not ok; the run folder then
-    holds the report of what was refused and :class:`ObjectsRejected` is raised.
+    A row of status ``removed`` takes the copy at its key back; with ``replace``, the run's rows take the place of
+    everything that the destination held. In ``fail`` mode nothing reaches the destination
+    when any row is not ok; the run folder then holds the report of what was refused and
+    :class:`ObjectsRejected` is raised.
     """
     run = Run(dest.rstrip("/"), run_id or new_run_id())
-    outcome = F.when(F.col("status") == "ok", F.lit(SEALED)).otherwise(F.lit(REJECTED))
+    outcome = F.when(F.col("status") == "ok", SEALED).when(F.col("status") == REMOVED, REMOVED).otherwise(REJECTED)
     staged = rows.withColumns({
         "outcome": outcome,
         "content": F.when(F.col("status") == "ok", F.col("content")),
-        "wrapped_key": F.when(F.col("status") == "ok", F.col("wrapped_key")),
+        "wrapped_key": F.when(F.col("status") == "ok", F.col("wrapped_key") if "wrapped_key" in rows.columns else F.lit(None).cast("binary")),
         "run_id": F.lit(run.run_id),
     })
     staged.write.partitionBy("outcome", "bucket").parquet(run.folder)
@@ -167,9 +172,9 @@ def commit_run(spark: SparkSession, rows: DataFrame, dest: str, on_error: str =
         rejected = read_run(spark, run, REJECTED)
         if rejected is not None and rejected.limit(1).count() > 0:
             fs, sealed = _fs(spark, f"{run.folder}/outcome={SEALED}")
-            fs.delete(sealed, True)  # this run's own bodies, which nothing will publish
+            fs.delete(sealed, True)  # this run's own bodies, which no record names
             raise ObjectsRejected(f"run {run.run_id}: some objects are not ok; see {run.folder}/outcome={REJECTED}")
-    _publish(spark, run)
+    record_commit(spark, run, replace)
     return run
 
 
@@ -178,6 +183,17 @@ def read_run(spark: SparkSession, run: Run, outcome: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
     try:
-        return _text_buckets(spark, path, run.folder)
+        return _read_parts(spark, [path], run.folder)
     except AnalysisException:  # the folder holds no data files
         return None
+
+
+def read_rejected(spark: SparkSession, dest: str) -> DataFrame | None:
+    """What the runs into ``dest`` refused: ``bucket``, ``source_key``, ``status``, one row per object."""
+    base = f"{dest.rstrip('/')}/_runs"
+    fs, folder = _fs(spark, base)
+    runs = [str(s.getPath().getName()) for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    paths = [f"{base}/{run}/outcome={REJECTED}" for run in runs if path_exists(spark, f"{base}/{run}/outcome={REJECTED}")]
+    if not paths:
+        return None
+    return _read_parts(spark, paths, base).groupBy("bucket", "source_key").agg(F.max_by("status", "run_id").alias("status"))

@@ -69,6 +69,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a narrow intermediate table once to the shared folder and return the written table, so that neither a
+    second use nor a lost executor computes it again."""
+    path = f"{shared_dir(df.sparkSession)}/sealwright/tables/{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_id() -> str:
     """A unique id that sorts by the time it was made."""
     return f"{time.time_ns() // 1000:014x}{uuid.uuid4().hex[:6]}"

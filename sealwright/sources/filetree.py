@@ -2,8 +2,8 @@
 
 Spark's ``binaryFile`` source skips empty files and names starting with '_' or '.', and cannot
 write, so listing, reading and writing run in ``mapInArrow`` tasks over ``pyarrow.fs``. Only the
-top-level bucket folders are listed on the driver; each bucket is listed recursively in a task,
-and bodies are read after the (narrow) listing has been spread over tasks. Writes go to a temporary
+top-level bucket folders are listed on the driver; the rest is listed in rounds that spread the folders found
+so far over tasks, and bodies are read after the (narrow) listing has been spread as well. Writes go to a temporary
 file under ``<root>/_incomplete`` and are renamed into place, so a file is complete or absent.
 Files are opened without compression whatever their name ends with.
 
@@ -14,7 +14,9 @@ and the sealed body.
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ..functions.paths import unsafe_reasons
+from ..session import stored
 
 INCOMPLETE = "_incomplete"
 LISTING_SCHEMA = "bucket string, key string, file_size long"
@@ -49,60 +52,57 @@ _LISTING_ARROW = pa.schema([("bucket", pa.string()), ("key", pa.string()), ("fil
                             ("folder", pa.string())])
 
 
-def _list_task(root: str, recursive: bool):
-    """List ``<root>/<bucket>/<folder>``: files as rows; when not recursive, sub-folders as rows with
-    ``folder`` set so that a later stage lists each of them in its own task."""
+def _list_task(root: str, most: int):
+    """List folders of the tree from the top down, file by file. Once a folder has given ``most`` entries, those of its
+    sub-folders that are still to be listed come back as rows with ``folder`` set, for other tasks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(root)
-        def empty():
-            return {"bucket": [], "key": [], "file_size": [], "folder": []}
-
-        out = empty()
+        rows = []
         for batch in batches:
             for bucket, folder in zip(batch.column("bucket").to_pylist(), batch.column("folder").to_pylist()):
-                top = f"{base}/{bucket}"
-                start = f"{top}/{folder}" if folder else top
-                selector = pafs.FileSelector(start, recursive=recursive, allow_not_found=True)
-                for info in filesystem.get_file_info(selector):
-                    rel = info.path[len(top) + 1:]
-                    if info.type == pafs.FileType.File:
-                        out["bucket"].append(bucket)
-                        out["key"].append(rel)
-                        out["file_size"].append(info.size)
-                        out["folder"].append(None)
-                    elif info.type == pafs.FileType.Directory and not recursive:
-                        out["bucket"].append(bucket)
-                        out["key"].append(None)
-                        out["file_size"].append(None)
-                        out["folder"].append(rel)
-                    if len(out["bucket"]) >= LISTING_BATCH_ROWS:
-                        yield pa.RecordBatch.from_pydict(out, schema=_LISTING_ARROW)
-                        out = empty()
-        if out["bucket"]:
-            yield pa.RecordBatch.from_pydict(out, schema=_LISTING_ARROW)
+                top, waiting, seen = f"{base}/{bucket}", deque([folder]), 0
+                while waiting and seen < most:
+                    start = waiting.popleft()
+                    selector = pafs.FileSelector(f"{top}/{start}" if start else top, allow_not_found=True)
+                    for info in filesystem.get_file_info(selector):
+                        seen += 1
+                        name = info.path[len(top) + 1:]
+                        if info.type == pafs.FileType.Directory:
+                            waiting.append(name)
+                        elif info.type == pafs.FileType.File:
+                            rows.append((bucket, name, info.size, None))
+                        if len(rows) >= LISTING_BATCH_ROWS:
+                            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _LISTING_ARROW)], schema=_LISTING_ARROW)
+                            rows = []
+                rows += [(bucket, None, None, name) for name in waiting]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _LISTING_ARROW)], schema=_LISTING_ARROW)
     return run
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, most: int = 20_000) -> DataFrame:
     """Every file of the tree, empty and hidden ones included: (bucket, key, file_size).
 
-    Two stages, so a bucket holding a large share of the files is not listed by one task: each
-    bucket's top level is listed first, then every sub-folder is listed recursively in parallel.
+    A task lists about ``most`` entries of a folder and leaves the sub-folders behind them to the next round, so a
+    folder that holds most of the files is listed by many tasks. Small trees take one round.
     """
     buckets = list_buckets(root)
     if not buckets:
         return spark.createDataFrame([], LISTING_SCHEMA)
-    schema = "bucket string, key string, file_size long, folder string"
-    seeds = spark.createDataFrame([(b, None) for b in buckets], "bucket string, folder string").repartition(len(buckets))
-    first = seeds.mapInArrow(_list_task(root, recursive=False), schema)
-    folders = first.where(F.col("folder").isNotNull()).select("bucket", "folder")
-    deeper = folders.repartition(F.col("bucket"), F.col("folder")).mapInArrow(_list_task(root, recursive=True), schema)
-    files = first.where(F.col("folder").isNull()).unionByName(deeper.where(F.col("folder").isNull()))
-    return files.select("bucket", "key", "file_size")
+    files = []
+    folders, count = spark.createDataFrame([(b, None) for b in buckets], "bucket string, folder string"), len(buckets)
+    while count:
+        spread = folders.repartition(min(count, LISTING_TASKS))
+        found = stored(spread.mapInArrow(_list_task(root, most), f"{LISTING_SCHEMA}, folder string"))
+        files.append(found.where(F.col("folder").isNull()).select("bucket", "key", "file_size"))
+        folders = found.where(F.col("folder").isNotNull()).select("bucket", "folder")
+        count = folders.count()
+    return reduce(DataFrame.union, files)
 
 
 OUTPUT_BATCH_BYTES = 64 * 1024 * 1024
 LISTING_BATCH_ROWS = 100_000
+LISTING_TASKS = 10_000
 _RAW_ARROW = pa.schema([("bucket", pa.string()), ("key", pa.string()), ("raw", pa.binary())])
 
 
@@ -179,20 +179,22 @@ def write_files(df: DataFrame, root: str, data: str = "data", keep: tuple[str, .
                 only_where: Column | None = None) -> DataFrame:
     """Write column ``data`` of each row to ``<root>/<bucket>/<key>`` atomically (temporary file,
     then rename). Rows failing ``only_where`` and rows with unsafe keys get no file. Returns one row
-    per input row: path written (or null), written flag, error and the ``keep`` columns, so a report
-    needs no second pass over the bodies. Lazy: run an action on the result to write."""
+    per input row: path written (or null), written flag, error (for unsafe keys, what is wrong with them) and the
+    ``keep`` columns, so a report needs no second pass over the bodies. Lazy: run an action on the result to write."""
     rows = df.withColumn("_reasons", unsafe_reasons(F.col("key")))
     wanted = F.size("_reasons") == 0
     if only_where is not None:
         wanted = wanted & F.coalesce(only_where, F.lit(False))
-    prepared = rows.select("bucket", "key", F.col(data).alias("data"), wanted.alias("_write"), *keep, "_reasons")
+    keep = (*keep, "_reasons")
+    prepared = rows.select("bucket", "key", F.col(data).alias("data"), wanted.alias("_write"), *keep)
     kept = prepared.select(*keep).schema
     out_schema = StructType([StructField("bucket", StringType()), StructField("key", StringType()),
                              StructField("path", StringType()), StructField("written", BooleanType()),
                              StructField("error", StringType()), *kept.fields])
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
-    result = prepared.drop("_reasons").mapInArrow(_write_task(root, list(keep), arrow_schema), out_schema)
-    return result
+    result = prepared.mapInArrow(_write_task(root, list(keep), arrow_schema), out_schema)
+    unsafe = F.when(F.size("_reasons") > 0, F.concat(F.lit("unsafe key: "), F.array_join("_reasons", ", ")))
+    return result.withColumn("error", F.coalesce("error", unsafe)).drop("_reasons")
 
 
 def _arrow_type(t):

@@ -100,18 +100,28 @@ def validate_keyring(documents: DataFrame) -> DataFrame:
             .select("path", "position", "label", "version", "status", "key_bytes"))
 
 
+def _valid_entries(documents: DataFrame) -> DataFrame:
+    """(path, label, version, kek) of every valid entry of every document. Secret, like :func:`keyring_keys`."""
+    entries = documents.select("path", "body").mapInPandas(_entries_of, ENTRY_SCHEMA)
+    copies = F.count(F.lit(1)).over(Window.partitionBy("path", "label", "version"))
+    kek = F.try_to_binary(F.col("text"), F.lit("base64"))
+    # Repeats are counted before anything is left out: a pair given twice is no valid entry, whatever its texts.
+    return (entries.withColumns({"_copies": copies, "kek": kek})
+            .where((F.col("kind") == "string") & F.col("text").rlike(BASE64_PATTERN))
+            .where((F.col("_copies") == 1) & F.length("kek").isin(*VALID_KEY_LENGTHS))
+            .select("path", "label", "version", "kek"))
+
+
 def keyring_keys(documents: DataFrame | SparkSession, path: str) -> DataFrame:
     """(label, version, kek) of every valid entry of one document, of a table or, given a session, of the file
     at ``path``. Secret: feed it to ciphers only."""
-    documents = as_documents(documents, path)
-    entries = documents.where(F.col("path") == F.lit(path)).select("path", "body").mapInPandas(_entries_of, ENTRY_SCHEMA)
-    copies = F.count(F.lit(1)).over(Window.partitionBy("label", "version"))
-    kek = F.try_to_binary(F.col("text"), F.lit("base64"))
-    return (entries.where((F.col("kind") == "string") & F.col("text").rlike(BASE64_PATTERN))
-            .withColumn("_copies", copies)
-            .withColumn("kek", kek)
-            .where((F.col("_copies") == 1) & F.length("kek").isin(*VALID_KEY_LENGTHS))
-            .select("label", "version", "kek"))
+    return _valid_entries(as_documents(documents, path).where(F.col("path") == F.lit(path))).drop("path")
+
+
+def keyring_holders(documents: DataFrame) -> DataFrame:
+    """Which documents hold each key pair as a valid entry, in one pass over all of them: ``label``, ``version``,
+    ``path`` and the key's fingerprint ``key_check``. Documents that do not parse hold nothing."""
+    return _valid_entries(documents).select("label", "version", "path", key_check(F.col("kek")).alias("key_check"))
 
 
 def read_keyring(documents: DataFrame | SparkSession, path: str, fail_on_bad_document: bool = True) -> DataFrame:

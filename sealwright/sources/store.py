@@ -4,9 +4,8 @@ A raw listing repeats rows (copies equal in bucket, key and last_modified) and k
 versions of a key. Every job works on the *latest* row per (bucket, key). Deduplicating with a
 window or ``dropDuplicates`` would shuffle every row, bodies included. Instead a narrow
 aggregation over (bucket, key, last_modified, file, row index) picks the one surviving row of each
-key that has more than one row. Only rows whose key a bitmap of fixed size marks as such are joined
-with those picks; single-row keys - nearly all of them - pass straight through, whatever the size
-of the store. Listings without bodies take one aggregation.
+key that has more than one row, and the scan of the bodies drops the others by file and row number;
+single-row keys - nearly all of them - pass straight through. Listings without bodies take one aggregation.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.marks import split_by_keys
+from ..operators.marks import first_of_each, locate, look_up
+from ..session import stored
 
 OBJECT_COLUMNS = ["bucket", "key", "version_id", "last_modified", "size", "content_type",
                   "content_md5", "sse_key_id", "user_metadata"]
@@ -35,19 +35,14 @@ def latest_objects(raw: DataFrame, columns: list[str] | None = None, with_conten
     cols = list(columns or OBJECT_COLUMNS)
     if with_content and "content" not in cols:
         cols.append("content")
-    located = raw.select("*", F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.row_index").alias("_row"))
+    located = locate(raw)
     # Greatest last_modified first, then the first copy by file and row position.
-    order = F.struct((-F.unix_micros("last_modified")).alias("t"), F.col("_file").alias("f"), F.col("_row").alias("r"))
+    newest = -F.unix_micros("last_modified")
     if "content" not in cols:
+        order = F.struct(newest.alias("t"), F.col("_file").alias("f"), F.col("_row").alias("r"))
         latest = located.groupBy("bucket", "key").agg(F.min_by(F.struct(*cols), order).alias("_latest"))
         return latest.select(*(c if c in ("bucket", "key") else F.col(f"_latest.{c}") for c in cols))
-    contested = (located.groupBy(F.col("bucket").alias("_b"), F.col("key").alias("_k"))
-                 .agg(F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_pick")).where("_rows > 1"))
-    several, single = split_by_keys(located, contested, {"bucket": "_b", "key": "_k"})
-    joined = several.join(contested, F.col("bucket").eqNullSafe(F.col("_b")) & F.col("key").eqNullSafe(F.col("_k")), "left")
-    keep = F.col("_pick").isNull() | ((F.col("_file") == F.col("_pick.f")) & (F.col("_row") == F.col("_pick.r")))
-    return single.select(*cols).union(joined.where(keep).select(*cols))
+    return first_of_each(located, ["bucket", "key"], newest).select(*cols)
 
 
 def scan_objects(objects: DataFrame, bucket: str | None, prefix: str = "") -> DataFrame:
@@ -65,18 +60,15 @@ def latest_for_keys(raw: DataFrame, keys: DataFrame, columns: list[str] | None =
                     with_content: bool = True) -> DataFrame:
     """Latest rows of the listed (bucket, key) pairs only. A listing of at most 10,000 keys becomes
     literal IN predicates on the scan, so Parquet skips row groups rather than reading every body."""
-    keys = keys.select("bucket", "key").distinct()
-    wanted = keys.limit(PUSHDOWN_KEYS + 1).collect()
+    asked = stored(keys.select(F.col("bucket").alias("_b"), F.col("key").alias("_k")).distinct())
     scan = raw
+    wanted = asked.limit(PUSHDOWN_KEYS + 1).collect()
     if len(wanted) <= PUSHDOWN_KEYS:
-        if not wanted:
-            scan = raw.where(F.lit(False))
-        else:
-            scan = raw.where(F.col("bucket").isin(sorted({r.bucket for r in wanted}))
-                             & F.col("key").isin(sorted({r.key for r in wanted})))
+        scan = raw.where(F.col("bucket").isin(sorted({r["_b"] for r in wanted})) & F.col("key").isin(sorted({r["_k"] for r in wanted}))
+                         if wanted else F.lit(False))
     latest = latest_objects(scan, columns, with_content=with_content)
-    asked, _ = split_by_keys(latest, keys, {"bucket": "bucket", "key": "key"})
-    return asked.join(keys, ["bucket", "key"], "left_semi")
+    found = look_up(latest, asked, {"bucket": "_b", "key": "_k"})
+    return found.where(F.col("_k").isNotNull()).select(latest.columns)
 
 
 def read_objects(raw: DataFrame, listing: DataFrame | None = None) -> DataFrame:

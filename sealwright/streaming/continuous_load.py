@@ -1,30 +1,29 @@
 """Continuous load: seal objects as their creation notifications arrive.
 
-The notification stream is decoded and reduced to each created (bucket, key) once - streaming
-state drops redeliveries and repeats, and no watermark is set, so late events still count. Each
-micro-batch is joined with the static listing (bodies included) and the broadcast load rules,
-sealed and committed with the same staged sink as batch loads; keys already committed are
-skipped, so a replayed batch writes nothing twice. Events whose key is not listed are reported.
+Each micro-batch of creation events is decoded and reduced to its keys, joined with the listing
+(bodies included) and the load rules, sealed and committed with the same sink as batch loads. Objects
+whose current version is already committed are skipped, so redelivered and late events and replayed
+batches write nothing twice, while a new version replaces the copy of the old one. Events whose key is not
+listed are reported.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import load as load_plans
 from ..plans import sinks
 from ..plans.rotation import final_report, verify_outputs
-from ..session import new_run_id
+from ..session import stored
 from ..sources import store
 from ..sources import events as ev
 
 
 def created_keys_stream(notifications: DataFrame) -> DataFrame:
-    """Each (bucket, decoded key) with a creation event, once."""
+    """(bucket, decoded key) of each creation event."""
     created = ev.decoded(notifications).where(F.startswith(F.col("event_name"), F.lit(ev.CREATED)))
-    return created.select("bucket", "key").dropDuplicates(["bucket", "key"])
+    return created.select("bucket", "key")
 
 
 def run_continuous_load(spark: SparkSession, notifications: DataFrame, raw: DataFrame, rules: DataFrame,
@@ -33,16 +32,11 @@ def run_continuous_load(spark: SparkSession, notifications: DataFrame, raw: Data
 
     ``raw`` is the store listing (with bodies) as a file-based table."""
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        keys = batch.select("bucket", "key")
-        batch_objects = store.latest_for_keys(raw, keys)
+        keys = stored(batch.distinct())
         listed = store.latest_for_keys(raw, keys, ["bucket", "key"], with_content=False)
         unlisted = keys.join(listed, ["bucket", "key"], "left_anti").withColumn("batch_id", F.lit(batch_id))
         unlisted.write.mode("append").parquet(unlisted_report)
-        sel = sinks.skip_committed(spark, batch_objects.withColumn(
-            "target_key", F.concat(F.lit(load_plans.LOAD_OUTPUT_PREFIX), F.col("key"))), dest)
-        rows = load_plans.load_objects(sel.drop("target_key"), rules, keyring)
-        # A replayed batch (after a failure) stages under a fresh run id; committed keys are skipped.
-        sinks.commit_run(spark, rows, dest, on_error="report", run_id=f"batch-{batch_id:08d}-{new_run_id()}")
+        load_plans.run_load(spark, store.latest_for_keys(raw, keys), rules, keyring, dest, on_error="report")
 
     query = (created_keys_stream(notifications).writeStream.outputMode("append").foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -51,16 +45,7 @@ def run_continuous_load(spark: SparkSession, notifications: DataFrame, raw: Data
 
 def continuous_load_report(spark: SparkSession, dest: str, plan: DataFrame, keyring: DataFrame) -> DataFrame:
     """Final state after the stream: one row per created, listed and selected object."""
-    runs = f"{dest}/_runs"
-    rejected = None
-    if sinks.path_exists(spark, runs):
-        try:
-            all_runs = spark.read.parquet(runs)
-        except AnalysisException:  # every batch was published in full: no rejected rows anywhere
-            all_runs = None
-        if all_runs is not None and "outcome" in all_runs.columns:
-            rejected = (all_runs.where(F.col("outcome") == sinks.REJECTED)
-                        .groupBy("bucket", "source_key").agg(F.max("status").alias("status")))
+    rejected = sinks.read_rejected(spark, dest)
     committed = sinks.read_destination(spark, dest)
     verified = verify_outputs(committed, keyring) if committed is not None else None
     report = final_report(plan, rejected, verified,

@@ -120,6 +120,11 @@ def test_fail_mode_writes_nothing(spark, scratch):
     with pytest.raises(envelope.ObjectsRejected):
         rotation.run_rotation(spark, latest, rules, keyring(spark), dest, on_error="fail")
     assert sinks.read_destination(spark, dest) is None
+    assert not glob.glob(f"{dest}/**/*.parquet", recursive=True)  # the dry run shows problems, so no body was sealed
+    fine_until_opened = latest.where(F.col("key").isin("data/ok.txt", "data/tampered"))
+    with pytest.raises(envelope.ObjectsRejected):
+        rotation.run_rotation(spark, fine_until_opened, rules, keyring(spark), dest, on_error="fail")
+    assert sinks.read_destination(spark, dest) is None
     assert not glob.glob(f"{dest}/_runs/*/outcome=sealed/**/*.parquet", recursive=True)
 
 
@@ -174,7 +179,7 @@ def test_rerun_under_small_broadcast_limit_writes_nothing_twice(spark, scratch):
     rotation.run_rotation(spark, latest, rules, kr, dest, on_error="report")
     spark.conf.set("sealwright.broadcast.maxRows", "2")
     try:
-        sel = sinks.skip_committed(spark, latest.withColumn("target_key", F.concat(F.lit("re-encrypted/"), "key")), dest)
+        sel = sinks.pending(spark, latest.withColumn("target_key", F.concat(F.lit("re-encrypted/"), "key")), dest)
         assert sel.count() == latest.count() - 3
         rotation.run_rotation(spark, latest, rules, kr, dest, on_error="report")
     finally:
