@@ -107,8 +107,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's word BPE ids and of the text they decode to."""
-    file = tokenizer("word_bpe_49k.json")
-    decoded = splitbpe.decode_ids(splitbpe.encode_texts(read_table(spark, folder, "documents"), file), file)
+    decoded = splitbpe.encode_texts(read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), decoded=True)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

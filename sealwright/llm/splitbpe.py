@@ -24,7 +24,7 @@ from sealwright.llm.ragged import ChunkIds, kept_by_worker, offsets, take, text_
 
 NONE = np.int32(2**31 - 1)   # no merge joins this pair
 LONGEST = 256                # bytes of a chunk above which the library encodes it, which merges through a heap
-IDS_AT_ONCE = 1_000_000      # ids decoded together
+IDS_AT_ONCE = 200_000      # ids decoded together
 
 
 class UnsupportedTokenizer(ValueError):
@@ -176,11 +176,16 @@ def _codec(spec: str) -> SplitBpe:
     return kept_by_worker("split-bpe-" + hashlib.md5(spec.encode()).hexdigest(), lambda: SplitBpe(spec))
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _text_rows(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(offsets(sizes)), pa.py_buffer(data)]).cast(pa.string())
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """``key`` and ``ids`` (array of int) of every row of ``docs``, as the ``tokenizers`` library gives them.
 
     Special tokens are not added, but a text that spells one gets its id. Null and empty texts have no ids;
     repeated rows stay repeated; other columns of ``docs`` are not read. ``tokenizer_file`` is read where the job starts.
+    With ``decoded``, the text that the ids stand for comes along, made in the same pass.
     """
     spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
@@ -191,10 +196,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
             for part in text_groups(texts):
                 ids, counts = codec.encode(texts[part])
                 rows = pa.ListArray.from_arrays(pa.array(offsets(counts), pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part.start:part.stop], rows], ["key", "ids"])
+                columns = {"key": batch.column(0)[part.start:part.stop], "ids": rows}
+                if decoded:
+                    columns["decoded"] = _text_rows(*codec.decode(ids, counts))
+                yield pa.RecordBatch.from_pydict(columns)
 
     narrow = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return narrow.mapInArrow(run, f"key {dict(narrow.dtypes)['key']}, ids array<int>").withColumnRenamed("key", key)
+    schema = f"key {dict(narrow.dtypes)['key']}, ids array<int>" + (", decoded string" if decoded else "")
+    return narrow.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
@@ -206,9 +215,8 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, key: str = "doc_id", ids
         for batch in batches:
             rows = batch.column(1)
             places = rows.offsets.to_numpy().astype(np.int64)
-            data, sizes = codec.decode(rows.values.to_numpy()[places[0]:places[-1]], np.diff(places))
-            text = pa.Array.from_buffers(pa.large_string(), len(rows), [None, pa.py_buffer(offsets(sizes)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), rows, text.cast(pa.string())], ["key", "ids", "decoded"])
+            text = _text_rows(*codec.decode(rows.values.to_numpy()[places[0]:places[-1]], np.diff(places)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), rows, text], ["key", "ids", "decoded"])
 
     narrow = encoded.select(F.col(key).alias("key"), F.coalesce(F.col(ids), F.array().cast("array<int>")).alias("ids"))
     return (narrow.mapInArrow(run, f"key {dict(narrow.dtypes)['key']}, ids array<int>, decoded string")
