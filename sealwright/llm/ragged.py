@@ -9,7 +9,7 @@ from itertools import chain
 
 import numpy as np
 
-CHUNK_LIMIT = 400_000       # chunks remembered by one Python worker
+CHUNK_LIMIT = 1_000_000     # chunks remembered by one Python worker
 CHARS_AT_ONCE = 4_000_000   # characters encoded together
 
 
