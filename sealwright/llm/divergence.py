@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sealwright.llm.staging import store
+from sealwright.llm.staging import box, quoted, store, unboxed
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -108,16 +108,14 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", class_limit:
     have no words and never diverge. Columns of the same names are replaced.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "diverges"]
-    docs = docs.drop(*(c for c in added if c not in (text, lang)))
-    name = F.coalesce(F.col(lang), F.lit(""))
-    references = store(language_references(docs, text, name))
-    counted = text_counts(docs.withColumn("_name", name), text)
+    columns = [c for c in docs.columns if c in (text, lang) or c not in added]
+    named = box(docs.select(*map(quoted, columns)), text, lang=lang).withColumn("lang", F.coalesce(F.col("lang"), F.lit("")))
+    references = store(language_references(named, "text", F.col("lang")))
     # Without a hint: Spark broadcasts the stored references only if their files are small.
-    joined = counted.join(references.withColumnRenamed("name", "_name"), "_name", "left")
-    shares = common_shares(class_shares(joined, text, F.col("word_chars"), "_classes"), "words", "common", "_common")
+    joined = text_counts(named, "text").join(references.withColumnRenamed("name", "lang"), "lang", "left")
+    shares = common_shares(class_shares(joined, "text", F.col("word_chars"), "_classes"), "words", "common", "_common")
     near = shares.withColumns({"class_distance": distance(F.col("_classes"), F.col("ref_classes")),
                                "word_distance": distance(F.col("_common"), F.col("ref_words"))})
     far = ((F.col("n_words") >= class_words) & (F.col("class_distance") > class_limit)
            | (F.col("n_words") >= common_words) & (F.col("word_distance") > word_limit))
-    return near.withColumn("diverges", F.coalesce(far, F.lit(False))).drop(
-        "_name", "words", "common", "ref_words", "ref_classes", "_classes", "_common")
+    return near.withColumn("diverges", F.coalesce(far, F.lit(False))).select(*unboxed(columns, text), *added)

@@ -15,8 +15,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sealwright.llm.staging import store
+from sealwright.llm.staging import box, store, unboxed
 from sealwright.operators.marks import split_by_keys
 
 ROLLING = 3       # lines that the rolling hash sees
@@ -63,9 +64,8 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     Repeats inside one document stay. Rows with a null key or text stay as they are; rows that share a key do
     not shorten each other.
     """
-    row = F.xxhash64(F.col(key), F.col(text))
-    named = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        row.alias("row"), F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    boxed = box(docs, text, key=key).withColumn("row", F.xxhash64("key", "text"))
+    named = boxed.where("key is not null and text is not null").select("row", F.col("key").cast("long").alias("doc"), "text")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,8 +93,7 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     least = copies.groupBy("digest").agg(F.min(F.struct("doc", "row", "number")).alias("first"))
     firsts = (copies.join(least.select("digest", "first.*"), ["digest", "doc", "row", "number"])
               .select("digest", F.col("doc").alias("owner"), F.col("chunk").alias("original")).dropDuplicates(["digest"]))
-    gone = store(copies.join(firsts, "digest").where("doc > owner and chunk = original").groupBy(F.col("row").alias("_row"))
-                 .agg(F.collect_set("number").alias("_gone")))
+    gone = store(copies.join(firsts, "digest").where("doc > owner and chunk = original").groupBy("row").agg(F.collect_set("number").alias("gone")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,9 +101,7 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
                      for t, gone in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["rest", "text"])
 
-    rest = [c for c in docs.columns if c != text]
-    shortened, whole = split_by_keys(docs.withColumn("_row", row), gone, {"_row": "_row"}, MARKS)
-    packed = shortened.join(gone, "_row", "left").select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"), F.col(text).alias("text"), "_gone")
-    done = packed.mapInArrow(cut, f"rest {packed.schema['rest'].dataType.simpleString()}, text string")
-    cut_texts = done.select(*(F.col("text").alias(c) if c == text else F.col(f"rest.`{c}`").alias(c) for c in docs.columns))
-    return cut_texts.union(whole.select(*(F.col(f"`{c}`") for c in docs.columns)))
+    shortened, whole = split_by_keys(boxed, gone, {"row": "row"}, MARKS)
+    packed = shortened.join(gone, "row", "left").select("rest", "text", "gone")
+    done = packed.mapInArrow(cut, StructType(packed.schema[:2]))
+    return done.union(whole.select("rest", "text")).select(*unboxed(docs.columns, text))

@@ -19,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sealwright.llm.ragged import offsets, text_groups
-from sealwright.llm.staging import store
+from sealwright.llm.staging import box, quoted, store, unboxed
 
 RUN = 5                 # words of an anchor
 CROWDED = 4_000         # documents from which on an anchor gets no shard
@@ -228,12 +229,10 @@ def remove_repeats(docs: DataFrame, width: int = 13, key: str = "doc_id", text:
     """
     if width <= RUN:
         raise ValueError(f"a window needs more than {RUN} words")
-    docs = docs.drop(*({"n_words", "n_removed"} - {key, text}))
-    row = F.xxhash64(F.col(key), F.col(text))
-    narrow = docs.select(row.alias("row"), F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    spans = repeated_spans(narrow, width).groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
-    marked = docs.withColumn("_row", row).join(spans.withColumnRenamed("row", "_row"), "_row", "left")
-    rest = [c for c in docs.columns if c != text]
+    columns = [c for c in docs.columns if c in (key, text) or c not in ("n_words", "n_removed")]
+    boxed = box(docs.select(*map(quoted, columns)), text, key=key).withColumn("row", F.xxhash64("key", "text"))
+    spans = repeated_spans(boxed.select("row", F.col("key").cast("long").alias("doc"), "text"), width)
+    packed = boxed.join(spans.groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("spans")), "row", "left").select("rest", "text", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,6 +242,5 @@ def remove_repeats(docs: DataFrame, width: int = 13, key: str = "doc_id", text:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
                                              ["rest", "text", "n_words", "n_removed"])
 
-    packed = marked.select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"), F.col(text).alias("text"), "_spans")
-    cut = packed.mapInArrow(run, f"rest {packed.schema['rest'].dataType.simpleString()}, text string, n_words long, n_removed long")
-    return cut.select(*(F.col("text").alias(c) if c == text else F.col(f"rest.`{c}`") for c in docs.columns), "n_words", "n_removed")
+    cut = packed.mapInArrow(run, StructType([*packed.schema[:2], StructField("n_words", LongType()), StructField("n_removed", LongType())]))
+    return cut.select(*unboxed(columns, text), "n_words", "n_removed")
