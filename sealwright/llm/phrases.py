@@ -23,10 +23,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sealwright.llm.ragged import offsets, text_groups
 from sealwright.llm.staging import box, quoted, store, unboxed
+from sealwright.operators.marks import split_by_keys
 
 RUN = 5                 # words of an anchor
 CROWDED = 4_000         # documents from which on an anchor gets no shard
 PASSAGES = 20_000       # passages that share one automaton, about
+MARKS = 1 << 26         # bits (8 MB) that tell which texts may be copies
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -202,11 +204,22 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     return spans.union(again)
 
 
-def cut_text(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
-    """The text without the words of the spans, how many words it had and how many went."""
+def later_copies(docs: DataFrame) -> DataFrame:
+    """``row`` of each text that is equal, by SHA-256, to one of a smaller ``doc``. A passage of theirs that another
+    document holds is also in the first copy, so the search can leave them out."""
+    every = store(docs.where("doc is not null and text is not null").select("row", "doc", F.unhex(F.sha2("text", 256)).alias("digest")))
+    first = every.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return store(every.join(first, "digest").where("doc > first").select("row").distinct())
+
+
+def cut_text(text: str, spans: list[tuple[int, int | None]], width: int) -> tuple[str, int, int]:
+    """The text without the words of the spans, how many words it had and how many went. A span without an end
+    covers a whole text, if that holds a window of ``width`` words."""
     words = Words([text])
     gone = np.zeros(len(words.start) + 1, np.int64)
     for low, high in spans:
+        if high is None:
+            high = len(words.start) if len(words.start) >= width else low
         gone[low] += 1
         gone[high] -= 1
     gone = np.cumsum(gone)[:-1] > 0
@@ -231,12 +244,16 @@ def remove_repeats(docs: DataFrame, width: int = 13, key: str = "doc_id", text:
         raise ValueError(f"a window needs more than {RUN} words")
     columns = [c for c in docs.columns if c in (key, text) or c not in ("n_words", "n_removed")]
     boxed = box(docs.select(*map(quoted, columns)), text, key=key).withColumn("row", F.xxhash64("key", "text"))
-    spans = repeated_spans(boxed.select("row", F.col("key").cast("long").alias("doc"), "text"), width)
+    narrow = boxed.select("row", F.col("key").cast("long").alias("doc"), "text")
+    copies = later_copies(narrow)
+    perhaps, others = split_by_keys(narrow, copies, {"row": "row"}, MARKS)
+    spans = repeated_spans(others.union(perhaps.join(copies, "row", "left_anti")), width).union(
+        copies.select("row", F.lit(0).cast("long"), F.lit(None).cast("long")))
     packed = boxed.join(spans.groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("spans")), "row", "left").select("rest", "text", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [(None, 0, 0) if t is None else cut_text(t, [(s["low"], s["high"]) for s in spans or []])
+            done = [(None, 0, 0) if t is None else cut_text(t, [(s["low"], s["high"]) for s in spans or []], width)
                     for t, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             columns = list(zip(*done)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
