@@ -14,9 +14,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import envelope, keys, metadata, selection
+from .operators import chunks, envelope, keys, metadata, selection
 from .plans import load as load_plans
-from .plans import cutover, preflight, reports, rotation, sinks
+from .plans import cleanup, cutover, exposure, preflight, reports, rotation, sinks
 from .session import mark_size, new_run_id, shared_dir
 from .sources import events as event_sources
 from .sources import keyring as keyring_sources
@@ -276,12 +276,27 @@ def cut_over_rotation(spark: SparkSession, warehouse: str) -> DataFrame:
                         F.when(named, F.col("version")).alias("version"), "origin")
 
 
+def remove_loaded_plaintext(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What becomes of each plaintext object that has a sealed copy; the store without the removed ones is written next to it."""
+    dest = scratch(spark, "without_plaintext")
+    sinks.check_destination(dest, [table(warehouse, "store_objects")])
+    return cleanup.remove_loaded_plaintext(spark, raw_store(spark, warehouse), keyring(spark, warehouse), dest)
+
+
 # Audits --------------------------------------------------------------------------------------
 
 def key_usage_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.key_usage_audit(objects(spark, warehouse), keyring(spark, warehouse))
 
 
+def key_destruction_impact(spark: SparkSession, warehouse: str) -> DataFrame:
+    return exposure.key_destruction_impact(raw_store(spark, warehouse), keyring(spark, warehouse))
+
+
+def iv_reuse_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    return exposure.iv_reuse(raw_store(spark, warehouse))
+
+
 def key_ref_anomalies(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.key_ref_anomalies(store.latest_objects(raw_store(spark, warehouse), ["bucket", "key", "user_metadata"]))
 
@@ -420,6 +435,21 @@ def encrypt_objects(spark: SparkSession, warehouse: str) -> DataFrame:
                           F.lower(F.hex(F.substring("content", 1, 12))).alias("iv_hex"))
 
 
+def seal_large_objects(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Seal every object whose key reference resolves in chunks, write these once, and prove from what was written that whole
+    bodies and a byte range from the middle of each open."""
+    kr = keyring(spark, warehouse)
+    refs = metadata.extract_key_refs(store.latest_objects(raw_store(spark, warehouse), with_content=True)).where(F.col("ref_status") == "ok")
+    out = scratch(spark, "seal_large")
+    chunks.seal_in_chunks(refs, kr).write.parquet(out)
+    written = spark.read.parquet(out)
+    objects = written.groupBy("bucket", "key", "label", "version", "size").agg(
+        F.count(F.lit(1)).alias("chunks"), F.sum(F.length("content")).alias("sealed_size"))
+    half = chunks.read_ranges(written, kr, F.floor(F.col("size") / 2), chunks.CHUNK_BYTES).select("bucket", "key", F.md5("bytes").alias("range_md5"))
+    return objects.join(chunks.body_digests(written, kr), ["bucket", "key"], "left").join(half, ["bucket", "key"], "left").select(
+        "bucket", "key", "label", "version", "size", "chunks", "sealed_size", "plaintext_md5", "range_md5")
+
+
 # Notifications -------------------------------------------------------------------------------
 
 def _events(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -17,7 +17,7 @@ from .rotation import has_pair, key_pairs
 PROMOTED = "promoted"
 
 
-def _plaintext_digests(raw: DataFrame, wanted: DataFrame, keyring: DataFrame) -> DataFrame:
+def plaintext_digests(raw: DataFrame, wanted: DataFrame, keyring: DataFrame) -> DataFrame:
     """SHA-256 of the plaintext of the objects in ``wanted`` (``_b``, ``_k``); sealed bodies are opened in flight."""
     sealed = "wrapped_key" in raw.columns
     columns = ["bucket", "key", "user_metadata"] + ["wrapped_key"] * sealed
@@ -47,7 +47,7 @@ def plan_cut_over(raw: DataFrame, keyring: DataFrame, prefix: str = ROTATION_OUT
               .when(F.col("last_modified") < F.col("_modified"), "outdated").when(F.col("size") != F.col("_size"), "other_plaintext"))
     pairs = stored(pairs.select("bucket", "key", "source_key", status.alias("status")))
     both = pairs.where(F.col("status").isNull()).select(F.col("bucket").alias("_b"), F.explode(F.array("key", "source_key")).alias("_k"))
-    digests = _plaintext_digests(raw, stored(both), keyring)
+    digests = plaintext_digests(raw, stored(both), keyring)
     for side in ("key", "source_key"):
         own = digests.select("bucket", F.col("key").alias(side), F.col("digest").alias(f"_{side}"))
         pairs = pairs.join(own, ["bucket", side], "left")

@@ -161,15 +161,20 @@ def unsafe_object_keys(objects: DataFrame) -> DataFrame:
 
 def rule_coverage(objects: DataFrame, rules: DataFrame, skip_prefix: str = ROTATION_OUTPUT_PREFIX) -> DataFrame:
     """Each rule's selection step by step: in bucket, under prefix, excluded, skipped as earlier
-    output, matched and won. Objects meet only their own bucket's rules (broadcast join)."""
-    r = broadcast_projection(rules, rules.select("rule_id", F.col("bucket").alias("_rb"), "prefix", "exclude"))
-    pairs = objects.select("bucket", "key").join(r, F.col("bucket") == F.col("_rb"), "inner")
-    under = F.startswith(F.col("key"), F.col("prefix"))
-    excluded = under & F.coalesce(F.startswith(F.col("key"), F.col("exclude")), F.lit(False))
-    skipped = under & ~excluded & F.startswith(F.col("key"), F.lit(skip_prefix))
-    steps = pairs.groupBy("rule_id").agg(
-        F.count(F.lit(1)).alias("in_bucket"), F.count_if(under).alias("under_prefix"),
-        F.count_if(excluded).alias("excluded"), F.count_if(skipped).alias("skipped_output"))
+    output, matched and won. An object meets only the rules whose prefix it has: for each length that occurs among
+    the prefixes, its key's beginning is looked up, whatever the number of rules."""
+    prefixes = rules.select(F.col("bucket").alias("_rb"), "rule_id", "prefix", "exclude")
+    lengths = rules.groupBy("bucket").agg(F.collect_set(F.length("prefix")).alias("_lengths"))
+    keyed = objects.select("bucket", "key").join(broadcast_projection(rules, lengths), "bucket")
+    starts = keyed.select("bucket", "key", F.explode("_lengths").alias("_n")).where(F.col("_n") <= F.length("key"))
+    pairs = starts.withColumn("_start", F.expr("substring(key, 1, _n)")).join(
+        broadcast_projection(rules, prefixes), (F.col("bucket") == F.col("_rb")) & (F.col("_start") == F.col("prefix")))
+    excluded = F.coalesce(F.startswith(F.col("key"), F.col("exclude")), F.lit(False))
+    skipped = ~excluded & F.startswith(F.col("key"), F.lit(skip_prefix))
+    under = pairs.groupBy("rule_id").agg(F.count(F.lit(1)).alias("under_prefix"), F.count_if(excluded).alias("excluded"),
+                                         F.count_if(skipped).alias("skipped_output"))
+    steps = rules.select("rule_id", "bucket").join(objects.groupBy("bucket").agg(F.count(F.lit(1)).alias("in_bucket")), "bucket").drop("bucket").join(
+        under, "rule_id", "left")
     won = match_rules(objects.select("bucket", "key"), rules, skip_prefix).groupBy("rule_id").agg(F.count(F.lit(1)).alias("won"))
     out = rules.select("rule_id", "bucket").join(steps, "rule_id", "left").join(won, "rule_id", "left")
     return out.select("rule_id", "bucket", *_bigint("in_bucket", "under_prefix", "excluded", "skipped_output"),

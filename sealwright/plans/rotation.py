@@ -17,7 +17,7 @@ from ..operators.envelope import (CHECKSUM_MISMATCH, DECRYPT_FAILED, UNKNOWN_SOU
 from ..operators.keys import resolve_keys
 from ..operators.metadata import extract_key_refs, source_marks, stamp_metadata
 from ..operators.selection import ROTATION_OUTPUT_PREFIX, derive_targets, match_rules, rule_scopes
-from ..session import broadcast_projection, inherit_size
+from ..session import broadcast_projection, inherit_size, stored
 from . import sinks
 
 PLAN_COLUMNS = ["bucket", "source_key", "rule_id", "source_label", "source_version", "label", "version",
@@ -176,6 +176,15 @@ def rotation_report(spark: SparkSession, run: sinks.Run, plan: DataFrame, keyrin
                         REPORT_COLUMNS)
 
 
+def destination_report(spark: SparkSession, dest: str, plan: DataFrame, keyring: DataFrame, max_concurrent_tasks: int) -> DataFrame:
+    """Like :func:`rotation_report`, over all runs into ``dest``; at most ``max_concurrent_tasks`` tasks read copies at once."""
+    committed = sinks.read_destination(spark, dest)
+    verified = None
+    if committed is not None:
+        verified = stored(verify_outputs(committed.coalesce(max_concurrent_tasks), keyring))
+    return final_report(plan, sinks.read_rejected(spark, dest), verified, REPORT_COLUMNS)
+
+
 def copy_changes(before: DataFrame | None, after: DataFrame, report: DataFrame) -> DataFrame:
     """What a rerun did to each copy that a destination now holds.
 
@@ -239,16 +248,18 @@ def rewrap_selected(sealed: DataFrame, rules: DataFrame, keyring: DataFrame,
                     dest_prefix: str = ROTATION_OUTPUT_PREFIX) -> DataFrame:
     """Cheaper rotation in one pass: for each selected object whose plan status is ok, re-wrap its
     DEK under the target key and keep the sealed body byte for byte; metadata is stamped as for a
-    rotation. The plaintext is never formed. It does not retire an exposed data key. Objects whose
-    wrapped key does not open are left out, so no output lacks a key."""
+    rotation. The plaintext is never formed. It does not retire an exposed data key. ``status`` is ``ok``, or
+    ``decrypt_failed`` for objects whose wrapped key does not open; these have neither key nor body."""
     sel = selected_objects(sealed, rules, dest_prefix)
     pairs = key_pairs(keyring)
     sel = has_pair(sel, pairs, "source_label", "source_version", "_src_found")
     sel = has_pair(sel, pairs, "label", "version", "_tgt_found")
     ready = sel.where(_plan_status("_src_found", "_tgt_found") == "ok")
-    rewrapped = stamp_metadata(rewrap_objects(ready, keyring)).where(F.col("wrapped_key").isNotNull())
+    opens = F.col("wrapped_key").isNotNull()
+    rewrapped = stamp_metadata(rewrap_objects(ready, keyring)).withColumns({
+        "status": F.when(opens, "ok").otherwise(DECRYPT_FAILED), "content": F.when(opens, F.col("content"))})
     return rewrapped.select("bucket", F.col("target_key").alias("key"), F.col("key").alias("source_key"), "rule_id",
-                            "source_label", "source_version", "label", "version", "size", "content_type",
+                            "source_label", "source_version", "label", "version", "status", "size", "content_type",
                             "content_md5", "sse_key_id", "user_metadata", "content", "wrapped_key")
 
 

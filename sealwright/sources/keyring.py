@@ -26,16 +26,16 @@ ENTRY_SCHEMA = "path string, position int, label string, version string, kind st
 BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
-class _Members(list):
+class Members(list):
     """A JSON object as its (name, value) pairs, in order, repeats kept."""
 
 
-def _reject_constant(name: str):
+def reject_constant(name: str):
     raise ValueError(f"not strict JSON: {name}")
 
 
 def _kind(value) -> str:
-    if isinstance(value, _Members):
+    if isinstance(value, Members):
         return "object"
     if isinstance(value, str):
         return "string"
@@ -50,14 +50,14 @@ def _kind(value) -> str:
 
 def _document_entries(path: str, body: str) -> list[tuple]:
     try:
-        doc = json.loads(body, object_pairs_hook=_Members, parse_constant=_reject_constant)
+        doc = json.loads(body, object_pairs_hook=Members, parse_constant=reject_constant)
     except (ValueError, TypeError):
         doc = None
-    if not isinstance(doc, _Members):
+    if not isinstance(doc, Members):
         return [(path, 0, None, None, "bad_document", None)]
     rows, position = [], 0
     for label, versions in doc:
-        if not isinstance(versions, _Members):
+        if not isinstance(versions, Members):
             position += 1
             rows.append((path, position, label, None, "not_object", None))
             continue
