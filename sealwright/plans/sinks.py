@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.envelope import ObjectsRejected
-from ..operators.marks import equal, first_of_each, locate, rows_in
+from ..operators.marks import equal, first_of_each, locate, look_up, rows_in
 from ..operators.metadata import SOURCE_MARKS
 from ..session import new_run_id, stored
 
@@ -95,8 +95,8 @@ def _folders(spark: SparkSession, dest: str, records: list[int]) -> list[str]:
     return []
 
 
-def record_commit(spark: SparkSession, run: Run, replace: bool = False) -> None:
-    """Make what ``run`` wrote count, in one step; with ``replace``, nothing else counts any longer.
+def record_commit(spark: SparkSession, run: Run, replace: bool | list[str] = False) -> None:
+    """Make what ``run`` wrote count, in one step; with ``replace``, nothing else counts any longer, or all but the folders given.
 
     The record's file is created only if no other job took its number; else the new state is read and the run is added to
     that. A run without sealed or removed rows changes nothing, unless it replaces everything.
@@ -104,7 +104,8 @@ def record_commit(spark: SparkSession, run: Run, replace: bool = False) -> None:
     new = [f"run={run.run_id}/outcome={o}" for o in (SEALED, REMOVED) if path_exists(spark, f"{run.folder}/outcome={o}")]
     while new or replace:
         records = _records(spark, run.dest)
-        folders = ([] if replace else _folders(spark, run.dest, records)) + new
+        held = _folders(spark, run.dest, records)
+        folders = [f for f in held if not replace or replace is not True and f not in replace] + new
         fs, path = _fs(spark, f"{run.dest}/_commits/{max(records, default=0) + 1:010}.json")
         try:
             stream = fs.create(path, False)
@@ -178,6 +179,26 @@ def commit_run(spark: SparkSession, rows: DataFrame, dest: str, on_error: str =
     return run
 
 
+def compact(spark: SparkSession, dest: str, file_bytes: int = 128 << 20) -> Run | None:
+    """Write what a destination holds anew, in files of about ``file_bytes``, so that later reads open few of them.
+
+    Many small runs, such as micro-batches, leave many small files. The listed sizes say how many files each bucket
+    needs before any body is read. Runs that commit meanwhile stay in force. None if there is only one folder to read.
+    """
+    dest = dest.rstrip("/")
+    folders = _folders(spark, dest, _records(spark, dest))
+    if len(folders) < 2:
+        return None
+    rows, run = read_destination(spark, dest), Run(dest, new_run_id())
+    files = stored(rows.groupBy("bucket").agg(F.ceil(F.sum(F.coalesce("size", F.lit(0)) + 1) / file_bytes).alias("_files")))
+    total = files.agg(F.sum("_files")).first()[0] or 1
+    dealt = look_up(rows, files.withColumnRenamed("bucket", "_b"), {"bucket": "_b"}).withColumn("_file", F.pmod(F.xxhash64("key"), "_files"))
+    spread = dealt.repartitionByRange(int(total), "bucket", "_file").select(*rows.columns, F.lit(SEALED).alias("outcome"))
+    spread.write.partitionBy("outcome", "bucket").parquet(run.folder)  # each row keeps the id of its run, and so its age
+    record_commit(spark, run, replace=folders)
+    return run
+
+
 def read_run(spark: SparkSession, run: Run, outcome: str) -> DataFrame | None:
     path = f"{run.folder}/outcome={outcome}"
     if not path_exists(spark, path):

@@ -97,3 +97,46 @@ def test_bodies_are_scanned_once(spark, scratch):
         plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert sum("FileScan" in line and "content#" in line for line in plan.splitlines()) == 1
     assert "Exchange hashpartitioning" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_throttled_runs_read_bodies_with_few_tasks(spark, scratch, monkeypatch):
+    keys, dest, cap = stores.keyring(spark, *KEYS), f"{scratch}/dest", 2
+    objects = [(f"{folder}/{i}", b"x", "old_t1", 1) for folder in ("data", "logs") for i in range(12)]
+    stores.sealed(spark, f"{scratch}/few", keys, *objects).repartition(9).write.parquet(f"{scratch}/store")
+    latest = store.latest_objects(spark.read.parquet(f"{scratch}/store"), stores.COLUMNS, with_content=True)
+    rules = spark.createDataFrame([(1, "b", "data/", None, "new", "v1"), (2, "b", "logs/", None, "new", "v2")], stores.RULES)
+    tasks, commit = [], sinks.commit_run
+
+    def watched(spark, rows, *args, **named):
+        tasks.append(rows.rdd.getNumPartitions())
+        plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "EmptyRelation" in plan or "Coalesce 2" in plan and sum("FileScan" in line and "content#" in line for line in plan.splitlines()) == 1
+        return commit(spark, rows, *args, **named)
+
+    monkeypatch.setattr(sinks, "commit_run", watched)
+    for _ in range(2):
+        rotation.run_rotation_by_rule(spark, latest, rules, keys, dest, cap)
+    assert len(tasks) == 4 and max(tasks) <= cap and len(copies(spark, dest, keys)) == 24
+    assert len(os.listdir(f"{dest}/_commits")) == 4  # two records and their checksums: the second round had nothing to write
+
+
+def test_compaction_keeps_what_counts_in_few_files(spark, scratch, monkeypatch):
+    dest = f"{scratch}/dest"
+    sized = lambda *found: rows(spark, *found).withColumn("size", F.lit(10).cast("long"))
+    for i in range(4):
+        sinks.commit_run(spark, sized((f"own{i}", "ok", b"x"), ("all", "ok", str(i).encode()), ("gone", "removed" if i == 3 else "ok", b"y")), dest)
+    held = lambda: {r.key: bytes(r.content) for r in sinks.read_destination(spark, dest).collect()}
+    before, record = held(), sinks.record_commit
+
+    def meanwhile(spark, run, replace=False):  # another run commits while the bodies are written anew
+        monkeypatch.setattr(sinks, "record_commit", record)
+        sinks.commit_run(spark, sized(("own0", "ok", b"later")), dest)
+        record(spark, run, replace)
+
+    monkeypatch.setattr(sinks, "record_commit", meanwhile)
+    run = sinks.compact(spark, dest, file_bytes=30)
+    assert "gone" not in before and held() == before | {"own0": b"later"}
+    assert 1 <= len(glob.glob(f"{run.folder}/outcome=sealed/*/*.parquet")) <= 2
+    assert len(sinks._folders(spark, dest, sinks._records(spark, dest))) == 2
+    sinks.compact(spark, dest)
+    assert held() == before | {"own0": b"later"} and sinks.compact(spark, dest) is None
