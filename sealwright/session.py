@@ -26,12 +26,13 @@ _PROVEN: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionar
 def is_small(df: DataFrame, limit: int | None = None) -> bool:
     """Whether ``df`` has at most ``limit`` rows, counted once per DataFrame object.
 
-    The count is one extra action over a small, narrow table (a keyring, rules, duplicate keys).
+    The count is one extra action over a narrow table: a keyring, rules, or one that :func:`stored` has written, whose
+    file footers give it.
     """
     if df in _PROVEN:
         return _PROVEN[df]
     limit = broadcast_row_limit(df.sparkSession) if limit is None else limit
-    small = df.limit(limit + 1).count() <= limit
+    small = df.count() <= limit
     _PROVEN[df] = small
     return small
 
