@@ -77,6 +77,14 @@ LINES = {b'{"ts":"2025-01-02T03","lvl":"info","svc":"a"}': ("a", "info", "2025-0
          b'{"ts":"t","lvl":"i","svc":"a","n":NaN}': None, b'[{"ts":"t","lvl":"i","svc":"a"}]': None, b"a,b,c": None, b"\xff{}": None, b"": None}
 
 
+def test_order_of_keys_changes_no_restored_reference(spark, scratch, monkeypatch):
+    keys = stores.keyring(spark, *KEYS)
+    used = ["c_t1"] * 5 + ["a_t1", "b_t1"]
+    raw = stores.sealed(spark, f"{scratch}/sealed", keys, *((str(i), b"1", label, 1) for i, label in enumerate(used)))
+    monkeypatch.setattr(recovery, "ORDER_SAMPLE", 2)  # some keys open none of the objects that decide the order
+    assert {r.key: r.label for r in recovery.restore_key_refs(raw, keys).collect()} == {str(i): label for i, label in enumerate(used)}
+
+
 def test_log_records_are_strict_json_lines():
     assert {line: sealed_logs.log_record(line) for line in LINES} == LINES
     text = b"\n".join(LINES)
