@@ -26,6 +26,10 @@ def test_write_list_read_round_trip(spark, scratch):
         assert hashlib.md5(f.read()).digest() == hashlib.md5(bodies["dir/sub/name with space.gz"]).digest()
 
 
+def test_many_folders_share_listing_tasks():
+    assert filetree.listing_tasks(23) == 23 and filetree.listing_tasks(90_000) <= 200 and filetree.listing_tasks(5_000_000) <= 5_000
+
+
 def test_sealed_file_layout_round_trip(spark, scratch):
     root = f"{scratch}/sealed"
     df = spark.createDataFrame(
