@@ -60,11 +60,12 @@ def rotate_tree(spark: SparkSession, root: str, rules: DataFrame, keyring: DataF
 def rotated_tree_report(spark: SparkSession, report_path: str, root: str, keyring: DataFrame) -> DataFrame:
     """Join a saved rotation report with the re-read output files."""
     report = spark.read.parquet(report_path)
-    written = report.where("written").select("bucket", "key")
+    # Paths compress well, so Spark takes these tables for smaller than they are: without the hints it may collect them to broadcast them.
+    written = report.where("written").select("bucket", "key").hint("merge")
     listing = filetree.list_files(spark, root).join(written, ["bucket", "key"], "left_semi")
     outputs = open_tree_objects(filetree.parse_sealed_files(filetree.read_files(listing, root)), keyring).select(
         "bucket", "key", F.col("plaintext_md5"))
-    j = report.join(outputs, ["bucket", "key"], "left")
+    j = report.join(outputs.hint("merge"), ["bucket", "key"], "left")
     ok = (F.col("status") == "ok") & F.col("written")
     status = F.when((F.col("status") == "ok") & ~F.coalesce("written", F.lit(False)), "write_failed").otherwise(F.col("status"))
     return j.select("bucket", "source_key", "key", "rule_id", status.alias("status"), "label", "version", "size",
