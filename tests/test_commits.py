@@ -6,6 +6,7 @@ import os
 import stores
 from pyspark.sql import functions as F
 
+from sealwright.operators import marks
 from sealwright.plans import rotation, sinks
 from sealwright.sources import store
 
@@ -120,6 +121,27 @@ def test_throttled_runs_read_bodies_with_few_tasks(spark, scratch, monkeypatch):
     assert len(os.listdir(f"{dest}/_commits")) == 4  # two records and their checksums: the second round had nothing to write
 
 
+def test_throttled_runs_read_large_stores_in_passes(spark, scratch, monkeypatch):
+    keys, dest = stores.keyring(spark, *KEYS), f"{scratch}/dest"
+    stores.sealed(spark, f"{scratch}/few", keys, *((f"data/{i}", b"x", "old_t1", 1) for i in range(12))).repartition(4).write.parquet(f"{scratch}/store")
+    latest = store.latest_objects(spark.read.parquet(f"{scratch}/store"), stores.COLUMNS + ["_file"], with_content=True)
+    rules = spark.createDataFrame([(1, "b", "data/", None, "new", "v1")], stores.RULES)
+    monkeypatch.setattr(sinks, "TASK_BYTES", 3)
+    runs = rotation.run_rotation_by_rule(spark, latest, rules, keys, dest, max_concurrent_tasks=1)
+    assert len(runs) == 4 and len(copies(spark, dest, keys)) == 12
+    report = rotation.destination_report(spark, dest, rotation.plan_rotation(latest.drop("content"), rules, keys), keys, 1).collect()
+    assert len(report) == 12 and {(r.status, r.sealed_size) for r in report} == {("ok", 29)}
+
+
+def test_a_pass_opens_only_its_own_files(spark, scratch):
+    stores.listing(spark, *((f"data/{i}", b"x" * 9, None, 1) for i in range(12))).repartition(4).write.parquet(f"{scratch}/store")
+    listed = marks.locate(spark.read.parquet(f"{scratch}/store"))
+    passes = marks.file_passes(marks.file_bytes(listed), 60)
+    assert len(passes) == 2 and sorted(r.key for p in passes for r in listed.where(p).collect()) == sorted(f"data/{i}" for i in range(12))
+    for p in passes:
+        assert listed.where(p).select("_file").distinct().count() == 2 and listed.where(p).rdd.getNumPartitions() < listed.rdd.getNumPartitions()
+
+
 def test_compaction_keeps_what_counts_in_few_files(spark, scratch, monkeypatch):
     dest = f"{scratch}/dest"
     sized = lambda *found: rows(spark, *found).withColumn("size", F.lit(10).cast("long"))
