@@ -1,12 +1,15 @@
 """Operators on training data against brute-force versions, on small invented rows with odd ones among them."""
 
+import base64
 import collections
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -141,6 +144,33 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs, empty):
     assert bytebpe.encode_texts(empty, path).count() == 0
 
 
+def test_decoding_takes_little_memory_beside_the_bytes():
+    ranks = b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256))
+    codec, ids = bytebpe.ByteBpe(ranks), np.arange(4_000_000, dtype=np.int32) % 256
+    tracemalloc.start()
+    data, lengths = codec.decode(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert data.tobytes() == ids.astype(np.uint8).tobytes() and (lengths == 1).all()
+    assert peak < 16 * len(ids)
+
+
+def test_groups_of_ids_keep_all_rows():
+    rows = [[1] * n for n in (3, 0, 9, 2, 2, 0, 1)]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(7)), "ids": rows}).slice(1)
+    parts = [part.column(1).to_pylist() for part in bytebpe.id_groups(batch, most=4)]
+    assert sum(parts, []) == rows[1:]
+    assert all(len(part) == 1 or sum(map(len, part)) <= 4 for part in parts)
+
+
+def test_pieces_of_very_unequal_length_merge_alike(monkeypatch):
+    ranks = b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate([*(bytes([b]) for b in range(256)), b"ab", b"abab"]))
+    pieces = [b"ab" * n + b"c" for n in (1, 1, 2, 3, 50, 100, 2, 1)]
+    whole = bytebpe.ByteBpe(ranks).encode_pieces(pieces)
+    monkeypatch.setattr(bytebpe, "CELLS", 256)
+    assert all((a == b).all() for a, b in zip(whole, bytebpe.ByteBpe(ranks).encode_pieces(pieces)))
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_text_encoder_equals_the_library(name):
     spec = open(tokenizer(name)).read()
