@@ -268,6 +268,12 @@ def test_token_blocks_round_trip_and_detect_damage():
         rangecoder.decode_block(bytes(block))
 
 
+def test_blocks_keep_their_format_with_small_tables():
+    block = rangecoder.encode_block((np.arange(20000) ** 2 % 701).astype(np.uint32))
+    assert zlib.crc32(block) == 1838655810  # files written earlier stay readable
+    assert rangecoder._Models(49_000).two.itemsize == 4 and rangecoder._Models(1 << 31).two.itemsize == 8
+
+
 def test_packing_respects_every_capacity(spark, docs):
     lengths = np.random.default_rng(6).integers(1, 100, 500)
     for rule, limits in (("norm", (100, 4, 6000)), ("dot", (100, 100, 10**6))):
